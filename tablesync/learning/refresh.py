@@ -33,22 +33,24 @@ def describe_datasets(runs: DataFrame) -> DataFrame:
 
 
 def _standardized(datasets: DataFrame, measures: list[Column]) -> list[Column]:
-    """Scale each measure to mean 0 and variance 1, or to 0 if it is constant."""
+    """Scale each measure to mean 0 and variance 1. A constant one adds no distance and is left out."""
     moments = datasets.agg(
         *(F.struct(F.avg(measure), F.stddev_pop(measure), F.min(measure) < F.max(measure)) for measure in measures)
     ).first()
     return [
-        (measure - mean) / deviation if varies else F.lit(0.0)
+        (measure - mean) / deviation
         for measure, (mean, deviation, varies) in zip(measures, moments, strict=True)
+        if varies
     ]
 
 
 def assign_profiles(datasets: DataFrame) -> DataFrame:
     """Add a `profile` to materialized rows of `describe_datasets`, by k-means."""
-    if datasets.isEmpty():
-        return datasets.withColumn("profile", F.lit(0))
     measures = [F.col("change_rate"), F.col("retry_rate"), F.log("runs"), F.log("last_count")]
-    points = datasets.withColumn("features", array_to_vector(F.array(*_standardized(datasets, measures))))
+    coordinates = _standardized(datasets, measures)
+    if not coordinates:
+        return datasets.withColumn("profile", F.lit(0))
+    points = datasets.withColumn("features", array_to_vector(F.array(*coordinates)))
     starts = [KMeans(k=PROFILES, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="profile") for seed in SEEDS]
     models = concurrently(datasets.sparkSession, *(partial(start.fit, points) for start in starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -8,6 +8,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tablesync.sql_files import compose
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open DuckDB with a view for each table of the folder."""
@@ -23,6 +25,12 @@ def query(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def select(data_dir: str, sql: str) -> list[tuple]:
+    """Run SQL that may build on the library's statements."""
+    with connect(data_dir) as connection:
+        return connection.sql(compose(sql)).fetchall()
+
+
 def comparable(value: object) -> object:
     """Make a value hashable, with NaN equal to itself."""
     if isinstance(value, list):

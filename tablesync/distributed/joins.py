@@ -28,27 +28,31 @@ def lookup_join(
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
-        rows, lookup = _salt_hot_keys(rows, lookup, keys)
-        keys["_lookup_salt"] = F.col("_salt")
+        rows, lookup, keys = _salt_hot_keys(rows, lookup, keys)
     matches = [key.eqNullSafe(F.col(name)) for name, key in keys.items()]
     return rows.join(lookup, matches, how).drop("_salt", *keys)
 
 
-def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+def _salt_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: dict[str, Column]
+) -> tuple[DataFrame, DataFrame, dict[str, Column]]:
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row_key = F.xxhash64(*(key.cast(lookup.schema[name].dataType) for name, key in keys.items()))
-    lookup_key = F.xxhash64(*keys)
 
-    # One pass over the key columns, without a shuffle, finds every key above this share of the rows.
-    share = 1 / min(4 * salts, MAX_HOT_KEYS)
-    hot = rows.select(row_key.alias("key")).freqItems(["key"], share).first()[0]
+    # One pass over the key columns finds the keys that would fill half a shuffle partition by themselves.
+    most_frequent = F.call_function("approx_top_k", row_key, F.lit(min(2 * salts, MAX_HOT_KEYS)))
+    total, frequent = rows.agg(F.count("*"), most_frequent).first()
+    hot = [key for key, count in frequent if count * 2 * salts > total]
+    if not hot:
+        return rows, lookup, keys
 
     # The input partition makes a salt that separates even identical rows and is the same on a retry.
     row_salt = F.when(row_key.isin(hot), F.spark_partition_id() % salts).otherwise(0)
-    last_salt = F.when(lookup_key.isin(hot), salts - 1).otherwise(0)
+    last_salt = F.when(F.xxhash64(*keys).isin(hot), salts - 1).otherwise(0)
     return (
         rows.withColumn("_salt", row_salt),
         lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), last_salt))),
+        {**keys, "_lookup_salt": F.col("_salt")},
     )
 
 
@@ -57,6 +61,11 @@ def restrict(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFram
     return lookup_join(rows, wanted.select(*key), key, "semi")
 
 
+def restrict_if_free(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like `restrict`, but keep all rows rather than shuffle them. For filters that only save work."""
+    return restrict(rows, wanted, key) if fits_broadcast(wanted.select(*key)) else rows
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's smallest row by `order`. Every task picks its own first before the shuffle."""
     return _pick_per_key(rows, key, order, F.min_by)

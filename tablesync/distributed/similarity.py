@@ -56,7 +56,7 @@ def _cuts(max_edits: int) -> Column:
     ]
 
     def as_array(cuts: list[tuple[int, int, int]]) -> Column:
-        structs = (f"struct({segment} AS segment, {shift} AS shift, {growth} AS growth)" for segment, shift, growth in cuts)
+        structs = ("struct({} AS segment, {} AS shift, {} AS growth)".format(*cut) for cut in cuts)
         return F.expr(f"array({', '.join(structs)})")
 
     return F.when(F.col("is_name"), as_array(of_name)).otherwise(as_array(of_typed))

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.model import DEFAULT_GDB_VERSION, DEFAULT_NOW, manual_run_id
@@ -36,7 +36,7 @@ class Options:
         now: The one time that the whole run records and measures from.
         run_id: The name under which the run saves its facts. By default it is made from `now`.
         gdb_version: The geodatabase's version, or its description of it.
-        dataset: Owner and table name, to narrow the work list to that one dataset.
+        dataset: Owner and table name, to narrow the work list and the rows of a batch job to that dataset.
         dry_run: Prepare the stamps for outside catalogues, but put nothing in their outboxes.
         retries: How often a failed step of a publication run is tried again.
     """
@@ -91,26 +91,28 @@ class Fleet:
         return materialize(self.work_list(self.configs()))
 
     def narrowed(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows of the one dataset that the options name, if they do. The filter reaches the scan."""
-        if not self.options.dataset:
-            return rows
-        owner, table = self.options.dataset
-        return rows.where((F.col("table_owner") == owner) & (F.col("table_name") == table))
+        """Keep the rows of the one dataset that the options name, if they do."""
+        return rows.where(self._in_scope()) if self.options.dataset else rows
 
     def catalogs(self) -> Catalogs:
         return Catalogs(*map(self.read, ["table_catalog", "column_catalog", "geo_registry", "geo_items"]))
 
+    def source_rows(self) -> DataFrame:
+        return self.narrowed(self.read("source_rows"))
+
     def published_rows(self) -> DataFrame:
         """Read the published store, or `viewer_rows` if nothing has been published to the output yet."""
-        return self._current("published", "viewer_rows")
+        store = self.table("published")
+        return store.read(where=self._in_scope()) if store.exists() else self.narrowed(self.read("viewer_rows"))
 
     def tracker_rows(self) -> DataFrame:
         """Read the stored tracker, or `change_tracker` if the output has none yet."""
-        return self._current("tracker", "change_tracker")
+        tracker = self.table("tracker")
+        return tracker.read() if tracker.exists() else self.read("change_tracker")
 
     def sides(self) -> DataFrame:
         """Stack the source rows and the published rows."""
-        return self.narrowed(both_sides(self.read("source_rows"), self.published_rows()))
+        return both_sides(self.source_rows(), self.published_rows())
 
     @cached_property
     def output_dir(self) -> str:
@@ -152,6 +154,8 @@ class Fleet:
         """Save independent tables side by side."""
         return concurrently(self.spark, *(partial(self.table(name).overwrite, rows) for name, rows in contents.items()))
 
-    def _current(self, name: str, input_table: str) -> DataFrame:
-        table = self.table(name)
-        return table.read() if table.exists() else self.read(input_table)
+    def _in_scope(self) -> Column | None:
+        if not self.options.dataset:
+            return None
+        owner, table = self.options.dataset
+        return (F.col("table_owner") == owner) & (F.col("table_name") == table)

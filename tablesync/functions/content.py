@@ -14,8 +14,10 @@ from pyspark.sql import types as T
 from tablesync.functions.text import quoted
 
 DIGEST_BYTES = 32
-_LANES = 4
-_LANE_BYTES = 7
+
+# 160 bits in all. A lane is narrow enough for its sum to fit a bigint over 17 trillion rows.
+_LANES = 8
+_LANE_BITS = 20
 
 
 def canonical(value: Column, data_type: T.DataType) -> Column:
@@ -47,12 +49,6 @@ def _by_position(values: Sequence[tuple[Column, T.DataType]]) -> Column:
     return F.struct(*(canonical(*value).alias(str(position)) for position, value in enumerate(values)))
 
 
-def encoded(schema: T.StructType, names: Sequence[str]) -> Column:
-    """Write the named columns as text that is equal exactly when they are."""
-    values = _by_position([(quoted(name), schema[name].dataType) for name in names])
-    return F.to_json(values, {"ignoreNullFields": "true"})
-
-
 def sha256(value: Column) -> Column:
     """Hash text or bytes to 32 bytes."""
     return F.unhex(F.sha2(value, 256))
@@ -60,28 +56,35 @@ def sha256(value: Column) -> Column:
 
 def content_digest(schema: T.StructType, names: Sequence[str]) -> Column:
     """Digest the named columns of a row."""
-    return sha256(encoded(schema, names))
+    values = _by_position([(quoted(name), schema[name].dataType) for name in names])
+    return sha256(F.to_json(values, {"ignoreNullFields": "true"}))
+
+
+def content_hash(schema: T.StructType, names: Sequence[str]) -> Column:
+    """Hash the named columns to 64 bits: cheaper than a digest, and enough for estimates."""
+    # Spark's hash passes over nulls, so where they are has to be hashed as well.
+    values = [_flat(quoted(name), schema[name].dataType) for name in names]
+    return F.xxhash64(*values, *(F.isnull(quoted(name)) for name in names))
+
+
+def _flat(value: Column, data_type: T.DataType) -> Column:
+    value = canonical(value, data_type)
+    return F.to_json(value) if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)) else value
 
 
 def value_token(value: Column, data_type: T.DataType) -> Column:
     """Identify one value in bytes: a short one by itself, a long one by its digest."""
-    value = canonical(value, data_type)
-    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
-        value = F.to_json(value)
+    value = _flat(value, data_type)
     if not isinstance(data_type, T.BinaryType):
         value = value.cast("string").cast("binary")
     return F.when(F.length(value) < DIGEST_BYTES, value).otherwise(sha256(value))
 
 
-def multiset_digest(digest: Column) -> Column:
-    """Aggregate digests into one that depends only on which of them occur, and how often.
+def multiset_digest(value: Column) -> Column:
+    """Aggregate values into a digest that depends only on which of them occur, and how often.
 
-    Parts of the digests are summed exactly, so every task can sum its own rows first, and a pair of
-    equal rows does not cancel out as it would under exclusive or.
+    Independent hashes of each value are summed exactly, so every task can sum its own rows first, and a
+    pair of equal rows does not cancel out as it would under exclusive or.
     """
-    lanes = [
-        F.conv(F.hex(F.substring(digest, lane * _LANE_BYTES + 1, _LANE_BYTES)), 16, 10).cast("bigint")
-        for lane in range(_LANES)
-    ]
-    totals = [F.count("*"), *(F.sum(lane.cast("decimal(28,0)")) for lane in lanes)]
-    return sha256(F.concat_ws(":", *(total.cast("string") for total in totals)))
+    lanes = [F.shiftright(F.xxhash64(F.lit(lane), value), 64 - _LANE_BITS) for lane in range(_LANES)]
+    return sha256(F.to_json(F.array(F.count("*"), *map(F.sum, lanes))))

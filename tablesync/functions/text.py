@@ -1,6 +1,7 @@
 """Small expressions over names, lists and labels."""
 
 from collections.abc import Mapping
+from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +37,13 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def filled_in(template: str) -> Column:
+    """Replace each `{name}` in a template with the value of that column."""
+    parts = list(Formatter().parse(template))
+    pattern = "".join(text.replace("%", "%%") + ("%s" if name else "") for text, name, *_ in parts)
+    return F.format_string(pattern, *(name for _, name, *_ in parts if name))
+
+
 def first_label(cases: Mapping[str, Column], otherwise: Column | str | None = None) -> Column:
     """Return the first label whose condition holds."""
     (label, condition), *others = cases.items()

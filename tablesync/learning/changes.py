@@ -13,8 +13,9 @@ _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
 
 
 def _log_hours_since(moment: str) -> Column:
+    """Measure a time span in doublings. Whole steps lose little, and let most training runs coincide."""
     hours = (F.unix_seconds("checked_at") - F.unix_seconds(moment)) / 3600
-    return F.coalesce(F.log1p(hours), F.lit(0.0))
+    return F.coalesce(F.floor(F.log2(hours + 1)), F.lit(0))
 
 
 def _features() -> dict[str, Column]:

@@ -3,11 +3,12 @@
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.storage.ledger import Ledger
+from tablesync.storage.scratch import materialize
 
 # With fewer examples of either class than this, a fit would say less than the prior does.
 MIN_EXAMPLES_PER_CLASS = 10
@@ -32,12 +33,13 @@ class LogisticModel:
 
     def refit(self, examples: DataFrame, label: Column, penalty: float) -> "LogisticModel":
         """Learn the same features' weights from `examples` under an L2 `penalty`, if there are enough."""
-        labelled = examples.select(*self.weights, label.cast("double").alias("label"))
-        positives, negatives = labelled.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-        if min(positives, negatives) < MIN_EXAMPLES_PER_CLASS:
+        # Equal examples are merged into one weighted row, since every iteration reads all of them.
+        merged = materialize(examples.groupBy(*self.weights, label.cast("double").alias("label")).count())
+        sizes = merged.agg(*(F.sum(F.when(F.col("label") == value, F.col("count"))) for value in (0, 1))).first()
+        if min(size or 0 for size in sizes) < MIN_EXAMPLES_PER_CLASS:
             return self
-        vectors = VectorAssembler(inputCols=list(self.weights), outputCol="features").transform(labelled)
-        fitted = LogisticRegression(regParam=penalty, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
+        regression = LogisticRegression(weightCol="count", regParam=penalty, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        fitted = regression.fit(merged.withColumn("features", array_to_vector(F.array(*self.weights))))
         intercept, *weights = (round(float(value), WEIGHT_DIGITS) for value in (fitted.intercept, *fitted.coefficients))
         return LogisticModel(intercept, dict(zip(self.weights, weights, strict=True)))
 

@@ -23,6 +23,7 @@ PENALTY = 0.001
 
 # Rows are matched within their dataset, and known pairs are kept apart from those to be matched.
 _POOL = [*DATASET, "known"]
+_SIDES = ("new", "old")
 
 _PRIOR = LogisticModel(
     0.0,
@@ -36,67 +37,75 @@ _PRIOR = LogisticModel(
 
 
 def describe_pairs(updates: DataFrame, known: Column) -> DataFrame:
-    """Reduce `updated_records` to a hash per column, 0 for null, in the arrays `new` and `old`."""
+    """Reduce `updated_records` to a hash per column, 0 for null, in the arrays `new` and `old`.
+
+    `new_id` and `old_id` are the exclusive or of those hashes, so a column can be taken out of them again.
+    """
 
     def hashes(side: str) -> Column:
-        tokens = (value_token(F.col(side)[field.name], field.dataType) for field in updates.schema[side].dataType)
-        hashed = (F.nvl2(token, F.xxhash64(F.lit(position), token), F.lit(0)) for position, token in enumerate(tokens))
-        return F.array(*hashed).alias(side)
+        tokens = (value_token(F.col(f"{side}.{field.name}"), field.dataType) for field in updates.schema[side].dataType)
+        return F.transform(F.array(*tokens), lambda token, place: F.nvl2(token, F.xxhash64(place, token), F.lit(0)))
 
-    return updates.select(*RECORD, known.alias("known"), "changed", hashes("new"), hashes("old"))
+    def combined(side: str) -> Column:
+        return F.aggregate(side, F.lit(0).cast("bigint"), lambda total, part: total.bitwiseXOR(part))
 
+    hashed = updates.select(*RECORD, known.alias("known"), "changed", *(hashes(side).alias(side) for side in _SIDES))
+    return hashed.withColumns({f"{side}_id": combined(side) for side in _SIDES})
 
-def learn_patterns(pairs: DataFrame) -> list[tuple[str, ...]]:
-    """List the sets of columns that may stay the same in an edit.
 
-    Besides those of the common known edits, there are all columns but one, each column alone, and none.
-    These catch the edits that follow no known pattern.
-    """
+def learn_patterns(pairs: DataFrame) -> list[tuple[str, ...]]:
+    """List the sets of columns that often change together in the known edits, and every column by itself."""
     # Twelve columns can change in 4095 ways, so that many rows come back at most.
-    counts = pairs.where("known").groupBy("changed").count().take(2 ** len(ATTRIBUTES))
+    counts = pairs.where("known").groupBy("changed").count().collect()
     enough = MIN_PATTERN_SHARE * sum(count for _, count in counts)
-    edits = [changed for changed, count in counts if count >= enough] + [[name] for name in ATTRIBUTES]
-    staying = {tuple(name for name in ATTRIBUTES if name not in changed) for changed in edits}
-    return sorted(staying | {(name,) for name in ATTRIBUTES} | {()})
+    return sorted({tuple(changed) for changed, count in counts if count >= enough} | {(name,) for name in ATTRIBUTES})
+
 
+def _filed(pairs: DataFrame, side: str, patterns: Sequence[Sequence[str]]) -> DataFrame:
+    """Put each content on a `shelf` for what is left of it under each pattern.
 
-def _filing_keys(side: str, patterns: Sequence[Sequence[str]]) -> Column:
-    # A null adds nothing to a key, so patterns that differ only in columns the table lacks collapse.
-    keys = (" ^ ".join(["0L", *(f"{side}[{ATTRIBUTES.index(name)}]" for name in pattern)]) for pattern in patterns)
-    return F.explode(F.array_distinct(F.array(*map(F.expr, keys))))
+    To catch edits that follow no pattern, it also goes on one for each single value, and on one for all.
+    """
+    without = ([f"{side}_id", *(f"get({side}, {ATTRIBUTES.index(name)})" for name in pattern)] for pattern in patterns)
+    remainders = F.expr(f"array(0L, {', '.join(' ^ '.join(parts) for parts in without)})")
+    keyed = pairs.select(*_POOL, f"{side}_id", F.explode(F.array_union(remainders, side)).alias("key"))
+    return keyed.withColumn("shelf", F.xxhash64(*_POOL, "key"))
 
 
 def candidate_pairs(pairs: DataFrame, patterns: Sequence[Sequence[str]]) -> DataFrame:
-    """Pair each distinct `new` content with the `old` ones that it meets under any pattern, with features.
+    """Pair each distinct `new` content with the `old` ones that it meets on any shelf, and describe the pair.
 
-    Published rows under one key agree in all that the pattern looks at. The first and the last stand for
+    Published rows on one shelf agree in all that the shelf looks at. The first and the last stand for
     them, and their number lowers the confidence.
     """
-    old_contents = pairs.groupBy(*_POOL, F.xxhash64("old").alias("old_id")).agg(
-        F.any_value("old").alias("old"), F.min("record_id").alias("matched_record_id")
-    )
-    filed = (
-        pairs.select(*_POOL, F.xxhash64("old").alias("old_id"), _filing_keys("old", patterns).alias("key"))
-        .groupBy(F.xxhash64(*_POOL, "key").alias("shelf"))
+    shelves = materialize(
+        _filed(pairs, "old", patterns)
+        .groupBy("shelf")
         .agg(F.count("*").alias("rivals"), F.min("old_id").alias("first_id"), F.max("old_id").alias("last_id"))
     )
-    new_contents = pairs.select(*_POOL, F.xxhash64("new").alias("new_id"), "new").distinct()
-    sought = new_contents.select(*_POOL, "new_id", _filing_keys("new", patterns).alias("key"))
-    met = (
-        lookup_join(sought, materialize(filed), {"shelf": F.xxhash64(*_POOL, "key")})
+    new_contents = pairs.groupBy(*_POOL, "new_id").agg(F.any_value("new").alias("new"))
+    old_contents = pairs.groupBy(*_POOL, "old_id").agg(
+        F.any_value("old").alias("old"), F.min("record_id").alias("matched_record_id")
+    )
+    met = materialize(
+        lookup_join(_filed(pairs, "new", patterns), shelves, ["shelf"])
         .select(*_POOL, "new_id", "rivals", F.explode(F.array("first_id", "last_id")).alias("old_id"))
         .groupBy(*_POOL, "new_id", "old_id")
-        .agg(F.log(F.min("rivals")).alias("log_rivals"))
+        .agg(F.ceil(F.log2(F.min("rivals"))).cast("double").alias("log_rivals"))
+    )
+    return (
+        lookup_join(met, old_contents, [*_POOL, "old_id"])
         .join(new_contents, [*_POOL, "new_id"])
+        .withColumns(_agreements())
+        .drop(*_SIDES)
     )
-    return lookup_join(materialize(met), old_contents, [*_POOL, "old_id"]).withColumns(_agreements()).drop("new", "old")
 
 
 def _agreements() -> dict[str, Column]:
     """Tell for each column whether two rows have the same value, other values, or a blank on one side."""
     features = {}
     for position, name in enumerate(ATTRIBUTES):
-        new, old = f"new[{position}]", f"old[{position}]"
+        new, old = f"get(new, {position})", f"get(old, {position})"
         features[f"same_{name}"] = f"{new} = {old} AND {new} != 0"
         features[f"other_{name}"] = f"{new} != {old} AND {new} != 0 AND {old} != 0"
         features[f"blank_{name}"] = f"({new} = 0) != ({old} = 0)"
@@ -106,9 +115,8 @@ def _agreements() -> dict[str, Column]:
 def fit(candidates: DataFrame, pairs: DataFrame) -> LogisticModel:
     """Learn from the candidates of the known pairs which of them are true."""
     ids = [*_POOL, "new_id", "old_id"]
-    truths = pairs.select(*_POOL, F.xxhash64("new"), F.xxhash64("old"), F.lit(True)).toDF(*ids, "is_true")
-    examples = materialize(candidates.where("known").join(truths.where("known").distinct(), ids, "left"))
-    return _PRIOR.refit(examples, F.isnotnull("is_true"), PENALTY)
+    truths = pairs.where("known").select(*ids, F.lit(True).alias("is_true")).distinct()
+    return _PRIOR.refit(candidates.where("known").join(truths, ids, "left"), F.isnotnull("is_true"), PENALTY)
 
 
 def best_matches(candidates: DataFrame, pairs: DataFrame, model: LogisticModel) -> DataFrame:
@@ -117,7 +125,7 @@ def best_matches(candidates: DataFrame, pairs: DataFrame, model: LogisticModel)
         *DATASET, "new_id", "old_id", "matched_record_id", model.probability().alias("score")
     )
     choices = last_per_key(scored, [*DATASET, "new_id"], ["score", "old_id"])
-    sought = pairs.where(~F.col("known")).select(*RECORD, F.xxhash64("new").alias("new_id"))
+    sought = pairs.where(~F.col("known")).select(*RECORD, "new_id")
     pool_sizes = sought.groupBy(*DATASET).agg(F.count("*").alias("candidates"))
     return lookup_join(lookup_join(sought, pool_sizes, DATASET), choices, [*DATASET, "new_id"], "left").select(
         *RECORD, "candidates", "matched_record_id", "score"

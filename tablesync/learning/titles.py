@@ -1,19 +1,21 @@
 """Linking free-text portal titles to table names, despite word order, abbreviations and typing errors.
 
-A name is filed under its rarest words, since those tell it from the others. A title looks up all its
-words, each with any one letter left out as well, so that a typing error still finds its word. Only the
-pairs found this way are scored, and words that many names share bring up none.
+A name is filed under its rarest word, since that tells it from the others; if even that one is common,
+together with the stem of its next rarest. A title looks up all its words, each with any one letter left
+out as well, so that a typing error still finds its word. Only the pairs found this way are scored.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.distributed.joins import last_per_key, lookup_join
+from tablesync.distributed.joins import last_per_key, lookup_join, restrict
 from tablesync.learning.logistic import LogisticModel
 from tablesync.storage.scratch import materialize
 
 # Shorter words are too easily confused, and no identifier has a longer one. Those match only exactly.
 FUZZY_WORD_LENGTHS = (4, 63)
+MAX_USES_OF_RARE_WORD = 8
+STEM_LENGTH = 4
 MIN_ABBREVIATION_LENGTH = 3
 ABBREVIATION_SIMILARITY = 0.9
 MIN_SCORE = 0.2
@@ -46,23 +48,36 @@ def vocabulary(names: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(titles: DataFrame, names: DataFrame, words: DataFrame) -> DataFrame:
-    """Pair each distinct title with the names whose rarest word it has, give or take a letter."""
+def _stem(word: Column) -> Column:
+    return F.left(word, F.lit(STEM_LENGTH))
+
+
+def _file_names(names: DataFrame, words: DataFrame) -> DataFrame:
+    """File each name under the spellings of its rarest words, with a second word's `stem` or an empty one."""
     uses = lookup_join(names.select("name", F.explode(_words("name")).alias("word")), words, ["word"])
-    rarest = F.filter("words", lambda word: word.uses == F.array_min("words.uses"))
-    filed = (
+    rarest = F.filter("by_rarity", lambda word: word.uses == F.col("by_rarity")[0].uses)
+    next_rarest = F.get(F.array_remove("by_rarity.word", F.col("word")), 0)
+    stem = F.coalesce(F.when(F.col("uses") > MAX_USES_OF_RARE_WORD, _stem(next_rarest)), F.lit(""))
+    return (
         uses.groupBy("name")
-        .agg(F.collect_list(F.struct("uses", "word")).alias("words"))
-        .select("name", F.inline(rarest))
-        .select("name", F.explode(_spellings(F.col("word"))).alias("spelling"))
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "word"))).alias("by_rarity"))
+        .select("name", "by_rarity", F.inline(rarest))
+        .select("name", stem.alias("stem"), F.explode(_spellings(F.col("word"))).alias("spelling"))
     )
-    sought = (
+
+
+def candidate_pairs(titles: DataFrame, names: DataFrame, words: DataFrame) -> DataFrame:
+    """Pair each distinct title with the names that are filed under its words, give or take a letter."""
+    filed = materialize(_file_names(names, words))
+    spellings = (
         titles.select("title")
         .distinct()
         .select("title", F.explode(_words("title")).alias("word"))
         .select("title", F.explode(_spellings(F.col("word"))).alias("spelling"))
     )
-    return lookup_join(sought, materialize(filed), ["spelling"]).select("title", "name").distinct()
+    stems = F.array_union(F.transform(_words("title"), _stem), F.lit([""]))
+    sought = restrict(spellings, filed.select("spelling").distinct(), ["spelling"]).withColumn("stem", F.explode(stems))
+    return lookup_join(sought, filed, ["spelling", "stem"]).select("title", "name").distinct()
 
 
 def _similarity(title_word: Column, name_word: Column) -> Column:
@@ -111,7 +126,7 @@ def fit(training: DataFrame, candidates: DataFrame, words: DataFrame) -> Logisti
         .unionByName(look_alikes)
         .distinct()
     )
-    return _PRIOR.refit(materialize(_with_features(examples)), F.col("name") == F.col("known_name"), PENALTY)
+    return _PRIOR.refit(_with_features(examples), F.col("name") == F.col("known_name"), PENALTY)
 
 
 def best_names(candidates: DataFrame, model: LogisticModel) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.text import dotted
+from tablesync.functions.text import filled_in
 from tablesync.model import DATASET
 from tablesync.operators import schemas
 from tablesync.operators.counts import FAILING_VERDICTS, with_counts, with_drift_verdict
@@ -20,6 +20,21 @@ from tablesync.storage.scratch import materialize
 # After these errors the tables can still be compared; any other stops the checks before that.
 COMPARABLE_DESPITE = ["too_few", "too_many", "partial_registration"]
 
+_SOURCE, _TARGET = "{table_owner}.{table_name}", "{check_schema}.{table_name}"
+MESSAGES = {
+    "no_name": f"The geodatabase's definition of {_SOURCE} holds no name.",
+    "bad_rowid": "The row-id column is registered as {rowid_column} instead of objectid.",
+    "no_source": f"The source table {_SOURCE} does not exist.",
+    "no_target": f"The published table {_TARGET} does not exist.",
+    "no_columns": "The catalogue lists {source_columns} columns for the source and {target_columns} for the target.",
+    "schema_mismatch": "Source and target differ in {differing_columns} column(s), first in {first_differing_column}.",
+    "bad_type": "The geodatabase does not support the type of column {refused_column}.",
+    "empty_source": f"The source table {_SOURCE} has no rows.",
+    "too_few": "{source_count} rows are fewer than the {lower_bound} allowed; a load may have broken off.",
+    "too_many": "{source_count} rows are more than the {upper_bound} allowed; a load may have run twice.",
+    "partial_registration": "The table is only partly registered ({registration}) and has to be made anew.",
+}
+
 
 @dataclass(frozen=True)
 class Catalogs:
@@ -43,21 +58,7 @@ def _codes_by_precedence() -> dict[str, Column]:
 
 
 def _explain(code: Column) -> Column:
-    source, target = dotted(*DATASET), dotted("check_schema", "table_name")
-    messages = {
-        "no_name": ("The geodatabase's definition of %s holds no name.", source),
-        "bad_rowid": ("The row-id column of %s is registered as %s instead of objectid.", source, "rowid_column"),
-        "no_source": ("The source table %s does not exist.", source),
-        "no_target": ("The published table %s does not exist.", target),
-        "no_columns": ("The catalogue lists %d columns for %s and %d for %s.", "source_columns", source, "target_columns", target),
-        "schema_mismatch": ("%s and %s differ in %d columns, first in %s.", source, target, "differing_columns", "first_differing_column"),
-        "bad_type": ("The geodatabase does not support the type of column %s.", "refused_column"),
-        "empty_source": ("The source table %s has no rows.", source),
-        "too_few": ("%d rows are fewer than the %d allowed; a load may have broken off.", "source_count", "lower_bound"),
-        "too_many": ("%d rows are more than the %d allowed; a load may have run twice.", "source_count", "upper_bound"),
-        "partial_registration": ("%s is only partly registered (%s) and has to be made anew.", source, "registration"),
-    }
-    return F.coalesce(*(F.when(code == name, F.format_string(*message)) for name, message in messages.items()))
+    return F.coalesce(*(F.when(code == name, filled_in(message)) for name, message in MESSAGES.items()))
 
 
 def screen(datasets: DataFrame, catalogs: Catalogs, sides: DataFrame, gdb_version: str) -> DataFrame:

@@ -22,12 +22,16 @@ def is_self_compared() -> Column:
     return F.col("check_schema") == F.col("table_owner")
 
 
+def count_datasets(sides: DataFrame) -> DataFrame:
+    """Give each dataset that has rows its `source_count`, `viewer_count` and the source's newest `xmin_num`."""
+    return sides.groupBy(*DATASET).agg(*count_sides(), F.max(on_source(F.col("xmin"))).alias("xmin_num"))
+
+
 def with_counts(datasets: DataFrame, sides: DataFrame) -> DataFrame:
-    """Add `source_count`, `viewer_count`, the checked table's `target_count` and the source's `xmin_num`."""
-    counts = sides.groupBy(*DATASET).agg(*count_sides(), F.max(on_source(F.col("xmin"))).alias("xmin_num"))
+    """Add the columns of `count_datasets`, and the `target_count` of the table that is checked against."""
     target_count = F.when(is_self_compared(), F.col("source_count")).otherwise(F.col("viewer_count"))
     return (
-        datasets.join(counts, DATASET, "left")
+        datasets.join(count_datasets(sides), DATASET, "left")
         .fillna(0, ["source_count", "viewer_count"])
         .withColumn("target_count", target_count)
     )

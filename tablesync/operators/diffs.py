@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.distributed.joins import restrict
+from tablesync.distributed.joins import restrict_if_free
 from tablesync.functions.content import multiset_digest
 from tablesync.functions.text import first_label
 from tablesync.model import CONTENT, DATASET
 from tablesync.operators.counts import is_self_compared, with_row_count
-from tablesync.operators.sides import content_counts, count_sides, side_name, sum_sides, with_digest
+from tablesync.operators.sides import count_copies, side_name, sum_sides, with_digest
 
 
 def content_differences(digested: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def content_differences(digested: DataFrame) -> DataFrame:
     """
     in_source, in_viewer = F.col("source_count"), F.col("viewer_count")
     return (
-        content_counts(digested, DATASET)
+        count_copies(digested, [*DATASET, "digest"])
         .groupBy(*DATASET)
         .agg(
             *sum_sides(),
@@ -33,9 +33,10 @@ def content_differences(digested: DataFrame) -> DataFrame:
 
 
 def _with_difference(datasets: DataFrame, sides: DataFrame, needed: Column, figure: str) -> DataFrame:
-    """Add one figure of `content_differences`, digesting only the rows of datasets where it is `needed`."""
-    differences = content_differences(with_digest(restrict(sides, datasets.where(needed), DATASET)))
-    return datasets.join(differences.select(*DATASET, figure), DATASET, "left")
+    """Add one figure of `content_differences` to the datasets where it is `needed`."""
+    differences = content_differences(with_digest(restrict_if_free(sides, datasets.where(needed), DATASET)))
+    joined = datasets.join(differences.select(*DATASET, figure), DATASET, "left")
+    return joined.withColumn(figure, F.when(needed, F.col(figure)))
 
 
 def with_change_verdict(judged: DataFrame, sides: DataFrame, compare: Column | None = None) -> DataFrame:
@@ -83,8 +84,7 @@ def one_sided_contents(sides: DataFrame) -> DataFrame:
     """List the contents that only one `side` of a dataset has, with their number of `copies`."""
     in_source, in_viewer = F.col("source_count"), F.col("viewer_count")
     return (
-        sides.groupBy(*DATASET, *CONTENT)
-        .agg(*count_sides())
+        count_copies(sides, [*DATASET, *CONTENT])
         .where((in_source == 0) | (in_viewer == 0))
         .select(*DATASET, side_name(in_source > 0).alias("side"), *CONTENT, (in_source + in_viewer).alias("copies"))
     )

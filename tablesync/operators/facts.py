@@ -79,7 +79,8 @@ def latest_runs(runs: DataFrame) -> DataFrame:
 
 def bad_facts(log: DataFrame) -> DataFrame:
     """List the pushes of a fact whose value cannot be read."""
-    unreadable = [F.when(F.col("kind") == kind, read(F.col("fact_value")).isNull()) for kind, (_, read) in FACTS.items()]
+    value = F.col("fact_value")
+    unreadable = [F.when(F.col("kind") == kind, read(value).isNull()) for kind, (_, read) in FACTS.items()]
     return _classify(log).where(F.coalesce(*unreadable))
 
 

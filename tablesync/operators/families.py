@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablesync.distributed.graph import connected_components
 from tablesync.distributed.joins import lookup_join
-from tablesync.functions.content import multiset_digest, sha256
+from tablesync.functions.content import multiset_digest
 from tablesync.model import DATASET
 from tablesync.operators.records import has_key
 from tablesync.operators.sides import with_digest
@@ -58,9 +58,8 @@ def find_families(source: DataFrame) -> DataFrame:
 def _shared_blocks(holdings: DataFrame) -> DataFrame:
     """Give each dataset its `block`s of contents that others have too, with `weight` and number of `holders`."""
     shared = (
-        holdings.withColumn("holder", sha256(F.to_json("dataset")))
-        .groupBy("digest")
-        .agg(F.count("*").alias("holders"), F.when(F.count("*") > 1, multiset_digest(F.col("holder"))).alias("block"))
+        holdings.groupBy("digest")
+        .agg(F.count("*").alias("holders"), F.when(F.count("*") > 1, multiset_digest(F.col("dataset"))).alias("block"))
         .where(F.col("holders") > 1)
     )
     return (

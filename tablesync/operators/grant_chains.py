@@ -62,7 +62,11 @@ def lost_through_revokes(tables: DataFrame, grants: DataFrame) -> DataFrame:
         _shortest_chains(graphs, [*DATASET, "scenario"])
         .where(F.col("depth").isNotNull())
         .groupBy(*DATASET, "grantee")
-        .agg(F.count("*").alias("graphs"), F.min("depth").alias("depth_before"), F.min("granted_by").alias("granted_by"))
+        .agg(
+            F.count("*").alias("graphs"),
+            F.min("depth").alias("depth_before"),
+            F.min("granted_by").alias("granted_by"),
+        )
         .where(F.col("graphs") == 1)
         .drop("graphs")
     )

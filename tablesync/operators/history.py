@@ -54,11 +54,8 @@ def count_alerts(runs: DataFrame) -> DataFrame:
     """List the runs whose row count left the default band around that of the run before."""
     count, previous = F.col("row_count"), F.col("previous.row_count")
     pct = default_pct(count, previous)
-    return (
-        with_past(runs)
-        .select(*RUN, "row_count", previous.alias("previous_count"), pct.alias("used_pct"), breach(count, previous, pct).alias("alert"))
-        .where(F.col("alert").isNotNull())
-    )
+    judgement = {"previous_count": previous, "used_pct": pct, "alert": breach(count, previous, pct)}
+    return with_past(runs).withColumns(judgement).where(F.isnotnull("alert")).select(*RUN, "row_count", *judgement)
 
 
 def idle_streaks(runs: DataFrame) -> DataFrame:
@@ -114,7 +111,8 @@ def daily_sizes(runs: DataFrame, first_day: date, last_day: date) -> DataFrame:
     )
     next_measured = F.lead("day").over(Window.partitionBy(*DATASET).orderBy("day"))
     return (
-        measured.withColumns({"since": F.greatest("day", first), "until": F.coalesce(F.date_sub(next_measured, 1), last)})
+        measured.withColumn("since", F.greatest("day", first))
+        .withColumn("until", F.coalesce(F.date_sub(next_measured, 1), last))
         .where(F.col("since") <= F.col("until"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("until", "since"))))
         .withColumn("run_date", F.date_add("since", "offset"))
@@ -154,8 +152,10 @@ def replay_thresholds(runs: DataFrame, thresholds: Sequence[int], runs_per_block
         states = materialize(replayed)
         may_continue = F.col("state.runs") == block * runs_per_block
         finished.append(states.where(~may_continue))
-        replayed = _replay_block(states.where(may_continue).join(blocks.where(F.col("block") == block), DATASET, "left"))
-    return reduce(DataFrame.union, finished, replayed).select(*DATASET, "threshold_pct", "state.*").drop("current_block")
+        next_counts = blocks.where(F.col("block") == block)
+        replayed = _replay_block(states.where(may_continue).join(next_counts, DATASET, "left"))
+    final_states = reduce(DataFrame.union, finished, replayed)
+    return final_states.select(*DATASET, "threshold_pct", "state.*").drop("current_block")
 
 
 def _replay_state(runs: Column, blocked: Column, current: Column, longest: Column, accepted: Column) -> Column:

@@ -10,7 +10,7 @@ from tablesync.functions.clock import instant
 from tablesync.functions.text import first_label
 from tablesync.model import CONTENT, DATASET, RECORD
 from tablesync.operators.sides import both_sides, on_source, with_digest
-from tablesync.operators.tracker import tracker_key, with_tracked
+from tablesync.operators.tracker import rows_with_tracked, tracker_key, with_tracked
 from tablesync.storage.scratch import materialize
 
 # A stored version of a record is identified by its content and the time at which it began.
@@ -24,7 +24,7 @@ def _is_after_mark(xmin: Column) -> Column:
 def rows_after_mark(source: DataFrame, marks: DataFrame) -> DataFrame:
     """Keep the rows written after their dataset's `xmin_num` in `marks`, and all rows of one without."""
     return (
-        with_tracked(source, marks, mark="xmin_num")
+        rows_with_tracked(source, marks, mark="xmin_num")
         .where(_is_after_mark(F.col("xmin")))
         .select(*DATASET, "mark", "xmin", *CONTENT)
     )
@@ -39,7 +39,7 @@ def lag_behind_source(source: DataFrame, tracker: DataFrame) -> DataFrame:
     """Measure how far each source has moved past the tracker's mark."""
     ahead = F.when(_is_after_mark(F.col("xmin")), F.col("xmin"))
     return (
-        with_tracked(source.select(*DATASET, "xmin"), tracker, mark="xmin_num")
+        rows_with_tracked(source.select(*DATASET, "xmin"), tracker, mark="xmin_num")
         .groupBy(*DATASET)
         .agg(
             F.count("*").alias("row_count"),
@@ -59,14 +59,12 @@ def combine_lags(lags: DataFrame) -> DataFrame:
 
 def key_actions(sides: DataFrame, marked: DataFrame) -> DataFrame:
     """Decide which keys of the `marked` datasets to `insert`, `replace` or `delete`. Null is one key."""
-    keys = sides.groupBy(*RECORD).agg(
-        F.max(on_source(F.col("xmin"))).alias("newest"), F.bool_and("in_source").alias("unpublished")
-    )
-    touched = _is_after_mark(F.col("newest"))
-    action = first_label({"delete": F.isnull("newest"), "insert": touched & F.col("unpublished"), "replace": touched})
+    touched = F.bool_or(on_source(_is_after_mark(F.col("xmin"))))
+    action = first_label({"delete": touched.isNull(), "insert": touched & F.bool_and("in_source"), "replace": touched})
     return (
-        lookup_join(keys, marked.select(*DATASET, "mark"), DATASET)
-        .select(*RECORD, action.alias("action"))
+        lookup_join(sides, marked.select(*DATASET, "mark"), DATASET)
+        .groupBy(*RECORD)
+        .agg(action.alias("action"))
         .where(F.col("action").isNotNull())
     )
 
@@ -86,19 +84,20 @@ def newest_versions(rows: DataFrame) -> DataFrame:
     return restrict(rows, newest, [*RECORD, "xmin"]).distinct()
 
 
-def first_versions(published: DataFrame, tracker: DataFrame) -> DataFrame:
-    """Start a history: each distinct published content is valid since its dataset's last known change."""
-    contents = with_tracked(published.select(*DATASET, *CONTENT), tracker, valid_from="data_last_updated").distinct()
+def first_versions(published: DataFrame, datasets: DataFrame, tracker: DataFrame) -> DataFrame:
+    """Start the history of `datasets`: each distinct published content is valid since the last known change."""
+    starts = materialize(with_tracked(datasets.select(*DATASET), tracker, valid_from="data_last_updated"))
+    contents = lookup_join(published.select(*DATASET, *CONTENT), starts, DATASET).distinct()
     return with_digest(contents.withColumn("valid_to", F.lit(None).cast("timestamp")))
 
 
-def version_changes(history: DataFrame, source: DataFrame, now: datetime) -> DataFrame:
-    """Give the versions that `source` opens, and those that it closes, as they are to be stored."""
+def version_changes(history: DataFrame, source: DataFrame, datasets: DataFrame, now: datetime) -> DataFrame:
+    """Give the versions of `datasets` that `source` opens, and those that it closes, as they are to be stored."""
     current = history.where(F.col("valid_to").isNull()).select(*DATASET, *CONTENT, "valid_from")
     arriving = source.select(*DATASET, *CONTENT, instant(now).alias("valid_from"))
     opened, closed = F.bool_and("in_source"), ~F.bool_or("in_source")
     changes = (
-        both_sides(arriving, current)
+        restrict(both_sides(arriving, current), datasets, DATASET)
         .groupBy(*DATASET, *CONTENT)
         .agg(
             F.max("valid_from").alias("valid_from"),

@@ -38,17 +38,17 @@ def arrange_for_lookups(source: DataFrame, datasets: DataFrame) -> DataFrame:
     # At most one row per position and indexable column comes back, however many datasets there are.
     in_use = sorted(fields.select(F.posexplode("_fields")).distinct().collect())
     sort_keys = [F.when(F.get("_fields", position) == name, F.col(name)) for position, name in in_use]
-    # The last keys let a range boundary fall inside a field value that very many rows share.
-    order = [*DATASET, *sort_keys, "record_id", "objectid"]
-    return lookup_join(source, fields, DATASET).repartitionByRange(*order).sortWithinPartitions(*order).drop("_fields")
+    # The input partition comes last, so that a range can end inside a value that very many rows share.
+    order = [*DATASET, *sort_keys, "_origin"]
+    rows = lookup_join(source.withColumn("_origin", F.spark_partition_id()), fields, DATASET)
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*source.columns)
 
 
 def field_statistics(rows: DataFrame, datasets: DataFrame) -> DataFrame:
     """Count the `distinct_values` and `null_values` of each dataset's usable index fields in `rows`."""
     fields = index_fields(datasets).where("usable").select(*DATASET, "field_name")
-    token = F.coalesce(
-        *(F.when(F.col("field_name") == name, value_token(F.col(name), rows.schema[name].dataType)) for name in INDEXABLE)
-    )
+    tokens = {name: value_token(F.col(name), rows.schema[name].dataType) for name in INDEXABLE}
+    token = F.coalesce(*(F.when(F.col("field_name") == name, tokens[name]) for name in INDEXABLE))
     return (
         lookup_join(rows, fields, DATASET)
         .groupBy(*DATASET, "field_name", token.alias("token"))

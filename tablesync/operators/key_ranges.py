@@ -7,7 +7,7 @@ from tablesync.distributed.joins import lookup_join
 from tablesync.distributed.ordered import stretches
 from tablesync.model import DATASET, RECORD
 from tablesync.operators.records import has_key
-from tablesync.operators.sides import content_counts, sum_sides, with_digest
+from tablesync.operators.sides import count_copies, sum_sides, with_digest
 from tablesync.storage.scratch import materialize
 
 # A range of level k holds 16**k ids, so the sixteen ranges of level 15 cover all of bigint.
@@ -40,7 +40,7 @@ def differing_ranges(sides: DataFrame, max_rows: int = MAX_RANGE_ROWS) -> DataFr
     has too many rows, so all levels are counted in one aggregation and then compared with their parents.
     """
     ids = materialize(
-        content_counts(with_digest(sides.where(has_key())), RECORD)
+        count_copies(with_digest(sides.where(has_key())), [*RECORD, "digest"])
         .groupBy(*RECORD)
         .agg(*sum_sides(), F.bool_or(F.col("source_count") != F.col("viewer_count")).alias("differs"))
     )
@@ -68,7 +68,7 @@ def _levels_to_count(ids: DataFrame, max_rows: int) -> DataFrame:
     A small dataset is never split. A large one is split at least until its ids part ways.
     """
     parting_level = F.length(F.hex(F.min("record_id").bitwiseXOR(F.max("record_id")))) - 1
-    levels = F.when(F.sum(_rows()) <= max_rows, F.array(F.lit(TOP_LEVEL))).otherwise(F.sequence(F.lit(0), parting_level))
+    levels = F.when(F.sum(_rows()) <= max_rows, F.lit([TOP_LEVEL])).otherwise(F.sequence(F.lit(0), parting_level))
     return (
         ids.groupBy(*DATASET)
         .agg(F.when(F.bool_or("differs"), levels).alias("levels"))

@@ -60,8 +60,8 @@ def amount_quantiles(sides: DataFrame, percents: Sequence[int]) -> DataFrame:
         sides.where(F.col("amount").isNotNull())
         .groupBy(*DATASET)
         .agg(
-            *(F.count(amount).alias(f"{side}_values") for side, amount in amounts.items()),
-            *(F.percentile_approx(amount, fractions, QUANTILE_ACCURACY).alias(side) for side, amount in amounts.items()),
+            *(F.count(amounts[side]).alias(f"{side}_values") for side in amounts),
+            *(F.percentile_approx(amounts[side], fractions, QUANTILE_ACCURACY).alias(side) for side in amounts),
         )
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct"))
         .select(

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.distributed.joins import lookup_join, restrict
+from tablesync.distributed.joins import lookup_join
 from tablesync.functions.json_values import same_json_value
 from tablesync.functions.text import all_labels, first_label
 from tablesync.model import ATTRIBUTES, DATASET, RECORD
-from tablesync.operators.sides import content_counts, count_sides, on_source, on_viewer, with_digest
+from tablesync.operators.sides import count_copies, count_sides, on_source, on_viewer, with_digest
 from tablesync.storage.scratch import materialize
 
 
@@ -16,11 +16,7 @@ def has_key() -> Column:
     return F.col("record_id").isNotNull()
 
 
-def changed_keys(sides: DataFrame) -> DataFrame:
-    """Give a `change_kind` to each key whose set of distinct contents differs between the sides.
-
-    An `update` has one content on each side. With more, it is unclear which became which: a `conflict`.
-    """
+def _classify_keys(contents: DataFrame, *extras: Column) -> DataFrame:
     in_source, in_viewer = F.col("source_count") > 0, F.col("viewer_count") > 0
     source_contents, viewer_contents = F.count_if(in_source), F.count_if(in_viewer)
     kind = first_label(
@@ -32,54 +28,56 @@ def changed_keys(sides: DataFrame) -> DataFrame:
         otherwise="conflict",
     )
     return (
-        content_counts(with_digest(sides.where(has_key())), RECORD)
-        .groupBy(*RECORD)
-        .agg(F.when(F.bool_or(in_source != in_viewer), kind).alias("change_kind"))
+        contents.groupBy(*RECORD)
+        .agg(F.when(F.bool_or(in_source != in_viewer), kind).alias("change_kind"), *extras)
         .where(F.col("change_kind").isNotNull())
     )
 
 
-def updated_records(sides: DataFrame, keys: DataFrame) -> DataFrame:
-    """Fetch the `new` and `old` content of the updates among materialized `changed_keys`.
+def changed_keys(sides: DataFrame) -> DataFrame:
+    """Give a `change_kind` to each key whose set of distinct contents differs between the sides.
 
-    `changed` lists the unequal columns in table order. Only the rows of updated keys are carried in full.
+    An `update` has one content on each side. With more, it is unclear which became which: a `conflict`.
+    Only digests are shuffled.
+    """
+    return _classify_keys(count_copies(with_digest(sides.where(has_key())), [*RECORD, "digest"]))
+
+
+def changed_records(sides: DataFrame) -> DataFrame:
+    """Like `changed_keys`, with the `new` and `old` content of an update and the columns that `changed`.
+
+    The rows are shuffled in full once. From there on, only contents that one side lacks are carried along.
     """
     content = F.struct(*ATTRIBUTES)
-    changed = all_labels({name: ~F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in ATTRIBUTES})
-    return (
-        restrict(sides.where(has_key()), keys.where(F.col("change_kind") == "update"), RECORD)
-        .groupBy(*RECORD)
-        .agg(F.any_value(on_source(content), True).alias("new"), F.any_value(on_viewer(content), True).alias("old"))
-        .withColumn("changed", changed)
-    )
+    new, old = (F.any_value(F.when(F.col(count) == 0, content), True) for count in ("viewer_count", "source_count"))
+    changed = all_labels({name: ~F.equal_null(f"new.{name}", f"old.{name}") for name in ATTRIBUTES})
+    contents = count_copies(sides.where(has_key()), [*RECORD, *ATTRIBUTES])
+    return _classify_keys(contents, new.alias("new"), old.alias("old")).withColumn("changed", changed)
 
 
-def change_feed(keys: DataFrame, updates: DataFrame) -> DataFrame:
-    """List all changed keys, naming the `changed_columns` of the updates."""
-    described = updates.select(
-        *RECORD, F.lit("update").alias("change_kind"), F.array_join("changed", ",").alias("changed_columns")
-    )
-    return described.unionByName(keys.where(F.col("change_kind") != "update"), allowMissingColumns=True)
+def updated_records(sides: DataFrame) -> DataFrame:
+    """Keep the updates among the `changed_records`."""
+    return changed_records(sides).where(F.col("change_kind") == "update")
+
+
+def change_feed(sides: DataFrame) -> DataFrame:
+    """List all changed keys, naming in table order the `changed_columns` of the updates."""
+    names = F.when(F.col("change_kind") == "update", F.array_join("changed", ","))
+    return changed_records(sides).select(*RECORD, "change_kind", names.alias("changed_columns"))
 
 
 def changes_by_column(updates: DataFrame) -> DataFrame:
     """Count for each dataset and column the updates that touch it, and how."""
-    nullness = F.create_map(
-        *(
-            part
-            for name in ATTRIBUTES
-            for part in (F.lit(name), F.struct(F.isnull(f"new.{name}").alias("new"), F.isnull(f"old.{name}").alias("old")))
-        )
-    )
-    is_null = F.col("nullness")[F.col("column_name")]
+    position = (F.array_position(F.lit(ATTRIBUTES), F.col("column_name")) - 1).cast("int")
+    nulls = {f"{side}_nulls": F.array(*(F.isnull(f"{side}.{name}") for name in ATTRIBUTES)) for side in ("new", "old")}
     return (
-        updates.select(*DATASET, "changed", nullness.alias("nullness"))
+        updates.withColumns(nulls)
         .withColumn("column_name", F.explode("changed"))
         .groupBy(*DATASET, "column_name")
         .agg(
             F.count("*").alias("changed"),
-            F.count_if(is_null["new"]).alias("became_null"),
-            F.count_if(is_null["old"]).alias("was_null"),
+            F.count_if(F.get("new_nulls", position)).alias("became_null"),
+            F.count_if(F.get("old_nulls", position)).alias("was_null"),
             F.count_if(F.size("changed") == 1).alias("changed_alone"),
         )
     )

@@ -5,44 +5,50 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.distributed.joins import lookup_join
 from tablesync.functions.clock import parse_wall_text
 from tablesync.functions.cron import cron_fields, cron_values
 from tablesync.model import DATASET
+from tablesync.operators.tracker import tracker_key, with_tracked
+from tablesync.storage.scratch import materialize
 
 MINUTES_PER_DAY = 24 * 60
 
-_SCHEDULED_RUN = r"^scheduled__(.{16}:00)\+00:00\z"
+_SCHEDULED = "scheduled__"
+_SCHEDULED_RUN = rf"^{_SCHEDULED}(\d\d\d\d-\d\d-\d\dT\d\d:\d\d:00)\+00:00\z"
 
 
 def _parsed_schedules(datasets: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Spell out each usable schedule as its `minutes`, `hours`, and `days` counted from `first_day`."""
+    """Keep the datasets with a usable schedule, adding its `minutes`, `hours`, and `days` from `first_day`."""
     fields = F.col("fields")
     in_period = F.filter(
         F.sequence(F.lit(0), F.lit(days - 1)),
         lambda day: F.array_contains("weekdays", (day + first_day.isoweekday()) % 7),
     )
-    return (
-        datasets.select(*DATASET, cron_fields(F.col("schedule")).alias("fields"))
-        .select(
-            *DATASET,
-            cron_values(F.get(fields, 0), 59).alias("minutes"),
-            cron_values(F.get(fields, 1), 23).alias("hours"),
-            cron_values(F.get(fields, 4), 6).alias("weekdays"),
-        )
-        .dropna()
-        .withColumn("days", in_period)
+    schedules = datasets.select("schedule").distinct().withColumn("fields", cron_fields(F.col("schedule")))
+    parsed = schedules.select(
+        "schedule",
+        cron_values(F.get(fields, 0), 59).alias("minutes"),
+        cron_values(F.get(fields, 1), 23).alias("hours"),
+        cron_values(F.get(fields, 4), 6).alias("weekdays"),
     )
+    usable = materialize(parsed.withColumn("days", in_period)).dropna()
+    return lookup_join(datasets.select(*DATASET, "schedule"), usable, ["schedule"])
 
 
 def _served_minutes(log: DataFrame, first_day: date, days: int) -> DataFrame:
     """Collect the minutes of the period for which a dataset has a scheduled run. The period bounds the set."""
-    scheduled_for = parse_wall_text(F.regexp_extract("run_id", _SCHEDULED_RUN, 1))
-    seconds = (scheduled_for - F.lit(first_day).cast("timestamp_ntz")).cast("bigint")
+    run_id, start = F.col("run_id"), F.lit(first_day).cast("timestamp_ntz")
+    in_period = run_id.between(f"{_SCHEDULED}{first_day}", f"{_SCHEDULED}{first_day + timedelta(days=days)}")
+
+    def minute_of(scheduled_id: Column) -> Column:
+        slot = parse_wall_text(F.regexp_extract(scheduled_id, _SCHEDULED_RUN, 1))
+        return ((slot - start).cast("bigint") / 60).cast("int")
+
     return (
-        log.select(F.lower("table_owner").alias("log_owner"), F.lower("table_name").alias("log_table"), seconds.alias("seconds"))
-        .where(F.col("seconds").between(0, days * MINUTES_PER_DAY * 60 - 1))
-        .groupBy("log_owner", "log_table")
-        .agg(F.collect_set((F.col("seconds") / 60).cast("int")).alias("served_minutes"))
+        log.where(in_period & run_id.rlike(_SCHEDULED_RUN))
+        .groupBy(*(key.alias(name) for name, key in tracker_key().items()))
+        .agg(F.transform(F.collect_set(run_id), minute_of).alias("served_minutes"))
     )
 
 
@@ -69,21 +75,21 @@ def missed_slots(datasets: DataFrame, log: DataFrame, first_day: date, days: int
     The slots are numbered rather than listed, so the work grows with the runs and not with the schedule.
     The last missed slot is the very last one or directly precedes a served one.
     """
-    same_dataset = [F.lower("table_owner") == F.col("log_owner"), F.col("table_name") == F.col("log_table")]
     served = F.array_compact(F.transform(F.coalesce("served_minutes", F.array()), _slot_number))
     slots = F.size("days") * F.size("hours") * F.size("minutes")
     before_served = F.transform(F.array_append("served", slots), lambda number: number - 1)
-    last_missed = F.nullif(F.array_max(F.array_except(before_served, "served")), F.lit(-1))
+    last_number = F.nullif(F.array_max(F.array_except(before_served, "served")), F.lit(-1))
     period_start = (first_day - date(1970, 1, 1)) // timedelta(seconds=1)
+    last_missed = F.timestamp_seconds(_slot_minute(F.col("last_number")).cast("bigint") * 60 + period_start)
     return (
         _parsed_schedules(datasets, first_day, days)
-        .join(_served_minutes(log, first_day, days), same_dataset, "left")
+        .transform(with_tracked, _served_minutes(log, first_day, days), served_minutes="served_minutes")
         .withColumn("served", served)
-        .withColumn("last_number", last_missed)
+        .withColumn("last_number", last_number)
         .select(
             *DATASET,
             slots.cast("bigint").alias("slots"),
             (slots - F.size("served")).cast("bigint").alias("missed"),
-            F.timestamp_seconds(_slot_minute(F.col("last_number")).cast("bigint") * 60 + period_start).alias("last_missed"),
+            last_missed.alias("last_missed"),
         )
     )

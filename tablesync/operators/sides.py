@@ -48,6 +48,6 @@ def with_digest(rows: DataFrame, columns: Sequence[str] = tuple(CONTENT)) -> Dat
     return rows.withColumn("digest", content_digest(rows.schema, columns))
 
 
-def content_counts(digested: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Count how often each side has each content within a `key`."""
-    return digested.groupBy(*key, "digest").agg(*count_sides())
+def count_copies(sides: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count how often each side has each combination of values in `columns`."""
+    return sides.groupBy(*columns).agg(*count_sides())

@@ -1,14 +1,14 @@
 """Small summaries that are stored once and then answer questions in place of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.distributed.joins import lookup_join
-from tablesync.functions.content import encoded
+from tablesync.functions.content import content_hash
 from tablesync.model import CONTENT, DATASET
+from tablesync.storage.scratch import materialize
 
 # 2**13 HyperLogLog registers take 4 KB at most and have a standard error of 1.2%.
 HLL_LOG_REGISTERS = 13
@@ -23,10 +23,6 @@ BLOOM_BITS_PER_ROW = 6
 ALL = "*"
 
 
-def _content_hash(rows: DataFrame) -> Column:
-    return F.xxhash64(encoded(rows.schema, CONTENT))
-
-
 def distinct_sketches(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Build a HyperLogLog `sketch` per dataset and column, with the exact number of `filled` rows."""
 
@@ -66,9 +62,8 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 def content_sketches(rows: DataFrame) -> DataFrame:
     """Build a theta `sketch` of each dataset's distinct contents, with its exact `row_count`."""
-    return rows.groupBy(*DATASET).agg(
-        F.count("*").alias("row_count"), F.theta_sketch_agg(_content_hash(rows), THETA_LOG_HASHES).alias("sketch")
-    )
+    sketch = F.theta_sketch_agg(content_hash(rows.schema, CONTENT), THETA_LOG_HASHES)
+    return rows.groupBy(*DATASET).agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
 
 
 def estimated_overlap(source_sketches: DataFrame, viewer_sketches: DataFrame) -> DataFrame:
@@ -79,8 +74,8 @@ def estimated_overlap(source_sketches: DataFrame, viewer_sketches: DataFrame) ->
     either = F.theta_union("source", "viewer", THETA_LOG_HASHES)
     # Looking only at the hashes that the union kept makes the ratio a share of one and the same sample.
     both = F.theta_intersection(F.theta_intersection("source", "viewer"), "either")
-    overlap = F.theta_sketch_estimate(both) / F.theta_sketch_estimate("either")
-    return paired.withColumn("either", either).select(*DATASET, "source_count", "viewer_count", overlap.alias("overlap"))
+    overlap = (F.theta_sketch_estimate(both) / F.theta_sketch_estimate("either")).alias("overlap")
+    return paired.withColumn("either", either).select(*DATASET, "source_count", "viewer_count", overlap)
 
 
 def bloom_sizes(rows: DataFrame) -> DataFrame:
@@ -90,13 +85,11 @@ def bloom_sizes(rows: DataFrame) -> DataFrame:
 
 def _bloom_positions(rows: DataFrame, sizes: DataFrame) -> DataFrame:
     """Give each row its `word_no`, null if the dataset has no filter, and its `mask` within that word."""
-    bits = [
-        F.expr(f"shiftleft(1L, cast(shiftright(xxhash64(hash), {6 * number}) & 63 AS int))")
-        for number in range(BLOOM_BITS_PER_ROW)
-    ]
-    hashed = rows.select(*DATASET, _content_hash(rows).alias("hash"))
+    # Each bit of the mask is chosen by the next six bits of a second hash.
+    bits = (f"shiftleft(1L, int(shiftright(xxhash64(hash), {6 * bit}) & 63))" for bit in range(BLOOM_BITS_PER_ROW))
+    hashed = rows.select(*DATASET, content_hash(rows.schema, CONTENT).alias("hash"))
     return lookup_join(hashed, sizes, DATASET, "left").select(
-        *DATASET, F.pmod("hash", "words").alias("word_no"), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits).alias("mask")
+        *DATASET, F.pmod("hash", "words").alias("word_no"), F.expr(" | ".join(bits)).alias("mask")
     )
 
 
@@ -109,7 +102,7 @@ def count_new_rows(source: DataFrame, sizes: DataFrame, words: DataFrame) -> Dat
     """Count the source rows that are surely not in the Bloom filter. Each of them is truly new."""
     known = F.col("word").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
     return (
-        lookup_join(_bloom_positions(source, sizes), words, [*DATASET, "word_no"], "left")
+        lookup_join(materialize(_bloom_positions(source, sizes)), words, [*DATASET, "word_no"], "left")
         .groupBy(*DATASET)
         .agg(F.count("*").alias("source_count"), F.count_if(~known).alias("new_estimate"))
     )

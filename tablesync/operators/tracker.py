@@ -3,6 +3,7 @@
 The tracker is keyed by lower-cased names, while datasets keep the case of their configs.
 """
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +13,9 @@ from tablesync.distributed.joins import first_per_key, lookup_join
 from tablesync.functions.clock import elapsed, instant
 from tablesync.functions.text import first_label
 from tablesync.model import DATASET
+from tablesync.operators.counts import count_datasets
 from tablesync.operators.diffs import with_sync_state
 from tablesync.operators.facts import RUN_ORDER
-from tablesync.operators.sides import count_sides, on_source
 from tablesync.storage.scratch import materialize
 
 TRACKER_COLUMNS = [*DATASET, "xmin_num", "status", "row_count", "recorded", "data_last_updated"]
@@ -29,24 +30,34 @@ def tracker_key() -> dict[str, Column]:
     return {name: F.lower(name) for name in DATASET}
 
 
-def with_tracked(rows: DataFrame, tracker: DataFrame, **columns: str) -> DataFrame:
-    """Add columns of each row's tracker entry, given as `new_name="tracker_column"`; null without one."""
-    entries = tracker.select(*DATASET, *(F.col(column).alias(name) for name, column in columns.items()))
-    return lookup_join(rows, entries, tracker_key(), "left")
+def _entries(tracker: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return tracker.select(*DATASET, *(F.col(column).alias(name) for name, column in columns.items()))
+
+
+def with_tracked(datasets: DataFrame, tracker: DataFrame, **columns: str) -> DataFrame:
+    """Add columns of each dataset's tracker entry, given as `new_name="tracker_column"`; null without one."""
+    entries = _entries(tracker, columns).withColumnsRenamed({name: f"_tracked_{name}" for name in DATASET})
+    keys = {f"_tracked_{name}": key for name, key in tracker_key().items()}
+    return datasets.join(entries, [key == F.col(name) for name, key in keys.items()], "left").drop(*keys)
+
+
+def rows_with_tracked(rows: DataFrame, tracker: DataFrame, **columns: str) -> DataFrame:
+    """Like `with_tracked`, for rows of which one dataset may have very many."""
+    return lookup_join(rows, _entries(tracker, columns), tracker_key(), "left")
+
+
+def _keep_unrecorded(runs: DataFrame) -> DataFrame:
+    return runs.where(F.col("recorded").isNull() | (F.col("recorded") < F.col("checked_at"))).drop("recorded")
 
 
 def unrecorded(runs: DataFrame, tracker: DataFrame) -> DataFrame:
     """Keep the runs that were checked after the tracker last heard of their dataset."""
-    return (
-        with_tracked(runs, tracker, recorded="recorded")
-        .where(F.col("recorded").isNull() | (F.col("recorded") < F.col("checked_at")))
-        .drop("recorded")
-    )
+    return _keep_unrecorded(rows_with_tracked(runs, tracker, recorded="recorded"))
 
 
 def due_runs(latest: DataFrame, tracker: DataFrame) -> DataFrame:
-    """Keep the `latest_runs` that are ready for the tracker. An earlier run never stands in for a bad one."""
-    return unrecorded(latest.where("complete"), tracker)
+    """Keep the `latest_runs` that are complete and unrecorded. An earlier run never stands in for a bad one."""
+    return _keep_unrecorded(with_tracked(latest.where("complete"), tracker, recorded="recorded"))
 
 
 def with_new_entry(facts: DataFrame, tracker: DataFrame, now: datetime) -> DataFrame:
@@ -136,9 +147,10 @@ def freshness(datasets: DataFrame, tracker: DataFrame, now: datetime) -> DataFra
 
 def audit_signals(sides: DataFrame, tracker: DataFrame) -> DataFrame:
     """Tell for each tracked source whether a moved row version or count goes with a change of content."""
-    counts = sides.groupBy(*DATASET).agg(*count_sides(), F.max(on_source(F.col("xmin"))).alias("xmin_num"))
     signals = (
-        with_tracked(counts.where(F.col("source_count") > 0), tracker, tracked_xmin="xmin_num", tracked_rows="row_count")
+        count_datasets(sides)
+        .where(F.col("source_count") > 0)
+        .transform(with_tracked, tracker, tracked_xmin="xmin_num", tracked_rows="row_count")
         .dropna(subset=["tracked_xmin", "tracked_rows"])
         .withColumn("xmin_moved", F.col("xmin_num") != F.col("tracked_xmin"))
         .withColumn("count_moved", F.col("source_count") != F.col("tracked_rows"))

@@ -125,4 +125,4 @@ def change_verdict(spark: SparkSession, data_dir: str, options: Options = DEFAUL
 
 def high_water_marks(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Give every source table's row count, newest row version and number of transactions."""
-    return row_versions(Fleet(spark, data_dir, options).read("source_rows"))
+    return row_versions(Fleet(spark, data_dir, options).source_rows())

@@ -30,28 +30,18 @@ def keyed_changes(spark: SparkSession, data_dir: str, options: Options = DEFAULT
     """
     fleet = Fleet(spark, data_dir, options)
     sides = fleet.sides()
-    keys = materialize(records.changed_keys(sides))
-    feed, _ = fleet.save_all(
-        change_feed=records.change_feed(keys, records.updated_records(sides, keys)),
-        keyless_rows=sides.where(~records.has_key()),
-    )
+    feed, _ = fleet.save_all(change_feed=records.change_feed(sides), keyless_rows=sides.where(~records.has_key()))
     return feed
 
 
-def updates_of(fleet: Fleet) -> DataFrame:
-    """Pair the new and the old content of every updated record."""
-    sides = fleet.sides()
-    return records.updated_records(sides, materialize(records.changed_keys(sides)))
-
-
 def column_change_counts(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Show which columns each dataset's updates touch, and how often they fill or empty them."""
-    return records.changes_by_column(updates_of(Fleet(spark, data_dir, options)))
+    return records.changes_by_column(records.updated_records(Fleet(spark, data_dir, options).sides()))
 
 
 def json_format_changes(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Tell true changes of the JSON column from reformatting, which text comparison reports as well."""
-    return records.json_changes(updates_of(Fleet(spark, data_dir, options)))
+    return records.json_changes(records.updated_records(Fleet(spark, data_dir, options).sides()))
 
 
 def review_sample(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -63,7 +53,7 @@ def review_sample(spark: SparkSession, data_dir: str, options: Options = DEFAULT
 def double_load_check(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Tell for each source whether it grew because the same load ran twice."""
     fleet = Fleet(spark, data_dir, options)
-    return diffs.repeated_loads(fleet.read("source_rows"), fleet.published_rows())
+    return diffs.repeated_loads(fleet.source_rows(), fleet.published_rows())
 
 
 def partial_load_gaps(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -94,4 +84,4 @@ def rowid_integrity(spark: SparkSession, data_dir: str, options: Options = DEFAU
 
 def copy_families(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Group the source tables that share most of their records, so that those are published only once."""
-    return find_families(Fleet(spark, data_dir, options).read("source_rows"))
+    return find_families(Fleet(spark, data_dir, options).source_rows())

@@ -5,10 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesync.fleet import DEFAULTS, Fleet, Options
 from tablesync.operators import sketches
 from tablesync.operators.profiles import amount_quantiles
+from tablesync.session import temporary_settings
 
 LIKELY_INDEX_FIELDS = ("record_id", "address", "category", "opened_on", "attrs")
 AMOUNT_PERCENTS = (10, 50, 90, 99)
 
+# By default a task sorts its rows once it holds 128 aggregate objects. Sketches are small, so it may hold more.
+MANY_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768"}
+
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Estimate the distinct values of likely index fields per dataset, owner and fleet.
@@ -16,17 +20,20 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str, options: Options
     The rows are read once, into the table `distinct_sketches`. All three scopes come from that.
     """
     fleet = Fleet(spark, data_dir, options)
-    built = sketches.distinct_sketches(fleet.read("source_rows"), LIKELY_INDEX_FIELDS)
-    return sketches.distinct_estimates(fleet.save("distinct_sketches", built))
+    built = sketches.distinct_sketches(fleet.source_rows(), LIKELY_INDEX_FIELDS)
+    with temporary_settings(spark, MANY_SKETCHES_PER_TASK):
+        stored = fleet.save("distinct_sketches", built)
+    return sketches.distinct_estimates(stored)
 
 
 def approx_overlap(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Estimate how much content each source shares with its copy, from `source_sketches` and `viewer_sketches`."""
     fleet = Fleet(spark, data_dir, options)
-    source, viewer = fleet.save_all(
-        source_sketches=sketches.content_sketches(fleet.read("source_rows")),
-        viewer_sketches=sketches.content_sketches(fleet.published_rows()),
-    )
+    with temporary_settings(spark, MANY_SKETCHES_PER_TASK):
+        source, viewer = fleet.save_all(
+            source_sketches=sketches.content_sketches(fleet.source_rows()),
+            viewer_sketches=sketches.content_sketches(fleet.published_rows()),
+        )
     return sketches.estimated_overlap(source, viewer)
 
 
@@ -44,4 +51,4 @@ def approx_new_rows(spark: SparkSession, data_dir: str, options: Options = DEFAU
     published = fleet.published_rows()
     sizes = fleet.save("published_filter_sizes", sketches.bloom_sizes(published))
     words = fleet.save("published_filter", sketches.bloom_words(published, sizes))
-    return sketches.count_new_rows(fleet.read("source_rows"), sizes, words)
+    return sketches.count_new_rows(fleet.source_rows(), sizes, words)

@@ -13,7 +13,7 @@ from tablesync.learning.logistic import LogisticModel
 from tablesync.model import RUN
 from tablesync.operators.facts import complete_runs
 from tablesync.operators.portal import feature_services
-from tablesync.plans.differences import updates_of
+from tablesync.operators.records import updated_records
 from tablesync.storage.scratch import materialize
 
 # Runs of the last seven whole days and of today are held out from training.
@@ -99,7 +99,7 @@ def keyless_row_relink(spark: SparkSession, data_dir: str, options: Options = DE
     model is saved in `models/relink`, and its accuracy in `row_relink_report`.
     """
     fleet = Fleet(spark, data_dir, options)
-    pairs = materialize(relink.describe_pairs(updates_of(fleet), known=F.col("record_id") % 2 == 0))
+    pairs = materialize(relink.describe_pairs(updated_records(fleet.sides()), known=F.col("record_id") % 2 == 0))
     candidates = materialize(relink.candidate_pairs(pairs, relink.learn_patterns(pairs)))
     model = _saved(fleet, "relink", relink.fit(candidates, pairs))
     matches = materialize(relink.best_matches(candidates, pairs, model))

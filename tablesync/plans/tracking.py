@@ -62,7 +62,7 @@ def tracker_upsert(spark: SparkSession, data_dir: str, options: Options = DEFAUL
 def pending_runs(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the backlog after a stop: datasets whose checks saved facts that never reached the tracker."""
     fleet = Fleet(spark, data_dir, options)
-    return tracker.backlog(facts.typed_runs(fleet.read("run_facts")), fleet.tracker_rows())
+    return tracker.backlog(materialize(facts.typed_runs(fleet.read("run_facts"))), fleet.tracker_rows())
 
 
 def retry_audit(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

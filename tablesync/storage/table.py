@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,12 +61,15 @@ class StoredTable:
         self._ledger.update(lambda state: state or first)
         return self
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """Return the rows as they are now, or as they were after `version` changes."""
+    def read(self, version: int | None = None, where: Column | None = None) -> DataFrame:
+        """Return the rows as they are now, or as they were after `version` changes.
+
+        A condition given as `where` is sure to reach the Parquet scans, before the layers are combined.
+        """
         state = self._ledger.read(version)
         if not state:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self._visible_rows([Layer(**layer) for layer in state["layers"]])
+        return self._visible_rows([Layer(**layer) for layer in state["layers"]], where)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
@@ -127,26 +130,28 @@ class StoredTable:
 
         self._ledger.update(swap)
 
-    def _visible_rows(self, layers: list[Layer]) -> DataFrame:
+    def _visible_rows(self, layers: list[Layer], where: Column | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if where is None else rows.where(where)
+
         schema = StructType.fromJson(layers[-1].schema)
-        keys = {tuple(layer.key) for layer in layers[1:] if layer.key}
-        if not keys:
-            return self.spark.read.schema(schema).parquet(*(layer.rows for layer in layers))
-
-        rows = self._numbered({number: layer.rows for number, layer in enumerate(layers)}, schema)
-        for key in sorted(keys):
-            folders = {number: layer.hides for number, layer in enumerate(layers) if number and tuple(layer.key) == key}
-            replaced = (
-                self._numbered(folders, StructType([schema[name] for name in key]))
-                .groupBy(*key)
-                .agg(F.max("_layer").alias("_replaced_by"))
-            )
-            rows = (
-                lookup_join(rows, replaced, key, "left")
-                .where(F.col("_layer") >= F.coalesce("_replaced_by", F.lit(0)))
-                .drop("_replaced_by")
+        hiding = {number: layer for number, layer in enumerate(layers) if number and layer.key}
+        top = max(hiding, default=0)
+        uncovered = wanted(self.spark.read.schema(schema).parquet(*(layer.rows for layer in layers[top:])))
+        if not hiding:
+            return uncovered
+
+        covered = wanted(self._numbered({number: layer.rows for number, layer in enumerate(layers[:top])}, schema))
+        for key in sorted({tuple(layer.key) for layer in hiding.values()}):
+            folders = {number: layer.hides for number, layer in hiding.items() if tuple(layer.key) == key}
+            hidden = self._numbered(folders, StructType([schema[name] for name in key]))
+            latest = hidden.groupBy(*key).agg(F.max("_layer").alias("_hidden_below"))
+            covered = (
+                lookup_join(covered, latest, key, "left")
+                .where(F.col("_layer") >= F.coalesce("_hidden_below", F.lit(0)))
+                .drop("_hidden_below")
             )
-        return rows.drop("_layer")
+        return covered.drop("_layer").union(uncovered)
 
     def _numbered(self, folders: Mapping[int, str], schema: StructType) -> DataFrame:
         parts = [

@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import Self
 from uuid import uuid4
 
 import pyarrow as pa
@@ -60,35 +61,35 @@ class FleetBuilder:
     def __init__(self):
         self.tables: dict[str, list[dict]] = defaultdict(list)
 
-    def add(self, table: str, **row: object) -> "FleetBuilder":
+    def add(self, table: str, **row: object) -> Self:
         self.tables[table].append(row)
         return self
 
-    def config(self, name: str, owner: str = "parks", **settings: object) -> "FleetBuilder":
+    def config(self, name: str, owner: str = "parks", **settings: object) -> Self:
         """Add the config of an enabled, shared dataset."""
         body = {"account_name": owner, "status": "enabled", "share_privileges": "enterprise", **settings}
         return self.add("config_files", file_path=f"{owner}/{name}.yml", body=yaml.safe_dump(body, sort_keys=False))
 
-    def database_table(self, schema: str, name: str, **column_types: str) -> "FleetBuilder":
+    def database_table(self, schema: str, name: str, **column_types: str) -> Self:
         self.add("table_catalog", schemaname=schema, tablename=name, tableowner=schema)
         for position, (column, data_type) in enumerate({"record_id": "integer", **column_types}.items()):
             place = {"table_schema": schema, "table_name": name, "ordinal_position": position}
             self.add("column_catalog", column_name=column, data_type=data_type, **place)
         return self
 
-    def rows(self, table: str, name: str, rows: Iterable[dict | int], owner: str = "parks") -> "FleetBuilder":
+    def rows(self, table: str, name: str, rows: Iterable[dict | int], owner: str = "parks") -> Self:
         """Add source or viewer rows. A number stands for a row with just that record id."""
         for row in rows:
             content = row if isinstance(row, dict) else {"record_id": row}
             self.add(table, **{"table_owner": owner, "table_name": name, "xmin": 100, **content})
         return self
 
-    def dataset(self, name: str, source: Sequence, viewer: Sequence, owner: str = "parks", **settings) -> "FleetBuilder":
+    def dataset(self, name: str, source: Sequence, viewer: Sequence, owner: str = "parks", **settings) -> Self:
         """Add a dataset whose two tables exist and have the same columns."""
         self.config(name, owner, **settings).database_table(owner, name).database_table(f"viewer_{owner}", name)
         return self.rows("source_rows", name, source, owner).rows("viewer_rows", name, viewer, owner)
 
-    def run(self, name: str, run_id: str, at: str, owner: str = "parks", tries: int = 1, **facts) -> "FleetBuilder":
+    def run(self, name: str, run_id: str, at: str, owner: str = "parks", tries: int = 1, **facts) -> Self:
         """Add log rows, one for each keyword such as `XMIN="7"`."""
         for kind, value in facts.items():
             key = f"{owner.lower()}_{name.lower()}__{run_id}_{kind}"
@@ -96,7 +97,7 @@ class FleetBuilder:
             self.add("run_facts", **run, fact_key=key, fact_value=value, pushed_at=utc(at))
         return self
 
-    def portal_item(self, item_id: str, **columns: object) -> "FleetBuilder":
+    def portal_item(self, item_id: str, **columns: object) -> Self:
         usual = {"item_type": "Feature Service", "item_owner": "maps", "item_access": "org"}
         return self.add("portal_items", **{"item_id": item_id, "created_at": utc("2022-01-01"), **usual, **columns})
 

@@ -129,7 +129,8 @@ def _add_rows(fleet: FleetBuilder, random: Random, owner: str, name: str, stock_
     source = random.choice([source] * 5 + [source * 2, source[2:], [*source, _row(random)], []])
     for table, rows in (("source_rows", source), ("viewer_rows", random.choice([viewer] * 9 + [[]]))):
         ids = [None, *range(len(rows))]
-        fleet.rows(table, name, [{**r, "xmin": random.randint(8, 11), "objectid": random.choice(ids)} for r in rows], owner)
+        numbered = [{**row, "xmin": random.randint(8, 11), "objectid": random.choice(ids)} for row in rows]
+        fleet.rows(table, name, numbered, owner)
 
 
 def _add_registration(fleet: FleetBuilder, random: Random, owner: str, name: str) -> None:

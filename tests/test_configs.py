@@ -84,7 +84,8 @@ def test_folder_and_table_give_the_same_work_list(spark, sample_fleet, tmp_path)
 
 def test_a_shared_dataset_from_config_to_privileges(spark, tmp_path):
     fleet = FleetBuilder().config("Trees", share_privileges="water, enterprise", dagrun_timeout=600)
-    data_dir = fleet.add("table_catalog", schemaname="viewer_parks", tablename="trees", tableowner="parks").write(tmp_path)
+    fleet.add("table_catalog", schemaname="viewer_parks", tablename="trees", tableowner="parks")
+    data_dir = fleet.write(tmp_path)
 
     assert values(job_definitions(spark, data_dir), "job_id", "timeout_minutes", "run_timeout_seconds", "tags") == [
         ("parks__trees", 50, 600, ["parks", "share_to_water", "share_to_enterprise", "migrated"])

@@ -92,7 +92,7 @@ def test_lookup_on_the_first_usable_field_skips_most_row_groups(spark, tmp_path,
 def test_tables_of_any_schema_are_checked_and_only_passing_ones_replaced(spark, tmp_path):
     tables = {
         "maps": ("SELECT map('a', 1, 'b', 2) m, 1 objectid", "SELECT 9L objectid, map('b', 2, 'a', 1) m"),
-        "edited": ("SELECT * FROM VALUES ('x', 1), ('y', NULL) t(digest, `a.b`)", "SELECT 'x' digest, 1 `a.b` FROM range(2)"),
+        "edited": ("FROM VALUES ('x', 1), ('y', NULL) t(digest, `a.b`)", "SELECT 'x' digest, 1 `a.b` FROM range(2)"),
         "retyped": ("SELECT 1 n FROM range(2)", "SELECT 1L n"),
         "doubled": ("FROM range(200)", "FROM range(100)"),
         "emptied": ("FROM range(0)", "FROM range(3)"),

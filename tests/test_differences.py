@@ -68,7 +68,11 @@ def test_rows_without_a_key_are_set_aside_from_the_change_feed(spark, tmp_path,
 
 
 def test_sample_draws_up_to_five_keys_of_every_stratum(spark, any_fleet):
-    strata = select(any_fleet, "-- uses: changed_keys\nSELECT * EXCLUDE record_id, list(record_id) FROM changed_keys GROUP BY ALL")
+    strata = select(
+        any_fleet,
+        """-- uses: changed_keys
+        SELECT table_owner, table_name, change_kind, list(record_id) FROM changed_keys GROUP BY ALL""",
+    )
     drawn = defaultdict(list)
     for row in rows_of(differences.review_sample(spark, any_fleet)):
         drawn[row["table_owner"], row["table_name"], row["change_kind"]].append(row)
@@ -93,10 +97,15 @@ def test_sample_is_even_and_does_not_depend_on_row_order(spark, tmp_path):
 def test_families_with_twins_chains_and_stock_rows(spark, tmp_path):
     random, builder, stock = Random(6), FleetBuilder(), list(range(-5, 0))
     for number in range(30):
-        builder.rows("source_rows", f"twin{number}", [*range(8), *range(100 * number + 100, 100 * number + 100 + number % 12)])
-        builder.rows("source_rows", f"chain{number * 7 % 30}", range(10_000 + 5 * number, 10_010 + 5 * number))
-        builder.rows("source_rows", f"stock{number}", [*stock, *range(20_000 + 20 * number, 20_003 + 21 * number)])
-        builder.rows("source_rows", f"mixed{number}", random.sample(range(30_000, 30_040), random.randint(4, 14)) + stock[:2])
+        own = range(100 * number + 100, 100 * number + 200)
+        tables = {
+            "twin": [*range(8), *own[: number % 12]],
+            "chain": range(10_000 + 5 * number, 10_010 + 5 * number),
+            "stock": [*stock, *own[50 : 53 + number]],
+            "mixed": random.sample(range(30_000, 30_040), random.randint(4, 14)) + stock[:2],
+        }
+        for kind, record_ids in tables.items():
+            builder.rows("source_rows", f"{kind}{number * 7 % 30}", record_ids)
     data_dir = builder.write(tmp_path)
     assert_matches_sql(differences.copy_families(spark, data_dir), data_dir, statement("copy_families"))
 

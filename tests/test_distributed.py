@@ -45,7 +45,9 @@ def test_sliced_scan_equals_window(spark, as_if_large):
     rows = skewed_rows(spark).dropna().withColumn("value", F.nullif(F.hash("id") % 50, F.lit(0)))
     positive, previous = F.col("value") > 0, F.struct("id", "value")
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    plain = rows.withColumns({"positives": F.count_if(positive).over(earlier), "previous": F.last(previous).over(earlier)})
+    plain = rows.withColumns(
+        {"positives": F.count_if(positive).over(earlier), "previous": F.last(previous).over(earlier)}
+    )
     sliced = with_earlier(rows, ["key"], ["id"], counts={"positives": positive}, maxima={"previous": previous})
     assert_same_rows(*(result.select("id", "positives", "previous.value").toArrow() for result in (sliced, plain)))
 

@@ -18,7 +18,7 @@ def large_tables(tmp_path_factory) -> str:
     """A few datasets that are far larger than any of the summaries."""
     random = Random(7)
     rows = [
-        {"record_id": number, "address": f"{random.getrandbits(128):x}", "amount": Decimal(random.randrange(-999, 9999))}
+        {"record_id": number, "address": random.randbytes(16).hex(), "amount": Decimal(random.randrange(-999, 9999))}
         for number in range(40_000)
     ]
     fleet = FleetBuilder().dataset("half", rows[:30_000], rows[10_000:]).dataset("same", rows[::-1] + rows[:99], rows)
@@ -90,8 +90,8 @@ def test_new_rows_are_never_overestimated_and_seldom_missed(spark, data_dir):
         FROM content_copies GROUP BY ALL HAVING s > 0""",
     )
     result = estimates.approx_new_rows(spark, data_dir)
-    missed = 0
-    for (*found, estimate), (*known, new, published) in zip(values(result, *result.columns), sorted(exact), strict=True):
+    rows, missed = values(result, *result.columns), 0
+    for (*found, estimate), (*known, new, published) in zip(rows, sorted(exact), strict=True):
         assert found == known
         assert 0 <= estimate <= new if published else estimate == new
         missed += new - estimate

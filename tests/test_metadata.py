@@ -94,7 +94,8 @@ def portal_of(folder, documents: list[str]) -> str:
 
 def test_every_document_is_backed_up_and_stamped_or_set_aside(spark, sample_fleet, options):
     stamped, fleet = stamp_and_verify(spark, sample_fleet, options), Fleet(spark, sample_fleet, options)
-    assert dict(values(fleet.run_table("document_backups").read(), "item_id", "xml_before")) == documents_in(sample_fleet)
+    backups = values(fleet.run_table("document_backups").read(), "item_id", "xml_before")
+    assert dict(backups) == documents_in(sample_fleet)
     malformed = sorted((item,) for item, row in stamped.items() if row["outcome"] == "malformed")
     assert values(fleet.run_table("malformed_documents").read(), "item_id") == malformed != []
 
@@ -104,7 +105,7 @@ def test_awkward_documents_keep_everything_else_and_a_second_stamp_changes_nothi
         return f"<r><dataIdInfo><idCitation><date>{text}</date></idCitation></dataIdInfo></r>"
 
     documents = [
-        within_path("<reviseDate> 20<!-- note -->24<![CDATA[<]]><b>kept</b>tail</reviseDate><reviseDate>2</reviseDate>"),
+        within_path("<reviseDate> 20<!--x-->24<![CDATA[<]]><b>kept</b>tail</reviseDate><reviseDate>2</reviseDate>"),
         within_path("<reviseDate/>"),
         "<r><dataIdInfo/>" + within_path("<reviseDate>second branch</reviseDate>")[3:],
         '<r xmlns="urn:a"><dataIdInfo/></r>',
@@ -121,7 +122,7 @@ def test_deep_nesting_is_stamped_and_an_external_entity_is_not_fetched(spark, tm
     (tmp_path / "outside.txt").write_text("must not be read")
     external = f'<!DOCTYPE r [<!ENTITY e SYSTEM "{(tmp_path / "outside.txt").as_uri()}">]><r>&e;</r>'
     stamped = metadata.xml_revision_stamp(spark, portal_of(tmp_path, ["<a>" * 5000 + "</a>" * 5000, external]))
-    assert values(stamped, "item_id", "outcome", "element_count") == [("00", "stamped", 5004), ("01", "malformed", None)]
+    assert values(stamped, "outcome", "element_count") == [("malformed", None), ("stamped", 5004)]
 
 
 def test_portal_stamp_edits_the_items_of_changed_datasets(spark, any_fleet):

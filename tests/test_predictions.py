@@ -110,7 +110,8 @@ def test_titles_lead_to_their_tables(spark, sample_fleet, options):
         select(
             sample_fleet,
             """-- uses: dataset_settings
-            SELECT DISTINCT item_id, table_name FROM portal_items LEFT JOIN dataset_settings ON service_name = table_name
+            SELECT DISTINCT item_id, table_name
+            FROM portal_items LEFT JOIN dataset_settings ON service_name = table_name
             WHERE item_type = 'Feature Service' AND title IS NOT NULL
                 AND (table_name IS NULL OR created_at >= TIMESTAMPTZ '2023-01-01 00:00:00+00')""",
         )

@@ -37,7 +37,8 @@ def data_dir(tmp_path_factory) -> str:
 
 
 def published_ids(fleet: Fleet, name: str) -> list[int]:
-    return [record_id for table, record_id in values(fleet.published_rows(), "table_name", "record_id") if table == name]
+    published = values(fleet.published_rows(), "table_name", "record_id")
+    return [record_id for table, record_id in published if table == name]
 
 
 def test_run_stores_the_result_of_every_step_and_the_next_run_builds_on_it(spark, data_dir, options):

@@ -15,12 +15,14 @@ from tests.builders import FleetBuilder, add_file, read_table, values
 from tests.compare import assert_matches_sql
 
 STREAMED_TABLES = {
-    **dict.fromkeys(
-        ["stream_check_runs", "stream_tracker_upsert", "stream_drift_alerts", "stream_hourly_activity"], "run_facts"
-    ),
-    **dict.fromkeys(
-        ["stream_source_lag", "stream_row_publication", "stream_unpublished_rows", "stream_edit_sessions"], "source_rows"
-    ),
+    "stream_check_runs": "run_facts",
+    "stream_tracker_upsert": "run_facts",
+    "stream_drift_alerts": "run_facts",
+    "stream_hourly_activity": "run_facts",
+    "stream_source_lag": "source_rows",
+    "stream_row_publication": "source_rows",
+    "stream_unpublished_rows": "source_rows",
+    "stream_edit_sessions": "source_rows",
 }
 
 
@@ -39,7 +41,7 @@ def stop_after_writing(monkeypatch) -> None:
 
 
 @pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
-def test_shuffled_batches_with_a_replay_give_the_whole_result(spark, odd_fleet, tmp_path, options, monkeypatch, name, table):
+def test_batches_and_a_replay_give_the_whole_result(spark, odd_fleet, tmp_path, options, monkeypatch, name, table):
     for path in Path(odd_fleet).iterdir():
         if path.stem != table:
             (tmp_path / path.name).symlink_to(path)
@@ -57,7 +59,8 @@ def test_shuffled_batches_with_a_replay_give_the_whole_result(spark, odd_fleet,
 
 
 def test_late_bad_value_withdraws_a_run_and_its_tracker_entry(spark, tmp_path, options):
-    data_dir = FleetBuilder().run("trees", "r1", "2024-11-01", TABLE_DIFFERENT="true", XMIN="7", ROW_COUNT="3").write(tmp_path)
+    builder = FleetBuilder().run("trees", "r1", "2024-11-01", TABLE_DIFFERENT="true", XMIN="7", ROW_COUNT="3")
+    data_dir = builder.write(tmp_path)
     jobs = (facts.stream_check_runs, facts.stream_tracker_upsert)
     assert [job(spark, data_dir, options).count() for job in jobs] == [1, 1]
 

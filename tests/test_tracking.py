@@ -19,7 +19,8 @@ def test_bad_latest_value_voids_the_fact_and_is_set_aside(spark, tmp_path, optio
     data_dir = builder.write(tmp_path)
     runs = tracking.check_runs(spark, data_dir, options)
     assert values(runs, "xmin_num", "row_count", "complete") == [(None, 3, False)]
-    assert values(Fleet(spark, data_dir, options).table("bad_facts").read(), "kind", "fact_value") == [("XMIN", "1.2e3")]
+    set_aside = Fleet(spark, data_dir, options).table("bad_facts").read()
+    assert values(set_aside, "kind", "fact_value") == [("XMIN", "1.2e3")]
 
 
 def test_merge_moves_the_date_only_on_change_refuses_bad_runs_and_can_be_repeated(spark, tmp_path, options):

@@ -78,17 +78,17 @@ class Fleet:
         files = read_config_folder(self.spark, folder) if folder else self.read("config_files")
         return parse_configs(files.where(configured_table(F.col("file_path")) == dataset[1]) if dataset else files)
 
-    def work_list(self, configs: DataFrame) -> DataFrame:
-        """Derive the settings of the datasets that this job is to work on."""
-        datasets = self.narrowed(work_list(configs))
+    def work_list(self, configs: DataFrame | None = None) -> DataFrame:
+        """Derive the settings of the datasets that this job is to work on, for a plan that reads them once."""
+        datasets = self.narrowed(work_list(self.configs() if configs is None else configs))
         if self.options.dataset and datasets.isEmpty():
             raise UnknownDatasetError("No enabled config names the dataset " + ".".join(self.options.dataset))
         return datasets
 
     @cached_property
     def datasets(self) -> DataFrame:
-        """The work list, parsed once for all steps of the job."""
-        return materialize(self.work_list(self.configs()))
+        """The work list, stored, for a job that reads it more than once or looks rows up in it."""
+        return materialize(self.work_list())
 
     def narrowed(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of the one dataset that the options name, if they do."""
@@ -110,6 +110,11 @@ class Fleet:
         tracker = self.table("tracker")
         return tracker.read() if tracker.exists() else self.read("change_tracker")
 
+    def logged_facts(self) -> DataFrame:
+        """Read `run_facts`, together with the facts that checks have saved to the output."""
+        log = self.table("fact_log")
+        return log.read() if log.exists() else self.read("run_facts")
+
     def sides(self) -> DataFrame:
         """Stack the source rows and the published rows."""
         return both_sides(self.source_rows(), self.published_rows())
@@ -146,6 +151,11 @@ class Fleet:
         """The change tracker, opened for writing."""
         return self.table("tracker", starting_from="change_tracker")
 
+    @cached_property
+    def fact_log(self) -> StoredTable:
+        """The log of check facts, opened for writing."""
+        return self.table("fact_log", starting_from="run_facts")
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table of the output, and return its rows as written."""
         return self.table(name).overwrite(rows)

@@ -5,13 +5,13 @@ order or repeats, so the same aggregation serves a whole log and a stream of lat
 """
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.distributed.joins import last_per_key
-from tablesync.functions.clock import floor_to
+from tablesync.functions.clock import floor_to, instant
 from tablesync.functions.content import content_digest
 from tablesync.functions.text import all_labels
 from tablesync.model import DATASET, RUN
@@ -37,13 +37,32 @@ FACTS: dict[str, tuple[str, Callable[[Column], Column]]] = {
 FACT_COLUMNS = [name for name, _ in FACTS.values()]
 
 
+def _key_prefix() -> Column:
+    """A fact's key is this, followed by its kind."""
+    return F.concat(F.lower("table_owner"), F.lit("_"), F.lower("table_name"), F.lit("__"), "run_id", F.lit("_"))
+
+
+def as_log_rows(facts: DataFrame, try_number: int, now: datetime) -> DataFrame:
+    """Write the typed facts of runs as log rows, one for each fact that is known."""
+    pushes = facts.select(*RUN, *(F.col(name).cast("string").alias(kind) for kind, (name, _) in FACTS.items()))
+    return (
+        pushes.unpivot(RUN, list(FACTS), "kind", "fact_value")
+        .where(F.isnotnull("fact_value"))
+        .select(
+            *RUN,
+            F.lit(try_number).alias("try_number"),
+            F.concat(_key_prefix(), "kind").alias("fact_key"),
+            "fact_value",
+            instant(now).alias("pushed_at"),
+        )
+    )
+
+
 def _classify(log: DataFrame) -> DataFrame:
     """Lower-case the names, and give a `kind` to the rows whose key is that of one of their run's facts."""
-    prefix = F.concat("table_owner", F.lit("_"), "table_name", F.lit("__"), "run_id", F.lit("_"))
-    suffix = F.substr("fact_key", F.length(prefix) + 1)
-    return log.withColumns({name: F.lower(name) for name in DATASET}).withColumn(
-        "kind", F.when(F.startswith("fact_key", prefix), suffix)
-    )
+    kind = F.when(F.startswith("fact_key", "prefix"), F.substr("fact_key", F.length("prefix") + 1))
+    lowered = log.withColumns({**{name: F.lower(name) for name in DATASET}, "prefix": _key_prefix()})
+    return lowered.withColumn("kind", kind).drop("prefix")
 
 
 def _latest_pushes() -> list[Column]:

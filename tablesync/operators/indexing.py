@@ -12,6 +12,8 @@ INDEXABLE = [name for name in CONTENT if name not in ("keywords", GEOMETRY_COLUM
 
 # Smaller row groups and pages give the statistics of sorted rows more to skip.
 LOOKUP_LAYOUT = {"parquet.block.row.count.limit": "100000", "parquet.page.row.count.limit": "1000"}
+# Spark's default encoding of timestamps has no statistics at all.
+LOOKUP_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def _named_fields() -> Column:

@@ -35,7 +35,10 @@ def _entries(tracker: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def with_tracked(datasets: DataFrame, tracker: DataFrame, **columns: str) -> DataFrame:
-    """Add columns of each dataset's tracker entry, given as `new_name="tracker_column"`; null without one."""
+    """Add columns of each dataset's entry, given as `new_name="tracker_column"`; null without one.
+
+    Any table with one row per lower-cased dataset name can serve as `tracker`.
+    """
     entries = _entries(tracker, columns).withColumnsRenamed({name: f"_tracked_{name}" for name in DATASET})
     keys = {f"_tracked_{name}": key for name, key in tracker_key().items()}
     return datasets.join(entries, [key == F.col(name) for name, key in keys.items()], "left").drop(*keys)

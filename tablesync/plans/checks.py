@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tablesync.distributed.joins import restrict
 from tablesync.fleet import DEFAULTS, Fleet, Options
-from tablesync.model import DATASET
+from tablesync.model import DATASET, RUN
 from tablesync.operators import schemas
 from tablesync.operators.checks import check_facts, list_findings, screen
 from tablesync.operators.counts import is_self_compared, row_versions, with_counts, with_drift_verdict
 from tablesync.operators.diffs import with_change_verdict
+from tablesync.operators.facts import as_log_rows
 from tablesync.operators.registration import field_drift, is_registered, with_registration
+from tablesync.session import concurrently
 from tablesync.storage.scratch import materialize
 
 # The geodatabase versions that an upgrade is planned across.
@@ -23,9 +25,20 @@ def screen_fleet(fleet: Fleet, datasets: DataFrame) -> DataFrame:
 
 
 def save_check_facts(fleet: Fleet, datasets: DataFrame) -> DataFrame:
-    """Check `datasets` and save their facts as this run's `check_facts`, replacing those of an earlier try."""
-    facts = check_facts(screen_fleet(fleet, datasets), fleet.sides())
-    return fleet.run_table("check_facts").overwrite(facts.withColumn("run_id", F.lit(fleet.run_id)))
+    """Check `datasets`, and save the run's `check_facts` and `failed_checks` in place of an earlier try's.
+
+    The facts also go to the fleet's fact log, where the tracker job and the history reports find them.
+    """
+    table = fleet.run_table("check_facts")
+    checked = check_facts(screen_fleet(fleet, datasets), fleet.sides())
+    facts = table.overwrite(checked.withColumn("run_id", F.lit(fleet.run_id)))
+    failures = facts.where(F.isnotnull("error")).select(*DATASET, "error", "message")
+    concurrently(
+        fleet.spark,
+        lambda: fleet.fact_log.upsert(as_log_rows(facts, table.version(), fleet.options.now), RUN),
+        lambda: fleet.run_table("failed_checks").overwrite(failures),
+    )
+    return facts
 
 
 def prepublish_checks(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -35,9 +48,7 @@ def prepublish_checks(spark: SparkSession, data_dir: str, options: Options = DEF
     publication. The run's `failed_checks` then explains each failure in words.
     """
     fleet = Fleet(spark, data_dir, options)
-    facts = save_check_facts(fleet, fleet.datasets)
-    fleet.run_table("failed_checks").overwrite(facts.where(F.isnotnull("error")).select(*DATASET, "error", "message"))
-    return facts.select(*DATASET, "error", "different", "row_count", "xmin_num")
+    return save_check_facts(fleet, fleet.datasets).select(*DATASET, "error", "different", "row_count", "xmin_num")
 
 
 def check_findings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -49,13 +60,13 @@ def check_findings(spark: SparkSession, data_dir: str, options: Options = DEFAUL
 def table_existence(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Tell whether each dataset's source table, the table it is checked against and its viewer table exist."""
     fleet = Fleet(spark, data_dir, options)
-    return schemas.with_existence(fleet.datasets, fleet.read("table_catalog")).select(
+    return schemas.with_existence(fleet.work_list(), fleet.read("table_catalog")).select(
         *DATASET, "source_exists", "target_exists", "viewer_exists", F.col("existence_problem").alias("problem")
     )
 
 
 def _registrations(fleet: Fleet) -> DataFrame:
-    return with_registration(fleet.datasets, fleet.read("geo_registry"), fleet.read("geo_items"))
+    return with_registration(fleet.work_list(), fleet.read("geo_registry"), fleet.read("geo_items"))
 
 
 def registration_status(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -108,7 +119,7 @@ def type_gate(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -
 def row_count_drift(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Test each source's row count against a band around the published one, to catch failed and double loads."""
     fleet = Fleet(spark, data_dir, options)
-    return with_drift_verdict(with_counts(fleet.datasets, fleet.sides())).select(
+    return with_drift_verdict(with_counts(fleet.work_list(), fleet.sides())).select(
         *DATASET, "source_count", "target_count", "verdict", "used_pct", "lower_bound", "upper_bound"
     )
 
@@ -117,7 +128,7 @@ def change_verdict(spark: SparkSession, data_dir: str, options: Options = DEFAUL
     """Decide whether each dataset truly changed: by row counts, and by content only if those are equal."""
     fleet = Fleet(spark, data_dir, options)
     sides = fleet.sides()
-    judged = with_drift_verdict(with_counts(fleet.datasets, sides)).select(*DATASET, "check_schema", "verdict")
+    judged = with_drift_verdict(with_counts(fleet.work_list(), sides)).select(*DATASET, "check_schema", "verdict")
     return with_change_verdict(materialize(judged), sides).select(
         *DATASET, is_self_compared().alias("self_compare"), "reason", "diff_rows", "different"
     )

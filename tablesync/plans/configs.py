@@ -23,7 +23,7 @@ def config_load(spark: SparkSession, data_dir: str, options: Options = DEFAULTS)
 def dataset_settings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Derive each enabled dataset's job name, schemas, shares, limits and switches, and write `work_list`."""
     fleet = Fleet(spark, data_dir, options)
-    return fleet.save("work_list", fleet.work_list(fleet.configs())).select(
+    return fleet.save("work_list", fleet.work_list()).select(
         *DATASET,
         "file_path",
         "job_id",

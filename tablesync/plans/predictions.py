@@ -44,7 +44,7 @@ def change_prediction(spark: SparkSession, data_dir: str, options: Options = DEF
     The model is saved in `models/changes`, and its error in `change_prediction_report`.
     """
     fleet = Fleet(spark, data_dir, options)
-    runs = materialize(changes.describe_runs(complete_runs(fleet.read("run_facts"))))
+    runs = materialize(changes.describe_runs(complete_runs(fleet.logged_facts())))
     training, held_out = runs.where(_is_training_run(options)), runs.where(~_is_training_run(options))
     model = _saved(fleet, "changes", changes.fit(training))
     predictions = held_out.select(*RUN, "different", model.probability().alias("probability"))
@@ -58,7 +58,7 @@ def row_count_forecast(spark: SparkSession, data_dir: str, options: Options = DE
     The model is saved in `models/row_counts`, and the band's coverage in `row_count_forecast_report`.
     """
     fleet = Fleet(spark, data_dir, options)
-    runs = materialize(row_counts.describe_runs(complete_runs(fleet.read("run_facts"))))
+    runs = materialize(row_counts.describe_runs(complete_runs(fleet.logged_facts())))
     model = fleet.save("models/row_counts", row_counts.fit(runs.where(_is_training_run(options))))
     forecasts = row_counts.forecast(runs.where(~_is_training_run(options)), model)
     fleet.save("row_count_forecast_report", row_counts.coverage(forecasts))
@@ -67,7 +67,7 @@ def row_count_forecast(spark: SparkSession, data_dir: str, options: Options = DE
 
 def refresh_profiles(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Sort the datasets into four profiles by how often they run, change and are retried, and by size."""
-    runs = complete_runs(Fleet(spark, data_dir, options).read("run_facts"))
+    runs = complete_runs(Fleet(spark, data_dir, options).logged_facts())
     return refresh.assign_profiles(materialize(refresh.describe_datasets(runs)))
 
 
@@ -78,7 +78,7 @@ def portal_title_matcher(spark: SparkSession, data_dir: str, options: Options =
     model is saved in `models/titles`, and its accuracy on the newer linked items in `title_matcher_report`.
     """
     fleet = Fleet(spark, data_dir, options)
-    names = materialize(fleet.work_list(fleet.configs()).select(F.col("table_name").alias("name")).distinct())
+    names = materialize(fleet.work_list().select(F.col("table_name").alias("name")).distinct())
     titled = feature_services(fleet.read("portal_items")).where(F.isnotnull("title"))
     linked = lookup_join(titled, names.withColumn("known_name", F.col("name")), {"name": F.col("service_name")}, "left")
     trains = F.isnotnull("known_name") & (F.col("created_at") < instant(HELD_OUT_ITEMS_SINCE))

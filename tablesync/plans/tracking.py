@@ -23,7 +23,7 @@ def _first_report_day(now: datetime) -> date:
 
 
 def _complete_runs(spark: SparkSession, data_dir: str, options: Options) -> DataFrame:
-    return facts.complete_runs(Fleet(spark, data_dir, options).read("run_facts"))
+    return facts.complete_runs(Fleet(spark, data_dir, options).logged_facts())
 
 
 def check_runs(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -32,7 +32,7 @@ def check_runs(spark: SparkSession, data_dir: str, options: Options = DEFAULTS)
     The table is sorted by run id, so a filter on one skips nearly all of it.
     """
     fleet = Fleet(spark, data_dir, options)
-    log = fleet.read("run_facts")
+    log = fleet.logged_facts()
     by_run_id = facts.typed_runs(log).orderBy("run_id", *DATASET)
     runs, _ = fleet.save_all(check_runs=by_run_id, bad_facts=facts.bad_facts(log))
     return runs
@@ -46,7 +46,7 @@ def tracker_upsert(spark: SparkSession, data_dir: str, options: Options = DEFAUL
     """
     fleet = Fleet(spark, data_dir, options)
     before = fleet.tracker.read()
-    latest = materialize(facts.latest_runs(facts.typed_runs(fleet.read("run_facts"))))
+    latest = materialize(facts.latest_runs(facts.typed_runs(fleet.logged_facts())))
     entries = tracker.with_new_entry(tracker.due_runs(latest, before), before, options.now)
     merged, _ = concurrently(
         spark,
@@ -62,18 +62,18 @@ def tracker_upsert(spark: SparkSession, data_dir: str, options: Options = DEFAUL
 def pending_runs(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the backlog after a stop: datasets whose checks saved facts that never reached the tracker."""
     fleet = Fleet(spark, data_dir, options)
-    return tracker.backlog(materialize(facts.typed_runs(fleet.read("run_facts"))), fleet.tracker_rows())
+    return tracker.backlog(materialize(facts.typed_runs(fleet.logged_facts())), fleet.tracker_rows())
 
 
 def retry_audit(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Find the runs that were retried or cut short, and those whose source moved between tries."""
-    return facts.troubled_runs(Fleet(spark, data_dir, options).read("run_facts"))
+    return facts.troubled_runs(Fleet(spark, data_dir, options).logged_facts())
 
 
 def missed_runs(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Count the slots of each dataset's schedule over the last four weeks that no run served."""
     fleet = Fleet(spark, data_dir, options)
-    return missed_slots(fleet.datasets, fleet.read("run_facts"), _first_report_day(options.now), REPORT_DAYS)
+    return missed_slots(fleet.datasets, fleet.logged_facts(), _first_report_day(options.now), REPORT_DAYS)
 
 
 def change_history(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -106,7 +106,7 @@ def daily_fleet_size(spark: SparkSession, data_dir: str, options: Options = DEFA
 def freshness_report(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Show how long ago each dataset last ran and last changed, and rank each owner's stalest."""
     fleet = Fleet(spark, data_dir, options)
-    return tracker.freshness(fleet.datasets, fleet.tracker_rows(), options.now)
+    return tracker.freshness(fleet.work_list(), fleet.tracker_rows(), options.now)
 
 
 def change_signal_audit(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

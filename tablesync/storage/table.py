@@ -75,7 +75,7 @@ class StoredTable:
         """Make `rows` the whole table, and return them as written."""
         layer = self.stage(rows)
         self._ledger.update(lambda _: {"layers": [asdict(layer)]})
-        return self._visible_rows([layer])
+        return self.rows_of(layer)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add `rows` to the table."""
@@ -85,7 +85,7 @@ class StoredTable:
         """Let `rows` replace the stored rows that have the same `key`, and return them as written."""
         staged = self.stage(rows)
         self.commit(Layer(staged.rows, staged.schema, list(key), hides=staged.rows), label)
-        return self._visible_rows([staged])
+        return self.rows_of(staged)
 
     def replace(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Remove the stored rows that match a row of `keys` in all its columns, and add `rows`."""
@@ -107,6 +107,10 @@ class StoredTable:
         )
         return Layer(f"{folder}/rows", rows.schema.jsonValue(), replacing.columns, f"{folder}/hides")
 
+    def rows_of(self, layer: Layer) -> DataFrame:
+        """Read back the rows that one change wrote."""
+        return self._visible_rows([layer])
+
     def commit(self, layer: Layer, label: str | None = None) -> None:
         """Show a staged change to readers."""
 

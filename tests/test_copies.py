@@ -3,7 +3,6 @@
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -78,8 +77,8 @@ def test_lookup_on_the_first_usable_field_skips_most_row_groups(spark, tmp_path,
     copies.indexed_publication(spark, data_dir, options)
 
     fleet = Fleet(spark, data_dir, options)
-    stored = fleet.table("indexed").read()
-    footers = [pq.read_metadata(urlparse(path).path) for path in stored.inputFiles()]
+    stored = fleet.published_rows()
+    footers = [pq.read_metadata(path) for path in Path(fleet.published.path).glob("*/rows/*.parquet")]
     ranges = [
         footer.row_group(number).column(stored.columns.index("address")).statistics
         for footer in footers

@@ -7,6 +7,7 @@ from tablesync.model import DEFAULT_NOW as NOW
 from tablesync.operators.facts import complete_runs
 from tablesync.operators.history import replay_thresholds
 from tablesync.plans import tracking
+from tablesync.plans.checks import prepublish_checks
 from tablesync.sql_files import statement
 from tests.builders import FleetBuilder, utc, values
 from tests.compare import assert_matches_sql
@@ -42,6 +43,13 @@ def test_merge_moves_the_date_only_on_change_refuses_bad_runs_and_can_be_repeate
     assert values(fleet.table("refused_runs").read(), "table_name", "run_id") == [("broken", "r2")]
 
 
+def test_tracker_job_finds_the_facts_that_the_check_job_saved(spark, tmp_path, options):
+    data_dir = FleetBuilder().dataset("trees", [1, 2], [1], owner="Parks").dataset("empty", [], [1]).write(tmp_path)
+    prepublish_checks(spark, data_dir, options)
+    merged = tracking.tracker_upsert(spark, data_dir, options)
+    assert values(merged, *merged.columns) == [("parks", "trees", 100, "finished", 2, NOW, NOW, "inserted")]
+
+
 def test_replay_carries_its_state_from_block_to_block(spark, tmp_path):
     random, builder = Random(2), FleetBuilder()
     for length in (1, 4, 5, 8, 15):

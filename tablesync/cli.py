@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--dry-run", action="store_true", help="put no stamps in the outboxes")
     add("--retries", type=int, default=DEFAULTS.retries, help="further tries of a failed step (default: %(default)s)")
     add("--result", metavar="FOLDER", help="write the whole result there as Parquet instead of showing its start")
+    add("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting; overrides the library's")
     add("--master", help="Spark master, unless spark-submit names one")
 
     parser = argparse.ArgumentParser(prog="tablesync", description="Check, publish and reconcile a fleet of tables.")
@@ -65,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if any dataset failed, after everything has been saved."""
     arguments = _parser().parse_args(argv)
     options = Options(**{field.name: getattr(arguments, field.name) for field in fields(Options)})
-    spark = build_session(arguments.master)
+    spark = build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
     if arguments.command == ABANDON:
         release_datasets(Fleet(spark, arguments.data_dir, options))
         return 0

@@ -1,67 +1,100 @@
-"""Graph walks as repeated joins. No graph, however large, has to fit into one task."""
+"""Graph walks for which no graph, however large, has to fit into one task."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.distributed.joins import lookup_join
+from tablesync.distributed.joins import lookup_join, restrict
+from tablesync.functions.batched import apply_batched
 from tablesync.storage.scratch import materialize, materialize_and_count
 
+MAX_EDGES_PER_SEARCH = 20_000
+
 # Lengths double in a cycle that the root cannot reach. No real path comes near this ceiling.
 _ENDLESS = 2**61
 
 
-def distances_from_root(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+def distances_from_root(edges: DataFrame, graph: Sequence[str], max_edges: int = MAX_EDGES_PER_SEARCH) -> DataFrame:
     """Count the fewest edges from the root to every node that it reaches, in many graphs at once.
 
     `edges` has the `graph` columns, `tail` and `head`; a null `tail` is the graph's root. The result has
     the `graph` columns, `node` and `distance`.
 
-    Each pass extends the known paths, and also bypasses every node that has a single way in. That halves
-    a plain chain, so one of length n takes about log2(n) passes rather than n.
+    Graphs of up to `max_edges` are each searched within a task, all in one pass. Larger ones are walked by
+    repeated joins, which spread them over the cluster.
+    """
+    edges = materialize(edges.select(*graph, "tail", "head"))
+    large, any_large = materialize_and_count(edges.groupBy(*graph).count().where(F.col("count") > max_edges))
+    distances = _search_each(lookup_join(edges, large, graph, "anti") if any_large else edges, graph)
+    if any_large:
+        distances = distances.union(_walk_by_joins(restrict(edges, large, graph), graph))
+    return materialize(distances)
+
+
+def _search_each(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+    result_type = f"array<struct<node: {edges.schema['head'].dataType.simpleString()}, distance: bigint>>"
+    return (
+        edges.groupBy(*graph)
+        .agg(F.collect_list(F.struct("tail", "head")).alias("edges"))
+        .select(*graph, apply_batched(_breadth_first, result_type, F.col("edges")).alias("reached"))
+        .select(*graph, F.inline("reached"))
+    )
+
+
+def _breadth_first(edges: list[dict]) -> list[tuple]:
+    heads = defaultdict(set)
+    for edge in edges:
+        heads[edge["tail"]].add(edge["head"])
+    distances, frontier, distance = {}, heads[None], 1
+    while frontier:
+        distances.update(dict.fromkeys(frontier, distance))
+        frontier = {head for node in frontier for head in heads[node] if head not in distances}
+        distance += 1
+    return list(distances.items())
+
+
+def _walk_by_joins(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Extend the known paths pass by pass, until none from the root is new or shorter.
+
+    A pass also bypasses every node that has a single way in. That halves a plain chain, so one of length
+    n takes about log2(n) passes rather than n.
     """
-    paths = materialize(edges.select(*graph, "tail", "head", F.lit(1).cast("bigint").alias("length")))
-    improved = True
+    paths, improved = materialize(edges.withColumn("length", F.lit(1).cast("bigint"))), True
     while improved:
         paths, improved = materialize_and_count(_extend_paths(paths, graph), F.col("improved"))
-    return paths.where(F.col("tail").isNull()).select(
-        *graph, F.col("head").alias("node"), F.col("length").alias("distance")
-    )
+    return paths.where(F.col("tail").isNull()).select(*graph, "head", "length").toDF(*graph, "node", "distance")
 
 
 def _extend_paths(paths: DataFrame, graph: Sequence[str]) -> DataFrame:
     from_root = F.col("tail").isNull()
-    ways_in = paths.groupBy(*graph, "head").agg(
-        (F.count("*") == 1).alias("single"),
-        F.min(F.when(from_root, F.col("length"))).alias("root_length"),
-        F.min("length").alias("any_length"),
-        F.min("tail").alias("any_tail"),
-    )
-    approaches = ways_in.where(F.col("single") | F.col("root_length").isNotNull()).select(
-        *graph,
-        F.col("head").alias("tail"),
-        F.col("single").alias("bypass"),
-        F.when(F.col("root_length").isNull(), F.col("any_tail")).alias("approach_tail"),
-        F.coalesce("root_length", "any_length").alias("approach_length"),
+    single, root_length = F.count("*") == 1, F.min(F.when(from_root, F.col("length")))
+    approaches = (
+        paths.groupBy(*graph, "head")
+        .agg(
+            single.alias("bypass"),
+            F.when(single, F.min("tail")).alias("approach_tail"),
+            F.when(single, F.min("length")).otherwise(root_length).alias("approach_length"),
+        )
+        .withColumnRenamed("head", "tail")
     )
 
-    known = F.struct("tail", "length", F.lit(True).alias("known"))
-    extended = F.struct(
-        F.col("approach_tail").alias("tail"),
-        F.least(F.col("length") + F.col("approach_length"), F.lit(_ENDLESS)).alias("length"),
-        F.lit(False).alias("known"),
-    )
-    successors = (
-        F.when(F.col("bypass"), F.array(extended))
-        .when(~F.col("bypass"), F.array(known, extended))
-        .otherwise(F.array(known))
+    # A path whose tail has no way in at all gets neither successor, and so drops out.
+    known = F.when(from_root | ~F.col("bypass"), F.struct("tail", "length", F.lit(True).alias("known")))
+    extended = F.when(
+        F.isnotnull("approach_length"),
+        F.struct(
+            F.col("approach_tail").alias("tail"),
+            F.least(F.col("length") + F.col("approach_length"), F.lit(_ENDLESS)).alias("length"),
+            F.lit(False).alias("known"),
+        ),
     )
     shortest, shortest_known = F.min("length"), F.min(F.when(F.col("known"), F.col("length")))
     return (
         lookup_join(paths, approaches, [*graph, "tail"], "left")
-        .select(*graph, "head", F.inline(successors))
-        .where(~F.col("tail").eqNullSafe(F.col("head")))
+        .select(*graph, "head", F.inline(F.array(known, extended)))
+        .where(F.isnotnull("length") & ~F.col("tail").eqNullSafe(F.col("head")))
         .groupBy(*graph, "tail", "head")
         .agg(shortest.alias("length"), (from_root & ~shortest.eqNullSafe(shortest_known)).alias("improved"))
     )
@@ -74,14 +107,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the alternation of large-star and small-star steps from Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which never adds edges and shortens long paths geometrically.
     """
-    links, unsettled = materialize_and_count(
+    links, any_links = materialize_and_count(
         edges.where(F.col("left") != F.col("right"))
         .select(F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low"))
-        .distinct(),
-        F.lit(True),
+        .distinct()
     )
     steps, quiet_steps = [_large_star, _small_star], 0
-    while unsettled and quiet_steps < len(steps):
+    while any_links and quiet_steps < len(steps):
         links, moved = materialize_and_count(steps[0](links), F.col("moved"))
         quiet_steps = 0 if moved else quiet_steps + 1
         steps.reverse()

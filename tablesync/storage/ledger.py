@@ -11,6 +11,12 @@ from pyspark.sql import SparkSession
 _RENAME_LOCK = threading.Lock()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a path out with its file system, so that it means the same to every later application."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+
+
 class Ledger:
     """Keeps each state of a document as a numbered file; the highest number is the current state.
 
@@ -19,8 +25,7 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
         self._folder = folder
         self._known_version = 0

@@ -43,8 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Materialize `rows`, and count those that meet `condition` in the same pass."""
+def materialize_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize `rows`, and count in the same pass all of them or those that meet `condition`."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("matches")))
-    return stored, observation.get["matches"]
+    count = F.count("*") if condition is None else F.count_if(condition)
+    return materialize(rows.observe(observation, count.alias("rows"))), observation.get["rows"]

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tablesync.distributed.joins import lookup_join
 from tablesync.session import concurrently
-from tablesync.storage.ledger import Ledger
+from tablesync.storage.ledger import Ledger, qualified
 
 MAX_LAYERS = 64
 
@@ -57,7 +57,7 @@ class StoredTable:
 
     def start_from(self, parquet_path: str, schema: StructType) -> "StoredTable":
         """Let a new table begin with existing Parquet data, which is neither copied nor touched."""
-        first = {"layers": [asdict(Layer(parquet_path, schema.jsonValue()))]}
+        first = {"layers": [asdict(Layer(qualified(self.spark, parquet_path), schema.jsonValue()))]}
         self._ledger.update(lambda state: state or first)
         return self
 
@@ -95,7 +95,7 @@ class StoredTable:
         self, rows: DataFrame, replacing: DataFrame | None = None, options: Mapping[str, str] | None = None
     ) -> Layer:
         """Write a change, with Parquet writer `options`, but keep it from readers until `commit`."""
-        folder = f"{self.path}/{uuid4().hex}"
+        folder = qualified(self.spark, f"{self.path}/{uuid4().hex}")
         writer = rows.write.options(**(options or {}))
         if replacing is None:
             writer.parquet(f"{folder}/rows")

@@ -1,5 +1,7 @@
 """Streaming jobs on arriving source rows."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.distributed.joins import restrict
@@ -58,10 +60,11 @@ def stream_unpublished_rows(spark: SparkSession, data_dir: str, options: Options
     """Append each arriving source row whose content its published copy lacks to the table `flagged_rows`."""
     fleet = Fleet(spark, data_dir, options)
     stream = Stream(fleet, "stream_unpublished_rows")
-    flagged, index = stream.table("flagged_rows"), materialize(published_index(fleet.published_rows()))
+    flagged = stream.table("flagged_rows")
+    index = cache(lambda: materialize(published_index(fleet.published_rows())))
 
     def write_batch(rows: DataFrame, label: str) -> None:
-        flagged.append(unpublished_rows(rows, index), label)
+        flagged.append(unpublished_rows(rows, index()), label)
 
     return stream.drain(fleet.warehouse.stream("source_rows"), flagged, write_batch)
 

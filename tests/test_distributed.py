@@ -65,10 +65,12 @@ def breadth_first(edges, start) -> dict:
     return distances
 
 
-def test_distances_equal_breadth_first_search(spark):
+@pytest.mark.parametrize("max_edges", [0, 20, 10_000])
+def test_distances_equal_breadth_first_search(spark, max_edges):
     random = Random(3)
     graphs = {
         "long chain": [(None, 0), *((node, node + 1) for node in range(3000))],
+        "chain with idle grantors": [(None, 0), *((tail, n + 1) for n in range(500) for tail in (n, -n - 1))],
         "cut-off cycle": [(None, 9), (1, 2), (2, 3), (3, 1), (3, 4), (5, 5)],
         "long way found first": [(None, 0), *((n, n + 1) for n in range(7)), (0, 20), (21, 20), (20, 21), (21, 7)],
         **{
@@ -77,7 +79,7 @@ def test_distances_equal_breadth_first_search(spark):
         },
     }
     edges = [(name, *edge) for name, graph in graphs.items() for edge in graph]
-    found = distances_from_root(spark.createDataFrame(edges, "graph string, tail int, head int"), ["graph"])
+    found = distances_from_root(spark.createDataFrame(edges, "graph string, tail int, head int"), ["graph"], max_edges)
     assert values(found, "graph", "node", "distance") == sorted(
         (name, node, distance)
         for name, graph in graphs.items()

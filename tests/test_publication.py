@@ -145,7 +145,7 @@ def test_checks_explain_failures_and_a_retry_replaces_only_its_own_facts(spark,
 
 
 def test_command_line_reports_failures_and_refusals_in_its_exit_status(spark, data_dir, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     result = str(tmp_path / "result")
     assert cli.main(["prepublish_checks", data_dir, "--result", result]) == cli.EXIT_DATASET_FAILED
     assert spark.read.parquet(result).count() == 6
@@ -156,7 +156,7 @@ def test_command_line_reports_failures_and_refusals_in_its_exit_status(spark, da
 
 
 def test_abandoned_run_frees_its_datasets(spark, data_dir, options, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     for run_id in ("first", "second"):
         with pytest.raises(PlannedStop):
             PublicationRun(Fleet(spark, data_dir, replace(options, run_id=run_id)), stop_at("checks")).execute()

@@ -45,25 +45,29 @@ ACCESS_TAGS = {
 }
 
 
-def _entry(key: str, part: str) -> Column:
-    return F.col(f"entries.{key}.{part}")
+def _position(key: str) -> Column:
+    return F.expr(f"entries.{key}.position")
 
 
 def _is_set(key: str) -> Column:
-    return _entry(key, "is_set").eqNullSafe(True)
+    return F.expr(f"entries.{key}.is_set IS TRUE")
+
+
+def _is_set_but_no(kind: str, key: str) -> Column:
+    return F.expr(f"entries.{key}.is_set AND entries.{key}.{kind} IS NULL")
 
 
 def _text(key: str) -> Column:
-    return F.when(_entry(key, "is_set"), _entry(key, "text"))
+    return F.expr(f"if(entries.{key}.is_set, entries.{key}.text, NULL)")
 
 
 def _number(key: str) -> Column:
-    return F.when(_entry(key, "is_set"), F.coalesce(_entry(key, "integer"), _entry(key, "text")).try_cast("bigint"))
+    return F.coalesce(_text(key), F.expr(f"nullif(entries.{key}.integer, '0')")).try_cast("bigint")
 
 
 def _is_migrated() -> Column:
     """An account counts as migrated unless its config says otherwise."""
-    return F.coalesce(_entry("migrated", "is_null") | _entry("migrated", "is_set"), F.lit(True))
+    return F.expr("(entries.migrated.is_null OR entries.migrated.is_set) IS NOT FALSE")
 
 
 def configured_table(file_path: Column) -> Column:
@@ -73,18 +77,14 @@ def configured_table(file_path: Column) -> Column:
 
 
 def _wrong_value() -> Column:
-    def is_set_but_not(key: str, part: str) -> Column:
-        return _entry(key, "is_set") & _entry(key, part).isNull()
-
-    digits = _entry("execution_timeout", "text").rlike(r"^[0-9]+\z").eqNullSafe(True)
+    threshold, timeout = "rowcount_difference_threshold", "execution_timeout"
+    timeout_in_digits = _text(timeout).rlike(r"^[0-9]+\z").eqNullSafe(True)
     return first_label(
         {
             "account_name must be non-empty text": _text("account_name").isNull(),
-            **{f"{key} must be text": is_set_but_not(key, "text") for key in TEXT_KEYS},
-            "rowcount_difference_threshold must be an integer": is_set_but_not(
-                "rowcount_difference_threshold", "integer"
-            ),
-            "execution_timeout must be a number of minutes": is_set_but_not("execution_timeout", "integer") & ~digits,
+            **{f"{key} must be text": _is_set_but_no("text", key) for key in TEXT_KEYS},
+            f"{threshold} must be an integer": _is_set_but_no("integer", threshold),
+            f"{timeout} must be a number of minutes": _is_set_but_no("integer", timeout) & ~timeout_in_digits,
         }
     )
 
@@ -103,7 +103,7 @@ def parse_configs(files: DataFrame) -> DataFrame:
         .select("file_path", "table_name", "document.*")
         .withColumn("reason", F.when(F.col("table_name").isNotNull(), F.coalesce("problem", _wrong_value())))
     )
-    status = _entry("status", "text")
+    status = _text("status")
     outcome = first_label(
         {
             "ignored": F.col("table_name").isNull(),
@@ -173,7 +173,7 @@ def dataset_tags(configs: DataFrame) -> DataFrame:
     """Give each enabled dataset its `tags`: the owner, then what its keys stand for in file order."""
     tags = {key: F.when(_is_set(key), F.array(F.lit(tag))) for key, tag in SWITCH_TAGS.items()}
     tags["ago_access"] = all_labels({tag: _text("ago_access").isin(values) for tag, values in ACCESS_TAGS.items()})
-    positions = {key: _entry(key, "position") for key in tags}
+    positions = {key: _position(key) for key in tags}
 
     # These two apply even where a file lacks them, and then follow all its keys in this order.
     implied = {
@@ -182,7 +182,7 @@ def dataset_tags(configs: DataFrame) -> DataFrame:
     }
     for position, (key, value) in enumerate(implied.items(), start=2**31 - len(implied)):
         tags[key] = value
-        positions[key] = F.coalesce(_entry(key, "position"), F.lit(position))
+        positions[key] = F.coalesce(_position(key), F.lit(position))
 
     placed = F.array(*(F.struct(positions[key].alias("position"), tags[key].alias("tags")) for key in tags))
     in_file_order = F.flatten(F.array_compact(F.sort_array(placed)["tags"]))

@@ -19,6 +19,8 @@ from tablesync.model import DATASET, RUN
 # A dataset's runs follow each other in this order.
 RUN_ORDER = ["checked_at", "run_id"]
 
+OWNER_HOUR = ["table_owner", "hour_start"]
+
 
 def _flag(text: Column) -> Column:
     return F.when(text.isin("true", "false"), text == "true")
@@ -137,20 +139,40 @@ def troubled_runs(log: DataFrame) -> DataFrame:
     )
 
 
-def hourly_activity(log: DataFrame) -> DataFrame:
-    """Count the distinct pushes of a log, or of a stream of it, per owner and UTC hour."""
+def distinct_pushes(log: DataFrame) -> DataFrame:
+    """Condense a stream of log rows to the distinct ones, and tell whether each `is_new` in its batch.
+
+    Unlike `dropDuplicates`, an aggregation merges repeats before the shuffle, so a row that is pushed over
+    and over burdens no single task. The state holds a digest of each row instead of its long texts.
+    """
     reports_change = F.col("fact_key").endswith("_TABLE_DIFFERENT") & F.col("fact_value").eqNullSafe("true")
-    # A stream has to remember every row that it has seen, and a digest is a fraction of a row's size.
-    pushes = log.select(
+    # In a stream this is the batch's own time, which Spark records and repeats on a replay.
+    batches = log.withColumn("batch", F.current_timestamp())
+    return batches.groupBy(
         content_digest(log.schema, log.columns).alias("digest"),
         "table_owner",
         "pushed_at",
         (F.col("try_number") > 1).alias("is_retry"),
         reports_change.alias("reports_change"),
-    ).dropDuplicates(["digest"])
-    return pushes.groupBy("table_owner", floor_to(F.col("pushed_at"), timedelta(hours=1)).alias("hour_start")).agg(
-        F.count("*").alias("pushes"),
-        F.count_if("is_retry").alias("retry_pushes"),
-        F.count_if("reports_change").alias("change_pushes"),
-        F.max("pushed_at").alias("last_pushed"),
+    ).agg((F.min("batch") == F.max("batch")).alias("is_new"))
+
+
+def hourly_activity(pushes: DataFrame) -> DataFrame:
+    """Count the new `distinct_pushes` per owner and UTC hour."""
+    return (
+        pushes.where("is_new")
+        .withColumn("hour_start", floor_to(F.col("pushed_at"), timedelta(hours=1)))
+        .groupBy(*OWNER_HOUR)
+        .agg(
+            F.count("*").alias("pushes"),
+            F.count_if("is_retry").alias("retry_pushes"),
+            F.count_if("reports_change").alias("change_pushes"),
+            F.max("pushed_at").alias("last_pushed"),
+        )
     )
+
+
+def combine_activity(hours: DataFrame) -> DataFrame:
+    """Merge results of `hourly_activity` over separate pushes."""
+    merges = {"pushes": F.sum, "retry_pushes": F.sum, "change_pushes": F.sum, "last_pushed": F.max}
+    return hours.groupBy(*OWNER_HOUR).agg(*(merge(name).alias(name) for name, merge in merges.items()))

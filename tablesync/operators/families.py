@@ -1,19 +1,21 @@
 """Families of source tables that are copies or overlapping extracts of each other.
 
-Pairing up the holders of every content would be quadratic in the number of copies. Three exact
-reductions come first:
-
-* Contents with the same set of holders are merged into one weighted block.
-* Datasets of equal size that hold the same blocks are twins. One stands for all of them.
-* A dataset looks for partners only through its rarer blocks: those without which the rest is too
-  little for a link. So a stock row that sits in a great many tables brings up no pairs.
+Pairing up the holders of every content would be quadratic in the number of copies. Four exact reductions
+leave only the doubtful pairs to be compared:
+
+* Contents with the same set of holders are merged into one weighted *block*.
+* Datasets of equal size that hold the same blocks are *twins*, and one *leader* stands for all of them.
+* Datasets that each hold most of the same *hub* dataset are bound to be linked with each other, so near
+  copies are counted rather than paired.
+* A dataset looks for partners only through its rarer blocks: those without which the rest is too little
+  for a link. So a stock row that sits in a great many tables brings up no pairs.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.distributed.graph import connected_components
-from tablesync.distributed.joins import lookup_join
+from tablesync.distributed.joins import lookup_join, restrict
 from tablesync.functions.content import multiset_digest
 from tablesync.model import DATASET
 from tablesync.operators.records import has_key
@@ -22,10 +24,12 @@ from tablesync.storage.scratch import materialize
 
 MIN_SHARED_CONTENTS = 5
 
+_TWINS = ["blocks_digest", "size"]
+
 
-def _needed_overlap(size: Column) -> Column:
-    """A link takes at least five shared contents, and at least half of the smaller dataset."""
-    return F.greatest(F.lit(MIN_SHARED_CONTENTS), F.shiftright(size + 1, 1))
+def _needed_overlap() -> Column:
+    """A link takes at least five shared contents, and at least half of the smaller dataset's `size`."""
+    return F.greatest(F.lit(MIN_SHARED_CONTENTS), F.shiftright(F.col("size") + 1, 1))
 
 
 def find_families(source: DataFrame) -> DataFrame:
@@ -37,19 +41,20 @@ def find_families(source: DataFrame) -> DataFrame:
         .select(F.struct(*DATASET).alias("dataset"), "digest")
     )
     blocks = materialize(_shared_blocks(holdings))
-    members = materialize(_twin_keys(holdings, blocks))
-    groups = materialize(
-        members.groupBy("twin_key", "size", "shared").agg(F.min("dataset").alias("leader"), F.count("*").alias("twins"))
+    members = materialize(_describe_members(holdings, blocks))
+    leaders = materialize(
+        _with_hubs(members, blocks)
+        .groupBy(*_TWINS, "shared", "hub")
+        .agg(F.min("dataset").alias("dataset"), F.count("*").alias("twins"))
     )
-    links = materialize(_linked_leaders(groups, blocks))
-    families = materialize(_families_of_groups(groups, links))
+    held = materialize(lookup_join(blocks, leaders.select("dataset", "size", "twins", "hub"), ["dataset"]))
+    families = materialize(_families_of(leaders, materialize(_verified_links(held))))
 
-    sizes = families.groupBy("family").agg(F.sum("twins").alias("family_size"))
-    described = lookup_join(families, sizes, ["family"]).select("twin_key", "size", "family", "family_size", "links")
-    return lookup_join(members, materialize(described), ["twin_key", "size"]).select(
+    sizes = families.groupBy("family").agg(F.sum("twins").alias("family_size"), F.min("dataset").alias("smallest"))
+    return lookup_join(lookup_join(members, families.drop("dataset"), _TWINS), sizes, ["family"]).select(
         "dataset.*",
-        F.col("family.table_owner").alias("family_owner"),
-        F.col("family.table_name").alias("family_table"),
+        F.col("smallest.table_owner").alias("family_owner"),
+        F.col("smallest.table_name").alias("family_table"),
         "family_size",
         "links",
     )
@@ -69,64 +74,99 @@ def _shared_blocks(holdings: DataFrame) -> DataFrame:
     )
 
 
-def _twin_keys(holdings: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Describe the datasets that share enough for any link. Twins agree in `twin_key` and `size`."""
+def _describe_members(holdings: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Describe the datasets that have enough `shared` contents for any link.
+
+    `typicality` is highest for one that has all of the widely held contents around it, and little else.
+    """
     sizes = holdings.groupBy("dataset").agg(F.count("*").alias("size"))
     return (
         blocks.groupBy("dataset")
-        .agg(multiset_digest(F.col("block")).alias("twin_key"), F.sum("weight").alias("shared"))
+        .agg(
+            multiset_digest(F.col("block")).alias("blocks_digest"),
+            F.sum("weight").alias("shared"),
+            (F.sum(F.col("weight") * F.col("holders")) / F.sqrt(F.sum("weight"))).alias("typicality"),
+        )
         .where(F.col("shared") >= MIN_SHARED_CONTENTS)
         .join(sizes, "dataset")
     )
 
 
-def _linked_leaders(groups: DataFrame, blocks: DataFrame) -> DataFrame:
-    """List each linked pair of twin groups once, as `leader` and `partner` with their numbers of twins."""
-    leaders = groups.select(F.col("leader").alias("dataset"), "size", "twins")
-    held = materialize(lookup_join(blocks, leaders, ["dataset"]).withColumnRenamed("dataset", "leader"))
+def _with_hubs(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add a `hub` to the datasets that hold most of the most typical holder of their blocks.
+
+    Two datasets with a and b of a hub's n contents have at least a + b - n in common. If both 2a - n and
+    2b - n are enough for a link, so is that.
+    """
+    typical_holders = (
+        lookup_join(blocks, members, ["dataset"])
+        .groupBy("block")
+        .agg(F.max(F.struct("typicality", "dataset", "shared")).alias("holder"))
+    )
+    closest = (
+        lookup_join(blocks, materialize(typical_holders), ["block"])
+        .groupBy("dataset", "holder")
+        .agg((2 * F.sum("weight") - F.col("holder.shared")).alias("margin"))
+        .groupBy("dataset")
+        .agg(F.max(F.struct("margin", "holder.dataset")).alias("closest"))
+    )
+    hub = F.when(F.col("closest.margin") >= _needed_overlap(), F.col("closest.dataset"))
+    return members.join(closest, "dataset").withColumn("hub", hub)
+
+
+def _rarer_blocks(held: DataFrame) -> DataFrame:
+    """Keep the blocks of each leader among which every partner that is no smaller must have one.
 
-    # Walk down from a leader's most widely held blocks until they add up to enough for a link. Any link
-    # must then include a block that is no more widely held than that. A leader has few distinct levels.
-    widest_first = Window.partitionBy("leader").orderBy(F.desc("holders"))
+    Walk down from its most widely held blocks until they add up to a link; the ones before are too few.
+    """
+    widest_first = Window.partitionBy("dataset").orderBy(F.desc("holders"))
     cutoffs = (
-        held.groupBy("leader", "size", "holders")
+        held.groupBy("dataset", "size", "holders")
         .agg(F.sum(F.sum("weight")).over(widest_first).alias("covered"))
-        .where(F.col("covered") >= _needed_overlap(F.col("size")))
-        .groupBy("leader")
+        .where(F.col("covered") >= _needed_overlap())
+        .groupBy("dataset")
         .agg(F.max("holders").alias("max_holders"))
     )
-    probes = lookup_join(held, cutoffs, ["leader"]).where(F.col("holders") <= F.col("max_holders"))
-    partners = held.select("block", "leader", "size", "twins").toDF("block", "partner", "partner_size", "partner_twins")
-    is_smaller = (F.col("size") < F.col("partner_size")) | (
-        (F.col("size") == F.col("partner_size")) & (F.col("leader") < F.col("partner"))
-    )
-    pair = ["leader", "size", "twins", "partner", "partner_twins"]
-    candidates = lookup_join(probes, partners, ["block"]).where(is_smaller).select(*pair).distinct()
+    return lookup_join(held, cutoffs, ["dataset"]).where(F.col("holders") <= F.col("max_holders"))
 
-    own_blocks = lookup_join(candidates, held.select("leader", "block", "weight"), ["leader"])
+
+def _verified_links(held: DataFrame) -> DataFrame:
+    """List once each linked pair of leaders without a common hub, as `dataset` and `partner`."""
+    leader = ["dataset", "size", "twins", "hub"]
+    partners = held.select("block", F.col("hub").alias("partner_hub"), F.struct(*leader).alias("partner"))
+    # A block leads to the hubs of its holders first, and only other hubs are opened up into their members.
+    other_hubs = lookup_join(_rarer_blocks(held), partners.drop("partner").distinct(), ["block"]).where(
+        F.isnull("hub") | ~F.equal_null("hub", "partner_hub")
+    )
+    candidates = (
+        lookup_join(other_hubs, partners, ["block", "partner_hub"])
+        .where(F.struct("size", "dataset") < F.struct("partner.size", "partner.dataset"))
+        .select(*leader, "partner")
+        .distinct()
+    )
+    own_blocks = lookup_join(materialize(candidates), held.select("dataset", "block", "weight"), ["dataset"])
     return (
-        lookup_join(own_blocks, partners.select("partner", "block"), ["partner", "block"], "semi")
-        .groupBy(*pair)
+        restrict(own_blocks, partners, ["partner", "block"])
+        .groupBy(*leader, "partner")
         .agg(F.sum("weight").alias("overlap"))
-        .where(F.col("overlap") >= _needed_overlap(F.col("size")))
+        .where(F.col("overlap") >= _needed_overlap())
     )
 
 
-def _families_of_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each twin group that has any link its `family` and the number of `links` of each member."""
-    ends = links.select("leader", "partner_twins").union(links.select("partner", "twins"))
-    outside = ends.groupBy("leader").agg(F.sum("partner_twins").alias("outside_links"))
-    components = connected_components(links.select(F.col("leader").alias("left"), F.col("partner").alias("right")))
-    among_twins = F.when(F.col("shared") >= _needed_overlap(F.col("size")), F.col("twins") - 1).otherwise(0)
+def _families_of(leaders: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each leader that has any link a label for its `family`, and the number of `links` of each twin."""
+    around_hubs = leaders.where(F.isnotnull("hub")).groupBy("hub").agg((F.sum("twins") - 1).alias("hub_links"))
+    twin_links = F.when(F.col("shared") >= _needed_overlap(), F.col("twins") - 1)
+    ends = links.select("dataset", "partner.twins").union(links.select("partner.dataset", "twins"))
+    verified = ends.groupBy("dataset").agg(F.sum("twins").alias("verified_links"))
+    total = F.coalesce("hub_links", twin_links, F.lit(0)) + F.coalesce("verified_links", F.lit(0))
+
+    # A dataset is linked to its hub, so in the graph the hub can take its place.
+    node, partner_node = F.coalesce("hub", "dataset"), F.coalesce("partner.hub", "partner.dataset")
+    components = connected_components(links.select(node.alias("left"), partner_node.alias("right")))
     return (
-        groups.join(outside, "leader", "left")
-        .join(components.withColumnRenamed("node", "leader"), "leader", "left")
-        .select(
-            "twin_key",
-            "size",
-            "twins",
-            F.coalesce("component", "leader").alias("family"),
-            (among_twins + F.coalesce("outside_links", F.lit(0))).alias("links"),
-        )
+        lookup_join(lookup_join(leaders, around_hubs, ["hub"], "left"), components, {"node": node}, "left")
+        .join(verified, "dataset", "left")
+        .select(*_TWINS, "dataset", "twins", F.coalesce("component", node).alias("family"), total.alias("links"))
         .where(F.col("links") > 0)
     )

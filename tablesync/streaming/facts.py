@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tablesync.distributed.joins import restrict
 from tablesync.fleet import DEFAULTS, Fleet, Options
 from tablesync.model import DATASET, RUN
-from tablesync.operators.facts import FACT_COLUMNS, hourly_activity, typed_runs
+from tablesync.operators import facts
 from tablesync.operators.history import count_alerts
 from tablesync.operators.tracker import entries_from_runs
 from tablesync.storage.scratch import materialize
 from tablesync.storage.table import StoredTable
-from tablesync.streaming.runner import Stream
+from tablesync.streaming.runner import Stream, together_with_stored
 
 
 def _store_runs(runs: StoredTable, updated: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -32,9 +32,9 @@ def stream_check_runs(spark: SparkSession, data_dir: str, options: Options = DEF
     def write_batch(updated: DataFrame, label: str) -> None:
         runs = materialize(updated)
         for table, belongs in ((complete, F.col("complete")), (incomplete, ~F.col("complete"))):
-            table.replace(runs.select(*RUN), runs.where(belongs).select(*RUN, *FACT_COLUMNS, "checked_at"), label)
+            table.replace(runs.select(*RUN), runs.where(belongs).drop("complete", "tries"), label)
 
-    return stream.drain(typed_runs(fleet.warehouse.stream("run_facts")), complete, write_batch)
+    return stream.drain(facts.typed_runs(fleet.warehouse.stream("run_facts")), complete, write_batch)
 
 
 def stream_tracker_upsert(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -52,7 +52,7 @@ def stream_tracker_upsert(spark: SparkSession, data_dir: str, options: Options =
         touched, complete = _store_runs(runs, updated)
         tracker.replace(touched, entries_from_runs(complete, restrict(starting, touched, DATASET)), label)
 
-    return stream.drain(typed_runs(fleet.warehouse.stream("run_facts")), tracker, write_batch)
+    return stream.drain(facts.typed_runs(fleet.warehouse.stream("run_facts")), tracker, write_batch)
 
 
 def stream_drift_alerts(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -68,7 +68,7 @@ def stream_drift_alerts(spark: SparkSession, data_dir: str, options: Options = D
         touched, complete = _store_runs(runs, updated)
         alerts.replace(touched, count_alerts(complete), label)
 
-    return stream.drain(typed_runs(fleet.warehouse.stream("run_facts")), alerts, write_batch)
+    return stream.drain(facts.typed_runs(fleet.warehouse.stream("run_facts")), alerts, write_batch)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -77,7 +77,8 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str, options: Options
     stream = Stream(fleet, "stream_hourly_activity")
     hours = stream.table("hours")
 
-    def write_batch(updated: DataFrame, label: str) -> None:
-        hours.upsert(updated, ["table_owner", "hour_start"], label)
+    def write_batch(pushes: DataFrame, label: str) -> None:
+        counted = together_with_stored(materialize(facts.hourly_activity(pushes)), hours, facts.OWNER_HOUR)
+        hours.upsert(facts.combine_activity(counted), facts.OWNER_HOUR, label)
 
-    return stream.drain(hourly_activity(fleet.warehouse.stream("run_facts")), hours, write_batch)
+    return stream.drain(facts.distinct_pushes(fleet.warehouse.stream("run_facts")), hours, write_batch)

@@ -11,16 +11,7 @@ from tablesync.operators import increments, sessions
 from tablesync.operators.records import has_key, published_index, unpublished_rows
 from tablesync.session import concurrently
 from tablesync.storage.scratch import materialize
-from tablesync.storage.table import StoredTable
-from tablesync.streaming.runner import Stream
-
-
-def _together_with_stored(arrived: DataFrame, table: StoredTable, key: list[str]) -> DataFrame:
-    """Add to the rows that arrived the stored rows of the same keys."""
-    if not table.exists():
-        return arrived
-    touched = materialize(arrived.select(*key).distinct())
-    return arrived.unionByName(restrict(table.read(), touched, key))
+from tablesync.streaming.runner import Stream, together_with_stored
 
 
 def stream_source_lag(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -30,7 +21,7 @@ def stream_source_lag(spark: SparkSession, data_dir: str, options: Options = DEF
     marks, tracker = stream.table("marks"), fleet.read("change_tracker")
 
     def write_batch(rows: DataFrame, label: str) -> None:
-        lags = _together_with_stored(increments.lag_behind_source(rows, tracker), marks, DATASET)
+        lags = together_with_stored(materialize(increments.lag_behind_source(rows, tracker)), marks, DATASET)
         marks.upsert(increments.combine_lags(lags), DATASET, label)
 
     return stream.drain(fleet.warehouse.stream("source_rows").select(*DATASET, "xmin"), marks, write_batch)
@@ -46,7 +37,7 @@ def stream_row_publication(spark: SparkSession, data_dir: str, options: Options
     records, keyless = stream.table("records"), stream.table("keyless_rows")
 
     def write_batch(rows: DataFrame, label: str) -> None:
-        versions = _together_with_stored(rows.where(has_key()), records, RECORD)
+        versions = together_with_stored(rows.where(has_key()), records, RECORD)
         concurrently(
             spark,
             lambda: records.upsert(increments.newest_versions(versions), RECORD, label),

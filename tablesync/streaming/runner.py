@@ -4,8 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tablesync.distributed.joins import restrict
 from tablesync.fleet import Fleet
 from tablesync.session import is_local, temporary_settings
+from tablesync.storage.scratch import materialize
 from tablesync.storage.table import StoredTable
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -50,3 +52,11 @@ class Stream:
         if not into.exists():
             write_batch(spark.createDataFrame([], rows.schema), "no-input")
         return into.read()
+
+
+def together_with_stored(arrived: DataFrame, table: StoredTable, key: list[str]) -> DataFrame:
+    """Add to the rows that arrived the stored rows of the same keys."""
+    if not table.exists():
+        return arrived
+    touched = materialize(arrived.select(*key).distinct())
+    return arrived.unionByName(restrict(table.read(), touched, key))

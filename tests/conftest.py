@@ -24,6 +24,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the session's zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",

@@ -4,6 +4,8 @@ import json
 from collections import Counter, defaultdict
 from random import Random
 
+import pytest
+
 from tablesync.fleet import Fleet
 from tablesync.model import CONTENT
 from tablesync.plans import differences
@@ -110,10 +112,12 @@ def test_families_with_twins_chains_and_stock_rows(spark, tmp_path):
     assert_matches_sql(differences.copy_families(spark, data_dir), data_dir, statement("copy_families"))
 
 
-def test_thousands_of_copies_are_linked_without_being_paired(spark, tmp_path):
-    builder, copies = FleetBuilder(), 20_000
+@pytest.mark.parametrize("edited_rows", [0, 3])
+def test_thousands_of_copies_are_linked_without_being_paired(spark, tmp_path, edited_rows):
+    random, builder, copies, size = Random(10), FleetBuilder(), 10_000, 30
     for number in range(copies):
-        builder.rows("source_rows", f"copy{number}", [1, 2, 3, 4, 5, 100 + number])
+        edits = [{"record_id": row, "notes": f"edited in copy {number}"} for row in range(edited_rows)]
+        builder.rows("source_rows", f"copy{number}", random.sample(range(size), size - edited_rows) + edits)
     families = differences.copy_families(spark, builder.write(tmp_path))
     summary = families.groupBy("family_table", "family_size", "links").count()
     assert values(summary, *summary.columns) == [("copy0", copies, copies - 1, copies)]

@@ -37,6 +37,7 @@ class Options:
         run_id: The name under which the run saves its facts. By default it is made from `now`.
         gdb_version: The geodatabase's version, or its description of it.
         dataset: Owner and table name, to narrow the work list and the rows of a batch job to that dataset.
+        use_index_fields: Sort every full copy by its dataset's index fields, at the price of a shuffle.
         dry_run: Prepare the stamps for outside catalogues, but put nothing in their outboxes.
         retries: How often a failed step of a publication run is tried again.
     """
@@ -47,6 +48,7 @@ class Options:
     run_id: str | None = None
     gdb_version: str = DEFAULT_GDB_VERSION
     dataset: tuple[str, str] | None = None
+    use_index_fields: bool = False
     dry_run: bool = False
     retries: int = 1
 

@@ -80,8 +80,14 @@ def with_action_counts(datasets: DataFrame, actions: DataFrame) -> DataFrame:
 
 def newest_versions(rows: DataFrame) -> DataFrame:
     """Keep for each key the distinct rows of its greatest xmin."""
-    newest = materialize(rows.groupBy(*RECORD).agg(F.max("xmin").alias("xmin")))
-    return restrict(rows, newest, [*RECORD, "xmin"]).distinct()
+    newest = F.when(F.min("xmin") < F.max("xmin"), F.max("xmin"))
+    rewritten_keys = materialize(rows.groupBy(*RECORD).agg(newest.alias("newest")).where(F.isnotnull("newest")))
+    return (
+        lookup_join(rows, rewritten_keys, RECORD, "left")
+        .where(F.isnull("newest") | (F.col("xmin") == F.col("newest")))
+        .drop("newest")
+        .distinct()
+    )
 
 
 def first_versions(published: DataFrame, datasets: DataFrame, tracker: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def definition_field_drift(spark: SparkSession, data_dir: str, options: Options
 def schema_diff(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List the columns that a source table and the table it is checked against do not have alike."""
     fleet = Fleet(spark, data_dir, options)
-    return schemas.differing_columns(schemas.paired_columns(fleet.datasets, fleet.read("column_catalog")))
+    return schemas.differing_columns(fleet.work_list(), fleet.read("column_catalog"))
 
 
 def schema_gate(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -70,11 +70,13 @@ def test_history_closes_and_reopens_versions_but_ignores_an_unchanged_source(spa
     ]
 
 
-def test_lookup_on_the_first_usable_field_skips_most_row_groups(spark, tmp_path, options, monkeypatch):
+@pytest.mark.parametrize(("job", "by_option"), [(copies.indexed_publication, False), (copies.publish_snapshot, True)])
+def test_lookup_on_the_first_usable_field_skips_most_row_groups(spark, tmp_path, options, monkeypatch, job, by_option):
     monkeypatch.setitem(indexing.LOOKUP_LAYOUT, "parquet.block.row.count.limit", "200")
     rows = [{"record_id": number, "address": f"street {number * 37 % 500:03d}"} for number in range(5000)]
-    data_dir = FleetBuilder().dataset("trees", rows, [], index_fields="district, address").write(tmp_path)
-    copies.indexed_publication(spark, data_dir, options)
+    builder = FleetBuilder().dataset("trees", rows, [], index_fields="district, address")
+    data_dir = builder.dataset("plain", rows[:1], rows[:1]).write(tmp_path)
+    job(spark, data_dir, replace(options, use_index_fields=by_option))
 
     fleet = Fleet(spark, data_dir, options)
     stored = fleet.published_rows()
@@ -85,7 +87,14 @@ def test_lookup_on_the_first_usable_field_skips_most_row_groups(spark, tmp_path,
         for number in range(footer.num_row_groups)
     ]
     assert 0 < sum(group.min <= "street 123" <= group.max for group in ranges) <= len(ranges) / 10
-    assert values(fleet.table("unusable_index_fields").read(), "field_name") == [("district",)]
+    assert stored.count() == 5001
+
+
+def test_unusable_index_fields_are_reported(spark, tmp_path, options):
+    data_dir = FleetBuilder().dataset("trees", [1], [], index_fields="district, status, shape").write(tmp_path)
+    copies.indexed_publication(spark, data_dir, options)
+    reported = Fleet(spark, data_dir, options).table("unusable_index_fields").read()
+    assert values(reported, "field_name") == [("district",), ("shape",)]
 
 
 def test_tables_of_any_schema_are_checked_and_only_passing_ones_replaced(spark, tmp_path):

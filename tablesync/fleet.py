@@ -16,6 +16,7 @@ from tablesync.operators.sides import both_sides
 from tablesync.session import concurrently
 from tablesync.sources.config_folder import read_config_folder
 from tablesync.sources.warehouse import Warehouse
+from tablesync.storage import paths
 from tablesync.storage.scratch import materialize, scratch_folder
 from tablesync.storage.table import StoredTable
 
@@ -155,16 +156,22 @@ class Fleet:
 
     @cached_property
     def fact_log(self) -> StoredTable:
-        """The log of check facts, opened for writing."""
-        return self.table("fact_log", starting_from="run_facts")
+        """The log of check facts, opened for writing. Checks do not need an earlier log in the input."""
+        has_past = paths.exists(self.spark, self.warehouse.path("run_facts"))
+        return self.table("fact_log", starting_from="run_facts" if has_past else None)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table of the output, and return its rows as written."""
-        return self.table(name).overwrite(rows)
+        """Replace a table of results, and return its rows as written."""
+        return self._result_table(name).overwrite(rows)
 
     def save_all(self, **contents: DataFrame) -> list[DataFrame]:
         """Save independent tables side by side."""
-        return concurrently(self.spark, *(partial(self.table(name).overwrite, rows) for name, rows in contents.items()))
+        writes = [partial(self._result_table(name).overwrite, rows) for name, rows in contents.items()]
+        return concurrently(self.spark, *writes)
+
+    def _result_table(self, name: str) -> StoredTable:
+        """Results for a single dataset stay with their run, so that they do not replace the whole fleet's."""
+        return self.run_table(name) if self.options.dataset else self.table(name)
 
     def _in_scope(self) -> Column | None:
         if not self.options.dataset:

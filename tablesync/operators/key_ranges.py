@@ -1,6 +1,6 @@
 """Where in the range of business keys a source and its published copy differ."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.distributed.joins import lookup_join
@@ -36,28 +36,30 @@ def _rows() -> Column:
 def differing_ranges(sides: DataFrame, max_rows: int = MAX_RANGE_ROWS) -> DataFrame:
     """Cover each dataset's differences with aligned id ranges of at most `max_rows` rows or a single id.
 
-    Splitting from the top would take a pass per level. But a range is reached exactly when its parent
-    has too many rows, so all levels are counted in one aggregation and then compared with their parents.
+    Splitting from the top would take a pass per level. But the splitting ends at exactly those narrow
+    ranges whose parent is not narrow, so all levels are counted in one aggregation.
     """
     ids = materialize(
         count_copies(with_digest(sides.where(has_key())), [*RECORD, "digest"])
         .groupBy(*RECORD)
         .agg(*sum_sides(), F.bool_or(F.col("source_count") != F.col("viewer_count")).alias("differs"))
     )
-    shift = F.col("range_level") * BITS_PER_LEVEL
-    ranges = (
+    level, prefix = F.col("range_level"), F.col("prefix")
+    narrow = (
         lookup_join(ids, materialize(_levels_to_count(ids, max_rows)), DATASET)
         .withColumn("range_level", F.explode("levels"))
-        .groupBy(*DATASET, "range_level", F.call_function("shiftright", F.col("record_id"), shift).alias("prefix"))
+        .where(F.col("differs") | (level > 0))
+        .withColumn("prefix", F.call_function("shiftright", F.col("record_id"), level * BITS_PER_LEVEL))
+        .groupBy(*DATASET, "range_level", "prefix")
         .agg(*sum_sides(), F.bool_or("differs").alias("differs"))
+        .where(F.col("differs") & ((level == 0) | (_rows() <= max_rows)))
     )
-    siblings = Window.partitionBy(*DATASET, "range_level", F.shiftright("prefix", BITS_PER_LEVEL))
-    reached = (F.col("range_level") == TOP_LEVEL) | (F.sum(_rows()).over(siblings) > max_rows)
-    narrow_enough = (F.col("range_level") == 0) | (_rows() <= max_rows)
-    range_start = F.call_function("shiftleft", F.col("prefix"), shift)
+    parent = {"parent_level": level + 1, "parent_prefix": F.shiftright(prefix, BITS_PER_LEVEL)}
+    narrow_parents = narrow.select(*DATASET, level, prefix).toDF(*DATASET, *parent)
+    range_start = F.call_function("shiftleft", prefix, level * BITS_PER_LEVEL)
     return (
-        ranges.withColumn("reached", reached)
-        .where(F.col("differs") & F.col("reached") & narrow_enough)
+        narrow.withColumns(parent)
+        .join(narrow_parents, [*DATASET, *parent], "anti")
         .select(*DATASET, range_start.alias("range_start"), "range_level", "source_count", "viewer_count")
     )
 

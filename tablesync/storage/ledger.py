@@ -3,20 +3,17 @@
 import json
 import threading
 from collections.abc import Callable
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from tablesync.storage.paths import file_system, hadoop_path
+
 # HDFS refuses to rename onto an existing file. A local disk does not, so threads take turns.
 _RENAME_LOCK = threading.Lock()
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """Spell a path out with its file system, so that it means the same to every later application."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
-
-
 class Ledger:
     """Keeps each state of a document as a numbered file; the highest number is the current state.
 
@@ -25,8 +22,8 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = partial(hadoop_path, spark)
+        self._files = file_system(spark, folder)
         self._folder = folder
         self._known_version = 0
 

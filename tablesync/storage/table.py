@@ -6,6 +6,7 @@ step. A change costs only the rows that it writes, a stopped one leaves the tabl
 file is ever altered or removed.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.distributed.joins import lookup_join
+from tablesync.distributed.sizing import estimated_bytes
 from tablesync.session import concurrently
-from tablesync.storage.ledger import Ledger, qualified
+from tablesync.storage.ledger import Ledger
+from tablesync.storage.paths import qualified
 
-MAX_LAYERS = 64
+# Layers are merged once there are this many, or once a reader would scan this many times the largest.
+MAX_LAYERS = 16
+MAX_SCAN_FACTOR = 2.5
 
 
 @dataclass(frozen=True)
@@ -32,6 +37,15 @@ class Layer:
     hides: str | None = None
 
 
+def _first_layer_to_merge(sizes: list[int]) -> int | None:
+    if sum(sizes) > MAX_SCAN_FACTOR * max(sizes):
+        return 0
+    if len(sizes) <= MAX_LAYERS:
+        return None
+    # Many small changes are merged with each other, not into a layer that is larger than all of them.
+    return max((start for start in range(1, len(sizes) - 2) if sizes[start - 1] > sum(sizes[start:])), default=0)
+
+
 class StoredTable:
     """A table under `path`.
 
@@ -48,7 +62,7 @@ class StoredTable:
         return self.version() > 0
 
     def version(self) -> int:
-        """Count the changes made so far."""
+        """Count the changes made so far, merges of layers included."""
         return self._ledger.version()
 
     def has_applied(self, label: str) -> bool:
@@ -119,43 +133,69 @@ class StoredTable:
                 return state
             return {"layers": [*state.get("layers", []), asdict(layer)], "label": label}
 
-        if len(self._ledger.update(add)["layers"]) > MAX_LAYERS:
-            self.compact()
+        self._merge_if_due([Layer(**stored) for stored in self._ledger.update(add)["layers"]])
 
-    def compact(self) -> None:
-        """Rewrite the visible rows as one layer. Changes that arrive meanwhile are kept."""
-        merged = self._ledger.read()["layers"]
-        compacted = asdict(self.stage(self._visible_rows([Layer(**layer) for layer in merged])))
+    def _merge_if_due(self, layers: list[Layer]) -> None:
+        """Merge older layers so that reads stay cheap. The newest stays, as do changes that arrive meanwhile."""
+        if len(layers) < 3:
+            return
+        start = _first_layer_to_merge([estimated_bytes(self.rows_of(layer)) for layer in layers])
+        if start is None:
+            return
+        before = list(map(asdict, layers))
+        after = list(map(asdict, [*layers[:start], *self._rewrite(layers, start), layers[-1]]))
 
         def swap(state: dict) -> dict:
-            if state["layers"][: len(merged)] != merged:
+            if state["layers"][: len(before)] != before:
                 return state
-            return {**state, "layers": [compacted, *state["layers"][len(merged) :]]}
+            return {**state, "layers": after + state["layers"][len(before) :]}
 
         self._ledger.update(swap)
 
+    def _rewrite(self, layers: list[Layer], start: int) -> list[Layer]:
+        """Stage what is left of the layers from `start` to the last but one, and what they hide below."""
+        *older, newest = layers[start:]
+        survivors = self._surviving_rows([*older, newest], len(older))
+        hidden = self._hidden_keys(dict(enumerate(older)), survivors.schema) if start else []
+        keys = [latest.drop("_hidden_below") for latest in hidden] or [None]
+        nothing = survivors.where(F.lit(False))
+        return [*(self.stage(nothing, listed) for listed in keys[:-1]), self.stage(survivors, keys[-1])]
+
     def _visible_rows(self, layers: list[Layer], where: Column | None = None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if where is None else rows.where(where)
+        # Nothing can hide a row of the last layer that hides any, or of those after it.
+        top = max((number for number, layer in enumerate(layers) if layer.key), default=0)
+        schema = StructType.fromJson(layers[-1].schema)
+        uncovered = self.spark.read.schema(schema).parquet(*(layer.rows for layer in layers[top:]))
+        if where is not None:
+            uncovered = uncovered.where(where)
+        return self._surviving_rows(layers, top, where).union(uncovered) if top else uncovered
 
+    def _surviving_rows(self, layers: list[Layer], count: int, where: Column | None = None) -> DataFrame:
+        """Return the rows of the first `count` layers that no later layer hides."""
         schema = StructType.fromJson(layers[-1].schema)
-        hiding = {number: layer for number, layer in enumerate(layers) if number and layer.key}
-        top = max(hiding, default=0)
-        uncovered = wanted(self.spark.read.schema(schema).parquet(*(layer.rows for layer in layers[top:])))
-        if not hiding:
-            return uncovered
-
-        covered = wanted(self._numbered({number: layer.rows for number, layer in enumerate(layers[:top])}, schema))
-        for key in sorted({tuple(layer.key) for layer in hiding.values()}):
-            folders = {number: layer.hides for number, layer in hiding.items() if tuple(layer.key) == key}
-            hidden = self._numbered(folders, StructType([schema[name] for name in key]))
-            latest = hidden.groupBy(*key).agg(F.max("_layer").alias("_hidden_below"))
-            covered = (
-                lookup_join(covered, latest, key, "left")
+        rows = self._numbered({number: layer.rows for number, layer in enumerate(layers[:count])}, schema)
+        if where is not None:
+            rows = rows.where(where)
+        for latest in self._hidden_keys(dict(enumerate(layers[1:], start=1)), schema):
+            rows = (
+                lookup_join(rows, latest, latest.columns[:-1], "left")
                 .where(F.col("_layer") >= F.coalesce("_hidden_below", F.lit(0)))
                 .drop("_hidden_below")
             )
-        return covered.drop("_layer").union(uncovered)
+        return rows.drop("_layer")
+
+    def _hidden_keys(self, layers: Mapping[int, Layer], schema: StructType) -> list[DataFrame]:
+        """List, for each set of key columns in use, the keys with the number of the last layer that hides them."""
+        folders = defaultdict(dict)
+        for number, layer in layers.items():
+            if layer.key:
+                folders[tuple(layer.key)][number] = layer.hides
+        return [
+            self._numbered(listed, StructType([schema[name] for name in key]))
+            .groupBy(*key)
+            .agg(F.max("_layer").alias("_hidden_below"))
+            for key, listed in folders.items()
+        ]
 
     def _numbered(self, folders: Mapping[int, str], schema: StructType) -> DataFrame:
         parts = [

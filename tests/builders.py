@@ -101,7 +101,7 @@ class FleetBuilder:
         usual = {"item_type": "Feature Service", "item_owner": "maps", "item_access": "org"}
         return self.add("portal_items", **{"item_id": item_id, "created_at": utc("2022-01-01"), **usual, **columns})
 
-    def write(self, folder: Path) -> str:
-        for table in SCHEMAS:
+    def write(self, folder: Path, without: Sequence[str] = ()) -> str:
+        for table in SCHEMAS.keys() - without:
             add_file(folder, table, self.tables[table])
         return str(folder)

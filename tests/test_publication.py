@@ -10,6 +10,7 @@ from tablesync.fleet import Fleet, Options, UnknownDatasetError
 from tablesync.model import DEFAULT_NOW as NOW
 from tablesync.plans import publication
 from tablesync.plans.checks import prepublish_checks
+from tablesync.plans.configs import dataset_settings
 from tablesync.plans.copies import forced_publication
 from tablesync.plans.publication import COPY_STAGED, PlannedStop, PublicationRun, single_dataset_run, stop_at
 from tablesync.plans.run_control import Journal, RunInProgressError
@@ -115,6 +116,19 @@ def test_failed_dataset_is_retried_once_and_can_then_be_forced_from_its_facts(sp
     assert fleet.run_table("check_facts").version() == 2
 
 
+def test_one_dataset_can_be_forced_from_the_facts_of_a_fleet_check(spark, data_dir, options):
+    prepublish_checks(spark, data_dir, options)
+    single = replace(options, dataset=("parks", "doubled"))
+    assert values(forced_publication(spark, data_dir, single), "table_name", "outcome") == [("doubled", "forced")]
+    assert not Fleet(spark, data_dir, single).run_table("check_facts").exists()
+
+
+def test_result_for_one_dataset_leaves_that_of_the_fleet(spark, data_dir, options):
+    for dataset in (None, ("parks", "same")):
+        dataset_settings(spark, data_dir, replace(options, dataset=dataset))
+    assert Fleet(spark, data_dir, options).table("work_list").read().count() == 6
+
+
 def test_step_that_raises_is_retried_and_stays_unfinished_if_it_raises_again(spark, data_dir, options):
     journal, errors = Journal(Fleet(spark, data_dir, options)), [OSError("storage is away")] * 3
 

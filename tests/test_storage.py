@@ -1,6 +1,8 @@
 """Stored tables change all at once, and intermediate results go to the shared folder."""
 
 from functools import partial
+from random import Random
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -67,13 +69,29 @@ def test_replayed_change_is_applied_once(table, frame):
     assert content(table).count((9, "new")) == 1
 
 
-def test_many_layers_are_compacted_without_losing_rows_or_the_label(table, frame, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_LAYERS", 2)
-    for number in range(2):
-        table.upsert(frame((1, f"version {number}")), ["key"], label=f"batch-{number}")
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 1
-    assert content(table) == [(None, "old"), (1, "version 1"), (2, "old")]
-    assert table.has_applied("batch-1")
+def test_random_changes_equal_a_plain_list_while_layers_are_merged(spark, tmp_path, frame, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LAYERS", 4)
+    random, table = Random(11), StoredTable(spark, str(tmp_path))
+    expected = [(key, f"v{key % 9}") for key in range(20_000)]
+    (large_file,) = table.overwrite(frame(*expected).coalesce(1)).inputFiles()
+    for number in range(9):
+        position = number % 2
+        gone, added = ((random.randrange(6), f"v{random.randrange(6)}") for _ in range(2))
+        table.replace(frame(gone).select(["key", "label"][position]), frame(added), label=f"batch-{number}")
+        expected = [row for row in expected if row[position] != gone[position]] + [added]
+
+    assert content(table) == sorted(expected)
+    assert table.has_applied("batch-8")
+    files = table.read().inputFiles()
+    assert large_file in files and len({path.rsplit("/", 2)[0] for path in files}) <= 4
+
+
+def test_repeated_full_copies_do_not_pile_up(table, frame):
+    for label in ("second", "third", "fourth", "fifth"):
+        table.upsert(frame(*((key, label) for key in range(2, 5000))), ["key"])
+    scanned = table.spark.read.parquet(*map(unquote, table.read().inputFiles()))
+    assert scanned.count() < 2.5 * table.read().count()
+    assert {label for _, label in content(table)} == {"old", "fifth"}
 
 
 def test_missing_table_is_an_error(spark, tmp_path):

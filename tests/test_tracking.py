@@ -44,7 +44,8 @@ def test_merge_moves_the_date_only_on_change_refuses_bad_runs_and_can_be_repeate
 
 
 def test_tracker_job_finds_the_facts_that_the_check_job_saved(spark, tmp_path, options):
-    data_dir = FleetBuilder().dataset("trees", [1, 2], [1], owner="Parks").dataset("empty", [], [1]).write(tmp_path)
+    builder = FleetBuilder().dataset("trees", [1, 2], [1], owner="Parks").dataset("empty", [], [1])
+    data_dir = builder.write(tmp_path, without=["run_facts"])
     prepublish_checks(spark, data_dir, options)
     merged = tracking.tracker_upsert(spark, data_dir, options)
     assert values(merged, *merged.columns) == [("parks", "trees", 100, "finished", 2, NOW, NOW, "inserted")]

@@ -120,3 +120,23 @@ def fingerprints(sides: DataFrame) -> DataFrame:
 def compare_fingerprints(stored: DataFrame) -> DataFrame:
     """Add `in_sync` to `fingerprints`: whether the dataset's other side has the same one."""
     return stored.withColumn("in_sync", F.count("*").over(Window.partitionBy(*DATASET, "fingerprint")) == 2)
+
+
+def changes_since(stored: DataFrame, source: DataFrame) -> DataFrame:
+    """Give each dataset a `status`, by holding its source against the stored fingerprint of its published copy."""
+    current = fingerprints(source.withColumn("in_source", F.lit(True))).drop("side")
+    published = stored.where(F.col("side") == "viewer").drop("side")
+    status = first_label(
+        {
+            "unpublished": F.isnull("published"),
+            "no_source_rows": F.isnull("current"),
+            "changed": F.col("current") != F.col("published"),
+        },
+        otherwise="same",
+    )
+    return (
+        current.toDF(*DATASET, "source_count", "current")
+        .join(published.toDF(*DATASET, "viewer_count", "published"), DATASET, "full")
+        .select(*DATASET, "source_count", "viewer_count", status.alias("status"))
+        .fillna(0)
+    )

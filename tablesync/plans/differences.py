@@ -67,11 +67,25 @@ def diff_range_narrowing(spark: SparkSession, data_dir: str, options: Options =
 
 
 def table_fingerprints(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """Write `fingerprints` of both sides, with which a later run can detect change from the source alone."""
+    """Write `fingerprints` of both sides, so that `fingerprint_changes` later needs only the sources."""
     fleet = Fleet(spark, data_dir, options)
     return diffs.compare_fingerprints(fleet.save("fingerprints", diffs.fingerprints(fleet.sides())))
 
 
+def fingerprint_changes(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
+    """Tell which sources differ from their copies as `table_fingerprints` last saw them, reading no copy.
+
+    Only if the output has no `fingerprints` yet are the copies read, to store theirs.
+    """
+    fleet = Fleet(spark, data_dir, options)
+    table = fleet.table("fingerprints")
+    if table.exists():
+        stored = table.read()
+    else:
+        stored = fleet.save("fingerprints", diffs.fingerprints(fleet.sides().where("NOT in_source")))
+    return diffs.changes_since(fleet.narrowed(stored), fleet.source_rows())
+
+
 def column_profile_drift(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Compare every column's null and distinct counts between the sides, and flag shifts in the nulls."""
     return column_profiles(Fleet(spark, data_dir, options).sides())

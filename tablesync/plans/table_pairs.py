@@ -7,6 +7,7 @@ rules that the fleet's rows are judged by.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +18,28 @@ from tablesync.operators.diffs import content_differences
 from tablesync.operators.sides import both_sides, with_digest
 from tablesync.session import concurrently
 from tablesync.storage.scratch import materialize
-from tablesync.storage.table import StoredTable
 
 PASSING_VERDICTS = ("first_run", "equal", "within")
 
 
+class Target(Protocol):
+    """A table that can be replaced all at once, such as a `StoredTable`."""
+
+    def exists(self) -> bool: ...
+
+    def read(self) -> DataFrame: ...
+
+    def overwrite(self, rows: DataFrame) -> object: ...
+
+
 @dataclass(frozen=True)
 class TablePair:
-    """A source table and the stored table that it is published to."""
+    """A source table and the table that it is published to."""
 
     table_owner: str
     table_name: str
     source: DataFrame
-    target: StoredTable
+    target: Target
     threshold_pct: int | None = None
 
     def named(self, rows: DataFrame) -> DataFrame:
@@ -53,8 +63,7 @@ def publish_table_pairs(spark: SparkSession, pairs: Sequence[TablePair]) -> Data
     def judged_as(*wanted: str) -> list[TablePair]:
         return [pair for pair in pairs if verdicts[pair.table_owner, pair.table_name] in wanted]
 
-    # A stored table keeps the files of its earlier versions, so this plan still sees the old targets later.
-    compared = _with_diff_rows(judged, judged_as("equal"))
+    compared = materialize(_with_diff_rows(judged, judged_as("equal")))
     concurrently(spark, *(partial(pair.target.overwrite, pair.source) for pair in judged_as(*PASSING_VERDICTS)))
     read_back = _stack([pair.named(pair.published().agg(F.count("*").alias("rows_after"))) for pair in pairs])
     return compared.join(read_back, DATASET)

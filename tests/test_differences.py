@@ -36,6 +36,14 @@ def test_fingerprint_sees_a_pair_of_repeats(spark, tmp_path):
     assert values(differences.table_fingerprints(spark, data_dir), "in_sync") == [(False,), (False,)]
 
 
+def test_stored_fingerprints_show_change_without_the_published_rows(spark, tmp_path, options):
+    before = FleetBuilder().dataset("edited", [1, 2], [1, 2]).dataset("still", [1, 2], [1, 2])
+    differences.table_fingerprints(spark, before.write(tmp_path / "before"), options)
+    after = FleetBuilder().rows("source_rows", "edited", [1, 3]).rows("source_rows", "still", [2, 1])
+    result = differences.fingerprint_changes(spark, after.write(tmp_path / "after", without=["viewer_rows"]), options)
+    assert values(result, "table_name", "status") == [("edited", "changed"), ("still", "same")]
+
+
 def json_kind(new: str | None, old: str | None) -> str:
     if None in (new, old):
         return "null_change"

@@ -7,6 +7,7 @@ published rows that a source row meets.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from tablesync.learning.logistic import LogisticModel
 from tablesync.model import ATTRIBUTES, DATASET, RECORD
 from tablesync.storage.scratch import materialize
 
-# A pattern is learned if at least this share of the known edits follow it, which makes 200 at most.
+# A pattern is learned if this share of the known edits follow it, and it leaves most of a row as it is.
 MIN_PATTERN_SHARE = 0.005
+MAX_PATTERN_COLUMNS = 4
 PENALTY = 0.001
 
 # Rows are matched within their dataset, and known pairs are kept apart from those to be matched.
@@ -54,11 +56,13 @@ def describe_pairs(updates: DataFrame, known: Column) -> DataFrame:
 
 
 def learn_patterns(pairs: DataFrame) -> list[tuple[str, ...]]:
-    """List the sets of columns that often change together in the known edits, and every column by itself."""
-    # Twelve columns can change in 4095 ways, so that many rows come back at most.
-    counts = pairs.where("known").groupBy("changed").count().collect()
+    """List the sets of columns that often change together, all their subsets, and every column by itself."""
+    # Up to four of twelve columns can change in 793 ways, so that many rows come back at most.
+    edits = pairs.where(F.col("known") & (F.size("changed") <= MAX_PATTERN_COLUMNS))
+    counts = edits.groupBy("changed").count().collect()
     enough = MIN_PATTERN_SHARE * sum(count for _, count in counts)
-    return sorted({tuple(changed) for changed, count in counts if count >= enough} | {(name,) for name in ATTRIBUTES})
+    common = [changed for changed, count in counts if count >= enough] + [[name] for name in ATTRIBUTES]
+    return sorted({part for edit in common for size in range(len(edit) + 1) for part in combinations(edit, size)})
 
 
 def _filed(pairs: DataFrame, side: str, patterns: Sequence[Sequence[str]]) -> DataFrame:
@@ -75,13 +79,13 @@ def _filed(pairs: DataFrame, side: str, patterns: Sequence[Sequence[str]]) -> Da
 def candidate_pairs(pairs: DataFrame, patterns: Sequence[Sequence[str]]) -> DataFrame:
     """Pair each distinct `new` content with the `old` ones that it meets on any shelf, and describe the pair.
 
-    Published rows on one shelf agree in all that the shelf looks at. The first and the last stand for
-    them, and their number lowers the confidence.
+    Published rows on one shelf explain the pattern equally well, and any that agrees in more columns is on
+    a narrower shelf too. So one stands for them all, and their number lowers the confidence.
     """
     shelves = materialize(
         _filed(pairs, "old", patterns)
         .groupBy("shelf")
-        .agg(F.count("*").alias("rivals"), F.min("old_id").alias("first_id"), F.max("old_id").alias("last_id"))
+        .agg(F.count("*").alias("rivals"), F.min("old_id").alias("old_id"))
     )
     new_contents = pairs.groupBy(*_POOL, "new_id").agg(F.any_value("new").alias("new"))
     old_contents = pairs.groupBy(*_POOL, "old_id").agg(
@@ -89,7 +93,6 @@ def candidate_pairs(pairs: DataFrame, patterns: Sequence[Sequence[str]]) -> Data
     )
     met = materialize(
         lookup_join(_filed(pairs, "new", patterns), shelves, ["shelf"])
-        .select(*_POOL, "new_id", "rivals", F.explode(F.array("first_id", "last_id")).alias("old_id"))
         .groupBy(*_POOL, "new_id", "old_id")
         .agg(F.ceil(F.log2(F.min("rivals"))).cast("double").alias("log_rivals"))
     )

@@ -19,9 +19,15 @@ from tablesync.storage.scratch import materialize
 GDB_VERSIONS = ("10.9 base", "10.9.0.2.8 current", "10.10.0 planned")
 
 
-def screen_fleet(fleet: Fleet, datasets: DataFrame) -> DataFrame:
-    """Run all checks on `datasets` against what is published now."""
-    return screen(datasets, fleet.catalogs(), fleet.sides(), fleet.options.gdb_version)
+def screen_fleet(fleet: Fleet, datasets: DataFrame, sides: DataFrame) -> DataFrame:
+    """Run all checks on `datasets` with the fleet's catalogues."""
+    return screen(datasets, fleet.catalogs(), sides, fleet.options.gdb_version)
+
+
+def find_check_facts(fleet: Fleet, datasets: DataFrame) -> DataFrame:
+    """Check `datasets` against what is published now, contents included."""
+    sides = fleet.sides()
+    return check_facts(screen_fleet(fleet, datasets, sides), sides)
 
 
 def save_check_facts(fleet: Fleet, datasets: DataFrame) -> DataFrame:
@@ -30,8 +36,7 @@ def save_check_facts(fleet: Fleet, datasets: DataFrame) -> DataFrame:
     The facts also go to the fleet's fact log, where the tracker job and the history reports find them.
     """
     table = fleet.run_table("check_facts")
-    checked = check_facts(screen_fleet(fleet, datasets), fleet.sides())
-    facts = table.overwrite(checked.withColumn("run_id", F.lit(fleet.run_id)))
+    facts = table.overwrite(find_check_facts(fleet, datasets).withColumn("run_id", F.lit(fleet.run_id)))
     failures = facts.where(F.isnotnull("error")).select(*DATASET, "error", "message")
     concurrently(
         fleet.spark,
@@ -54,7 +59,7 @@ def prepublish_checks(spark: SparkSession, data_dir: str, options: Options = DEF
 def check_findings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """List all of each dataset's failed checks by precedence, so that they can be fixed in one go."""
     fleet = Fleet(spark, data_dir, options)
-    return list_findings(screen_fleet(fleet, fleet.datasets))
+    return list_findings(screen_fleet(fleet, fleet.datasets, fleet.sides()))
 
 
 def table_existence(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

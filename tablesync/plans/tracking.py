@@ -9,6 +9,7 @@ from tablesync.fleet import DEFAULTS, Fleet, Options
 from tablesync.functions.clock import midnight_before
 from tablesync.model import DATASET, RUN
 from tablesync.operators import facts, history, tracker
+from tablesync.operators.backtest import replay_thresholds
 from tablesync.operators.schedules import missed_slots
 from tablesync.session import concurrently
 from tablesync.storage.scratch import materialize
@@ -93,7 +94,7 @@ def wasted_copies(spark: SparkSession, data_dir: str, options: Options = DEFAULT
 
 def threshold_backtest(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Replay each dataset's row counts under the `TRIAL_THRESHOLDS`, to see how many runs each would block."""
-    return history.replay_thresholds(_complete_runs(spark, data_dir, options), TRIAL_THRESHOLDS)
+    return replay_thresholds(_complete_runs(spark, data_dir, options), TRIAL_THRESHOLDS)
 
 
 def daily_fleet_size(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

@@ -1,7 +1,5 @@
 """The input tables, each stored as `<folder>/<name>.parquet`, which may be a file or a folder."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -45,12 +43,13 @@ SCHEMAS = {
 BYTES_PER_BATCH = 256 * 1024**3
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """Reads the input tables with their declared schemas, which spares a job to infer them."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -59,7 +58,10 @@ class Warehouse:
         return StructType.fromDDL(SCHEMAS[name])
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """Read a table. Its files are listed once, so all steps of a job see the same rows."""
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._opened[name]
 
     def stream(self, name: str) -> DataFrame:
         """Read a table as a stream of its present and future files."""

@@ -14,7 +14,7 @@ from tablesync.plans.configs import dataset_settings
 from tablesync.plans.copies import forced_publication
 from tablesync.plans.publication import COPY_STAGED, PlannedStop, PublicationRun, single_dataset_run, stop_at
 from tablesync.plans.run_control import Journal, RunInProgressError
-from tests.builders import FleetBuilder, values
+from tests.builders import FleetBuilder, add_file, values
 
 TOMORROW = NOW + timedelta(days=1)
 
@@ -98,6 +98,17 @@ def test_single_run_touches_no_other_dataset_and_is_not_held_up_by_one(spark, da
     assert (published_ids(fleet, "bare"), published_ids(fleet, "changed")) == ([1, 2], [1, 2])
 
 
+def test_rows_that_arrive_after_the_checks_are_not_published_unchecked(spark, tmp_path, options):
+    fleet = Fleet(spark, FleetBuilder().dataset("trees", [1, 2], [1]).write(tmp_path), options)
+
+    def load_more(event: str) -> None:
+        if event == "copy":
+            add_file(tmp_path, "source_rows", FleetBuilder().rows("source_rows", "trees", [3]).tables["source_rows"])
+
+    PublicationRun(fleet, load_more).execute()
+    assert published_ids(fleet, "trees") == [1, 2]
+
+
 def test_unknown_dataset_is_refused(spark, data_dir, options):
     with pytest.raises(UnknownDatasetError, match="Parks.same"):
         single_dataset_run(spark, data_dir, replace(options, dataset=("Parks", "same")))

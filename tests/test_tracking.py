@@ -4,8 +4,8 @@ from random import Random
 
 from tablesync.fleet import Fleet
 from tablesync.model import DEFAULT_NOW as NOW
+from tablesync.operators.backtest import replay_thresholds
 from tablesync.operators.facts import complete_runs
-from tablesync.operators.history import replay_thresholds
 from tablesync.plans import tracking
 from tablesync.plans.checks import prepublish_checks
 from tablesync.sql_files import statement
@@ -51,7 +51,7 @@ def test_tracker_job_finds_the_facts_that_the_check_job_saved(spark, tmp_path, o
     assert values(merged, *merged.columns) == [("parks", "trees", 100, "finished", 2, NOW, NOW, "inserted")]
 
 
-def test_replay_carries_its_state_from_block_to_block(spark, tmp_path):
+def test_replay_carries_its_state_from_chunk_to_chunk(spark, tmp_path):
     random, builder = Random(2), FleetBuilder()
     for length in (1, 4, 5, 8, 15):
         for number in range(length):
@@ -59,7 +59,7 @@ def test_replay_carries_its_state_from_block_to_block(spark, tmp_path):
             builder.run(f"t{length}", f"r{number:02d}", "2024-11-01", **CHANGED | {"ROW_COUNT": count})
     data_dir = builder.write(tmp_path)
     runs = complete_runs(Fleet(spark, data_dir).read("run_facts"))
-    replayed = replay_thresholds(runs, tracking.TRIAL_THRESHOLDS, runs_per_block=4)
+    replayed = replay_thresholds(runs, tracking.TRIAL_THRESHOLDS, runs_per_chunk=4)
     assert_matches_sql(replayed, data_dir, statement("threshold_backtest"))
 
 

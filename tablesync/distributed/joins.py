@@ -28,16 +28,20 @@ def lookup_join(
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
-        rows, lookup, keys = _salt_hot_keys(rows, lookup, keys)
+        rows, lookup, keys = salt_hot_keys(rows, lookup, keys)
     matches = [key.eqNullSafe(F.col(name)) for name, key in keys.items()]
     return rows.join(lookup, matches, how).drop("_salt", *keys)
 
 
-def _salt_hot_keys(
+def salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: dict[str, Column]
 ) -> tuple[DataFrame, DataFrame, dict[str, Column]]:
+    """Spread the most frequent keys of `rows`, and repeat their `lookup` rows to meet them.
+
+    `keys` maps columns of `lookup` to expressions over `rows`. It is returned with the salt, if one was needed.
+    """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row_key = F.xxhash64(*(key.cast(lookup.schema[name].dataType) for name, key in keys.items()))
+    row_key = F.xxhash64(*(key.cast(lookup.schema[name].dataType.toNullable()) for name, key in keys.items()))
 
     # One pass over the key columns finds the keys that would fill half a shuffle partition by themselves.
     most_frequent = F.call_function("approx_top_k", row_key, F.lit(min(2 * salts, MAX_HOT_KEYS)))
@@ -61,11 +65,6 @@ def restrict(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFram
     return lookup_join(rows, wanted.select(*key), key, "semi")
 
 
-def restrict_if_free(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Like `restrict`, but keep all rows rather than shuffle them. For filters that only save work."""
-    return restrict(rows, wanted, key) if fits_broadcast(wanted.select(*key)) else rows
-
-
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's smallest row by `order`. Every task picks its own first before the shuffle."""
     return _pick_per_key(rows, key, order, F.min_by)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.distributed.joins import restrict_if_free
+from tablesync.distributed.filters import restrict_roughly
 from tablesync.functions.content import multiset_digest
 from tablesync.functions.text import first_label
 from tablesync.model import CONTENT, DATASET
@@ -33,8 +33,9 @@ def content_differences(digested: DataFrame) -> DataFrame:
 
 
 def _with_difference(datasets: DataFrame, sides: DataFrame, needed: Column, figure: str) -> DataFrame:
-    """Add one figure of `content_differences` to the datasets where it is `needed`."""
-    differences = content_differences(with_digest(restrict_if_free(sides, datasets.where(needed), DATASET)))
+    """Add one figure of `content_differences` where it is `needed`. The `sides` may bring their own digests."""
+    rows = restrict_roughly(sides, datasets.where(needed), DATASET)
+    differences = content_differences(rows if "digest" in rows.columns else with_digest(rows))
     joined = datasets.join(differences.select(*DATASET, figure), DATASET, "left")
     return joined.withColumn(figure, F.when(needed, F.col(figure)))
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tablesync.distributed import filters
 from tablesync.distributed.graph import connected_components, distances_from_root
 from tablesync.distributed.joins import lookup_join
 from tablesync.distributed.ordered import with_earlier
@@ -121,3 +122,13 @@ def test_edit_distance_join_misses_no_pair(spark, few_texts):
     found = within_edits(*frames, max_edits=2, few_texts=few_texts).distinct()
     all_pairs = ((name, text, edit_distance(name, text)) for name in names for text in typed)
     assert values(found, "name", "typed", "distance") == sorted(pair for pair in all_pairs if pair[2] <= 2)
+
+
+@pytest.mark.parametrize("words", [1, filters.FILTER_WORDS])
+def test_bloom_filters_lose_no_row_however_full_they_are(spark, as_if_large, monkeypatch, words):
+    monkeypatch.setattr(filters, "FILTER_WORDS", words)
+    rows, wanted = skewed_rows(spark), spark.range(0, 200, 3).selectExpr("int(nullif(id, 3)) AS key")
+    expected = values(rows.where("key IS NULL OR key % 3 = 0 AND key != 3"), "id")
+    assert values(filters.restrict_in_place(rows, wanted, ["key"]), "id") == expected
+    roughly = values(filters.restrict_roughly(rows, wanted, ["key"]), "id")
+    assert set(roughly) > set(expected) if words == 1 else roughly == expected

@@ -83,7 +83,8 @@ def pack(
     layout = blocking.layout(spark, sum(totals) * id_type.itemsize)
     placed = queued.withColumn("place", layout.place_of("lot"))
     running = F.sum(F.sum("tokens")).over(Window.partitionBy("queue").orderBy("place"))
-    ahead = placed.groupBy("place", "queue").agg((running - F.sum("tokens")).alias("ahead"))
+    # The two sides of a cogroup must not share columns of one lineage, so these are named afresh.
+    ahead = placed.groupBy("place", "queue").agg(running - F.sum("tokens")).toDF("place", "queue", "ahead")
 
     def cut(block: pa.Table, carried: pa.Table) -> pa.Table:
         return _cut(block, carried, schedule, window, id_type)

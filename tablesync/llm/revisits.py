@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.distributed.joins import lookup_join
+from tablesync.distributed.joins import salt_hot_keys
 from tablesync.distributed.ordered import with_earlier
 from tablesync.llm.urls import canonical_url
 from tablesync.llm.warc import header, header_list
@@ -84,11 +84,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     judged = materialize(_with_merged_headers(judged))
 
-    payloads = records.where(is_full).select(capture.alias("capture"), "payload").dropDuplicates(["capture"])
-    with_payload = lookup_join(judged.where(restored), payloads, ["capture"])
+    with_payload = _with_payload(judged.where(restored), records.where(is_full).select(capture.alias("of"), "payload"))
     return with_payload.unionByName(judged.where(~restored), allowMissingColumns=True).drop("capture")
 
 
+def _with_payload(revisits: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Fetch each revisit's payload. Repeats are dropped by the very keys of the join, so one shuffle serves both."""
+    salted, payloads, keys = salt_hot_keys(revisits, payloads, {"of": F.col("capture")})
+    matches = [key == F.col(name) for name, key in keys.items()]
+    return salted.join(payloads.dropDuplicates(list(keys)), matches).select(*revisits.columns, "payload")
+
+
 def _outcome(stored: Column, fresh: Column) -> Column:
     stored_tag, fresh_tag = (F.regexp_replace(header(head, "ETag"), "^W/", "") for head in (stored, fresh))
     agree = F.coalesce(stored_tag == fresh_tag, header(stored, "Last-Modified") == header(fresh, "Last-Modified"))

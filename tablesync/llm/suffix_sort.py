@@ -123,5 +123,6 @@ def _merge(is_less: Comparison, order: np.ndarray, left: np.ndarray, right: np.n
         high[searching[before]], low[searching[~before]] = middle[before], middle[~before] + 1
     slots = ranges(left, end - left)
     order[slots] = -1
-    order[low + ranges(0, counts)] = moving
+    # A collision can make the ranks contradict each other. Keeping them ascending still gives a permutation.
+    order[np.maximum.accumulate(low) + ranges(0, counts)] = moving
     order[slots[order[slots] < 0]] = staying

@@ -17,5 +17,5 @@ def canonical_url(url: Column) -> Column:
     """
     host, path, query = (F.trim(F.regexp_extract(url, _URL, group)) for group in (1, 2, 3))
     parameters = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETERS))
-    page = F.concat(F.lower(host), F.rtrim(path, F.lit("/")))
-    return F.when(host != "", F.rtrim(F.concat(page, F.lit("?"), F.concat_ws("&", F.sort_array(parameters))), F.lit("?")))
+    spelled = F.concat(F.lower(host), F.rtrim(path, F.lit("/")), F.lit("?"), F.concat_ws("&", F.sort_array(parameters)))
+    return F.when(host != "", F.rtrim(spelled, F.lit("?")))

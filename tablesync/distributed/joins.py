@@ -41,7 +41,7 @@ def salt_hot_keys(
     `keys` maps columns of `lookup` to expressions over `rows`. It is returned with the salt, if one was needed.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row_key = F.xxhash64(*(key.cast(lookup.schema[name].dataType.toNullable()) for name, key in keys.items()))
+    row_key = F.xxhash64(*(key.cast(lookup.schema[name].dataType.simpleString()) for name, key in keys.items()))
 
     # One pass over the key columns finds the keys that would fill half a shuffle partition by themselves.
     most_frequent = F.call_function("approx_top_k", row_key, F.lit(min(2 * salts, MAX_HOT_KEYS)))

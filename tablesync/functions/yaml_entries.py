@@ -5,13 +5,9 @@ from pyspark.sql import Column
 
 from tablesync.functions.batched import apply_batched
 
-_ENTRY = "struct<position: int, is_null: boolean, is_set: boolean, text: string, integer: string>"
+_ENTRY = "struct<position: int, is_null: boolean, is_set: boolean, text: string, integer: string, real: double>"
 _DOCUMENT = f"struct<is_empty: boolean, problem: string, entries: map<string, {_ENTRY}>>"
 
-# The C parser is ten times faster, but is laxer about tabs, and very deep nesting overflows its stack.
-_FAST_LOADER = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
-_FAST_LOADER_MAX_CHARACTERS = 4096
-
 # Besides its own error, the loader lets through whatever building a tagged value or a date raises.
 _LOAD_ERRORS = (yaml.YAMLError, ArithmeticError, AttributeError, LookupError, RecursionError, TypeError, ValueError)
 
@@ -20,7 +16,7 @@ def yaml_entries(body: Column) -> Column:
     """Parse YAML 1.1 text into `is_empty`, `problem` and `entries`. Bad text never fails the job.
 
     `entries` maps each top-level text key to its `position` in the file and to what its value is:
-    `is_null`, `is_set` (not null, false, zero or empty), its `text`, or the digits of its `integer`.
+    `is_null`, `is_set` (not null, false, zero or empty), its `text`, the digits of its `integer`, or its `real`.
     """
     return apply_batched(_parse_document, _DOCUMENT, body)
 
@@ -28,9 +24,8 @@ def yaml_entries(body: Column) -> Column:
 def _parse_document(body: str | None) -> dict:
     if body is None:
         return {"is_empty": False, "problem": "the file cannot be read as UTF-8 text"}
-    plain = len(body) <= _FAST_LOADER_MAX_CHARACTERS and "\t" not in body
     try:
-        document = yaml.load(body, _FAST_LOADER if plain else yaml.SafeLoader)
+        document = yaml.safe_load(body)
         if not document:
             return {"is_empty": True, "problem": "the file holds no settings"}
         if not isinstance(document, dict):
@@ -48,4 +43,4 @@ def _parse_document(body: str | None) -> dict:
 def _describe(position: int, value: object) -> tuple:
     text = value.encode() if isinstance(value, str) else None
     integer = str(value) if isinstance(value, int) and not isinstance(value, bool) else None
-    return position, value is None, bool(value), text, integer
+    return position, value is None, bool(value), text, integer, value if isinstance(value, float) else None

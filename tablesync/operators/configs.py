@@ -65,6 +65,12 @@ def _number(key: str) -> Column:
     return F.coalesce(_text(key), F.expr(f"nullif(entries.{key}.integer, '0')")).try_cast("bigint")
 
 
+def _whole_seconds(key: str) -> Column:
+    """Read a time limit. A fraction is rounded up, so that the limit is never stricter than asked."""
+    real = F.coalesce(_text(key).try_cast("double"), F.expr(f"nullif(entries.{key}.real, 0)"))
+    return F.coalesce(_number(key), F.when(real.try_cast("bigint").isNotNull(), F.ceil(real)))
+
+
 def _is_migrated() -> Column:
     """An account counts as migrated unless its config says otherwise."""
     return F.expr("(entries.migrated.is_null OR entries.migrated.is_set) IS NOT FALSE")
@@ -152,7 +158,8 @@ def _enabled_settings(configs: DataFrame) -> DataFrame:
         "index_fields": _text("index_fields"),
         "track_history": _is_set("track_history"),
         "schedule": _text("schedule_interval"),
-        "run_timeout_seconds": _number("dagrun_timeout"),
+        "run_timeout_seconds": _whole_seconds("dagrun_timeout"),
+        "open_data": _is_set("opendata_s3_upload"),
     }
     # A table that is not shared, or that its department loads by itself, is checked against itself.
     self_checked = F.col("shares").isNull() | _is_set("dept_managed_etl")

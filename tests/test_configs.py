@@ -97,3 +97,20 @@ def test_a_shared_dataset_from_config_to_privileges(spark, tmp_path):
     as_written = grant_plan(spark, data_dir).collect()
     assert [row.seq for row in as_written] == [2] * 6 + [3] * 3 + [4]
     assert as_written[-1].statement == "ALTER TABLE viewer_parks.trees OWNER TO viewer_parks;"
+
+
+def test_a_comment_never_changes_an_outcome(spark, tmp_path):
+    fleet, lines = FleetBuilder(), {"flow": "opts: {a:, b: 1}", "links": "links: [http://x/y?a=1]"}
+    for name, line in lines.items():
+        fleet.add("config_files", file_path=f"parks/{name}.yml", body=ENABLED + line)
+        fleet.add("config_files", file_path=f"parks/{name}_noted.yml", body=f"{ENABLED}{line}\n# {'long ' * 2000}")
+    outcomes = [outcome for _, outcome in values(config_load(spark, fleet.write(tmp_path)), "file_path", "outcome")]
+    assert outcomes == ["enabled", "enabled", "invalid", "invalid"]
+
+
+def test_a_fractional_run_limit_is_rounded_up(spark, tmp_path):
+    fleet, limits = FleetBuilder(), [(90.5, 91), ("0.5", 1), (60.0, 60), (float("inf"), None), ("soon", None)]
+    for number, (limit, _) in enumerate(limits):
+        fleet.config(f"t{number}", dagrun_timeout=limit)
+    found = values(job_definitions(spark, fleet.write(tmp_path)), "table_name", "run_timeout_seconds")
+    assert [seconds for _, seconds in found] == [seconds for _, seconds in limits]

@@ -41,7 +41,7 @@ def describe_runs(runs: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame) -> LogisticModel:
-    """Fit the model on `describe_runs`. With too few runs, a dataset's own past rate is the prediction."""
+    """Fit the model on `describe_runs`. If all runs ended alike, a dataset's own past rate is the prediction."""
     names = [name for name in training.columns if name not in (*RUN, "checked_at", "different")]
     prior = LogisticModel(0.0, {name: float(name == "past_log_odds") for name in names})
     return prior.refit(training, F.col("different"), PENALTY)

@@ -1,5 +1,6 @@
 """Logistic models over named feature columns: fitted by MLlib, stored as JSON, scored as an expression."""
 
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from tablesync.storage.ledger import Ledger
 from tablesync.storage.scratch import materialize
 
-# With fewer examples of either class than this, a fit would say less than the prior does.
-MIN_EXAMPLES_PER_CLASS = 10
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 30
 TOLERANCE = 1e-4
 
@@ -21,10 +22,11 @@ WEIGHT_DIGITS = 4
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """An intercept, and a weight for each feature column."""
+    """An intercept, a weight for each feature column, and the rows they were fitted on: 0 if they were set by hand."""
 
     intercept: float
     weights: dict[str, float]
+    training_rows: int = 0
 
     def probability(self) -> Column:
         """Score rows that have the feature columns."""
@@ -32,16 +34,20 @@ class LogisticModel:
         return 1 / (1 + F.exp(-margin))
 
     def refit(self, examples: DataFrame, label: Column, penalty: float) -> "LogisticModel":
-        """Learn the same features' weights from `examples` under an L2 `penalty`, if there are enough."""
+        """Learn the same features' weights from `examples` under an L2 `penalty`.
+
+        Only if a class has no example at all is there nothing to fit. The model then stays as it is.
+        """
         # Equal examples are merged into one weighted row, since every iteration reads all of them.
         merged = materialize(examples.groupBy(*self.weights, label.cast("double").alias("label")).count())
         sizes = merged.agg(*(F.sum(F.when(F.col("label") == value, F.col("count"))) for value in (0, 1))).first()
-        if min(size or 0 for size in sizes) < MIN_EXAMPLES_PER_CLASS:
+        if not all(sizes):
+            log.warning("The examples do not have both classes, so the model keeps its weights")
             return self
         regression = LogisticRegression(weightCol="count", regParam=penalty, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
         fitted = regression.fit(merged.withColumn("features", array_to_vector(F.array(*self.weights))))
         intercept, *weights = (round(float(value), WEIGHT_DIGITS) for value in (fitted.intercept, *fitted.coefficients))
-        return LogisticModel(intercept, dict(zip(self.weights, weights, strict=True)))
+        return LogisticModel(intercept, dict(zip(self.weights, weights, strict=True)), sum(sizes))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as the newest version in `folder`."""

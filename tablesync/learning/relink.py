@@ -1,31 +1,29 @@
 """Pairing an edited row with its published version by content alone, for tables without a business key.
 
-Edits follow patterns: some columns change together and the others stay. The common patterns are learned
-from known pairs. Under each pattern a row is then filed by a hash of the columns that stay, where it meets
-its other version, so rows are never compared all against all. A logistic model chooses among the few
-published rows that a source row meets.
+Rows start on one shelf per dataset. A crowded shelf is split by the values of the next column, again and again,
+and a source row whose value no published row there has passes that column over. Once its shelf is small, a source
+row is scored against all published rows on it by a logistic model. An edit could lead it onto the wrong shelf,
+so the descent is made twelve times, starting once from each column.
 """
 
-from collections.abc import Sequence
-from itertools import combinations
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.distributed.joins import last_per_key, lookup_join
-from tablesync.functions.content import value_token
 from tablesync.learning.logistic import LogisticModel
 from tablesync.model import ATTRIBUTES, DATASET, RECORD
-from tablesync.storage.scratch import materialize
+from tablesync.storage.scratch import materialize, materialize_and_count
 
-# A pattern is learned if this share of the known edits follow it, and it leaves most of a row as it is.
-MIN_PATTERN_SHARE = 0.005
-MAX_PATTERN_COLUMNS = 4
+# A shelf with more distinct published rows than this is split.
+SMALL_SHELF = 8
 PENALTY = 0.001
 
 # Rows are matched within their dataset, and known pairs are kept apart from those to be matched.
 _POOL = [*DATASET, "known"]
 _SIDES = ("new", "old")
+_CONTENT = [*_POOL, "is_new", "id", "values"]
 
 _PRIOR = LogisticModel(
     0.0,
@@ -41,59 +39,75 @@ _PRIOR = LogisticModel(
 def describe_pairs(updates: DataFrame, known: Column) -> DataFrame:
     """Reduce `updated_records` to a hash per column, 0 for null, in the arrays `new` and `old`.
 
-    `new_id` and `old_id` are the exclusive or of those hashes, so a column can be taken out of them again.
+    `new_id` and `old_id` identify the two contents.
     """
 
     def hashes(side: str) -> Column:
-        tokens = (value_token(F.col(f"{side}.{field.name}"), field.dataType) for field in updates.schema[side].dataType)
-        return F.transform(F.array(*tokens), lambda token, place: F.nvl2(token, F.xxhash64(place, token), F.lit(0)))
-
-    def combined(side: str) -> Column:
-        return F.aggregate(side, F.lit(0).cast("bigint"), lambda total, part: total.bitwiseXOR(part))
+        tokens = F.array(*(f"{side}.{name}" for name in ATTRIBUTES))
+        return F.transform(tokens, lambda token, place: F.nvl2(token, F.xxhash64(place, token), F.lit(0)))
 
     hashed = updates.select(*RECORD, known.alias("known"), "changed", *(hashes(side).alias(side) for side in _SIDES))
-    return hashed.withColumns({f"{side}_id": combined(side) for side in _SIDES})
-
-
-def learn_patterns(pairs: DataFrame) -> list[tuple[str, ...]]:
-    """List the sets of columns that often change together, all their subsets, and every column by itself."""
-    # Up to four of twelve columns can change in 793 ways, so that many rows come back at most.
-    edits = pairs.where(F.col("known") & (F.size("changed") <= MAX_PATTERN_COLUMNS))
-    counts = edits.groupBy("changed").count().collect()
-    enough = MIN_PATTERN_SHARE * sum(count for _, count in counts)
-    common = [changed for changed, count in counts if count >= enough] + [[name] for name in ATTRIBUTES]
-    return sorted({part for edit in common for size in range(len(edit) + 1) for part in combinations(edit, size)})
-
-
-def _filed(pairs: DataFrame, side: str, patterns: Sequence[Sequence[str]]) -> DataFrame:
-    """Put each content on a `shelf` for what is left of it under each pattern.
-
-    To catch edits that follow no pattern, it also goes on one for each single value, and on one for all.
-    """
-    without = ([f"{side}_id", *(f"get({side}, {ATTRIBUTES.index(name)})" for name in pattern)] for pattern in patterns)
-    remainders = F.expr(f"array(0L, {', '.join(' ^ '.join(parts) for parts in without)})")
-    keyed = pairs.select(*_POOL, f"{side}_id", F.explode(F.array_union(remainders, side)).alias("key"))
-    return keyed.withColumn("shelf", F.xxhash64(*_POOL, "key"))
-
-
-def candidate_pairs(pairs: DataFrame, patterns: Sequence[Sequence[str]]) -> DataFrame:
-    """Pair each distinct `new` content with the `old` ones that it meets on any shelf, and describe the pair.
-
-    Published rows on one shelf explain the pattern equally well, and any that agrees in more columns is on
-    a narrower shelf too. So one stands for them all, and their number lowers the confidence.
-    """
-    shelves = materialize(
-        _filed(pairs, "old", patterns)
-        .groupBy("shelf")
-        .agg(F.count("*").alias("rivals"), F.min("old_id").alias("old_id"))
+    return hashed.withColumns({f"{side}_id": F.xxhash64(side) for side in _SIDES})
+
+
+def _split_shelves(rows: DataFrame, depth: int) -> DataFrame:
+    """Move contents on by one column, to the shelves where source and published ones still meet."""
+    is_new, rivals = F.col("is_new"), F.col("rivals")
+    value = F.get("values", (F.col("first_column") + depth) % len(ATTRIBUTES))
+    rows = rows.withColumn("narrower", F.xxhash64("shelf", value))
+    sought = materialize(
+        rows.groupBy("shelf", "narrower")
+        .agg(F.count_if(~is_new).alias("agreeing"), F.bool_or(is_new).alias("is_sought"))
+        .where("is_sought")
     )
+    passed_over = sought.where("agreeing = 0").select("shelf", F.lit(True).alias("passed_over")).distinct()
+    rows = lookup_join(rows, sought.select("narrower", "agreeing"), ["narrower"], "left")
+    rows = lookup_join(rows, passed_over, ["shelf"], "left")
+
+    agrees = F.col("agreeing") > 0
+    by_value = F.when(agrees, F.struct(F.col("narrower").alias("shelf"), F.col("agreeing").alias("rivals")))
+    passing = F.when(F.col("passed_over") & ~(is_new & agrees), F.struct(F.xxhash64("shelf").alias("shelf"), rivals))
+    moved = rows.select(*_CONTENT, "first_column", F.inline(F.array(by_value, passing)))
+    return moved.where(F.isnotnull("shelf"))
+
+
+def _final_shelves(contents: DataFrame) -> DataFrame:
+    """Split shelves until each is small or has no column left. `rivals` counts the published contents on one."""
+    sizes = materialize(contents.groupBy(*_POOL).agg(F.count_if(~F.col("is_new")).alias("rivals")))
+    is_crowded = F.col("rivals") > SMALL_SHELF
+    starts = F.sequence(F.lit(0), F.when(is_crowded, len(ATTRIBUTES) - 1).otherwise(0))
+    rows = lookup_join(contents, sizes, _POOL).withColumn("first_column", F.explode(starts))
+    rows, crowded = materialize_and_count(rows.withColumn("shelf", F.xxhash64(*_POOL, "first_column")), is_crowded)
+    settled = []
+    while crowded and len(settled) < len(ATTRIBUTES):
+        narrower = _split_shelves(rows.where(is_crowded), depth=len(settled))
+        settled.append(rows.where(~is_crowded))
+        rows, crowded = materialize_and_count(narrower, is_crowded)
+    return reduce(DataFrame.unionByName, [*settled, rows])
+
+
+def candidate_pairs(pairs: DataFrame) -> DataFrame:
+    """Pair each distinct `new` content with the `old` ones on its final shelves, and describe the pair.
+
+    Published rows on a shelf that no column could split agree with its source rows in the very same columns. Those
+    that also have the same columns blank would get the same score, so one stands for them.
+    """
     new_contents = pairs.groupBy(*_POOL, "new_id").agg(F.any_value("new").alias("new"))
     old_contents = pairs.groupBy(*_POOL, "old_id").agg(
         F.any_value("old").alias("old"), F.min("record_id").alias("matched_record_id")
     )
+    sides = (
+        contents.select(*_POOL, F.lit(side == "new"), f"{side}_id", side).toDF(*_CONTENT)
+        for side, contents in zip(_SIDES, (new_contents, old_contents), strict=True)
+    )
+    shelved = _final_shelves(reduce(DataFrame.union, sides))
+
+    blanks = F.xxhash64(F.transform("values", lambda value: value == 0))
+    kind = F.when(F.col("rivals") > SMALL_SHELF, blanks).otherwise(F.col("id"))
+    shelves = shelved.where("NOT is_new").groupBy("shelf", kind).agg(F.min("id").alias("old_id"))
     met = materialize(
-        lookup_join(_filed(pairs, "new", patterns), shelves, ["shelf"])
-        .groupBy(*_POOL, "new_id", "old_id")
+        lookup_join(shelved.where("is_new"), materialize(shelves.select("shelf", "old_id")), ["shelf"])
+        .groupBy(*_POOL, F.col("id").alias("new_id"), "old_id")
         .agg(F.ceil(F.log2(F.min("rivals"))).cast("double").alias("log_rivals"))
     )
     return (

@@ -18,7 +18,8 @@ from tablesync.storage.scratch import materialize
 QUANTILES = {"lower_bound": 0.03, "predicted": 0.5, "upper_bound": 0.97}
 # A count that has moved by more than this factor is taken for a bad load, which the next run will undo.
 JUMP_FACTOR = 1.3
-MIN_RUNS_PER_SEGMENT = 30
+# A segment is blended with the quantiles of all runs as if it had this many runs of theirs.
+POOLED_RUNS = 5
 
 _SEGMENT = ["digits", "behaviour"]
 
@@ -46,19 +47,25 @@ def describe_runs(runs: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame) -> DataFrame:
-    """Learn, for each of the nine segments that has enough runs, the quantiles of count over baseline."""
+    """Learn the quantiles of count over baseline for each of the nine segments, and for all runs under nulls."""
     ratios = F.percentile_approx(F.col("row_count") / F.col("baseline"), list(QUANTILES.values()))
-    return (
-        training.groupBy(*_SEGMENT)
-        .agg(F.count("*").alias("training_runs"), ratios.alias("ratios"))
-        .where(F.col("training_runs") >= MIN_RUNS_PER_SEGMENT)
-    )
+    groups = training.groupingSets([_SEGMENT, []], *_SEGMENT)
+    return groups.agg(F.count("*").alias("training_runs"), ratios.alias("ratios"))
+
+
+def pooled(model: DataFrame) -> tuple[int, list[float]]:
+    """Return the number of all training runs and their quantiles; if there were none, the fixed default band."""
+    learned = model.where(F.isnull("behaviour")).select("training_runs", "ratios").first()
+    return tuple(learned) if learned else (0, [1 - DEFAULT_PCT / 100, 1.0, 1 + DEFAULT_PCT / 100])
 
 
 def forecast(described: DataFrame, model: DataFrame) -> DataFrame:
-    """Give each run its prediction and band. A segment that was not learned gets the fixed default band."""
-    ratios = F.coalesce("ratios", F.lit([1 - DEFAULT_PCT / 100, 1.0, 1 + DEFAULT_PCT / 100]))
-    bounds = {name: F.col("baseline") * ratios[position] for position, name in enumerate(QUANTILES)}
+    """Give each run its prediction and band. The fewer runs its segment had, the more those of all segments count."""
+    own_weight = F.col("training_runs") / (F.col("training_runs") + POOLED_RUNS)
+    bounds = {
+        name: F.col("baseline") * F.coalesce(overall + own_weight * (F.col("ratios")[at] - overall), overall)
+        for at, (name, overall) in enumerate(zip(QUANTILES, map(F.lit, pooled(model)[1]), strict=True))
+    }
     unusual = ~F.col("row_count").between(F.col("lower_bound"), F.col("upper_bound"))
     return (
         lookup_join(described, model, _SEGMENT, "left")

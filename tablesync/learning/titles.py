@@ -1,8 +1,9 @@
 """Linking free-text portal titles to table names, despite word order, abbreviations and typing errors.
 
-A name is filed under its rarest word, since that tells it from the others; if even that one is common,
-together with the stem of its next rarest. A title looks up all its words, each with any one letter left
-out as well, so that a typing error still finds its word. Only the pairs found this way are scored.
+A name is filed under pairs of keys: one of its rarest word, since that tells it from the others, and one of its
+next rarest. A word's keys are such that it shares one with any abbreviation of it, and with any spelling that has
+one typing error. A title looks up the keys of all its words, and only the pairs found this way are scored. The
+rule is the same however many names there are.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,6 @@ from tablesync.storage.scratch import materialize
 
 # Shorter words are too easily confused, and no identifier has a longer one. Those match only exactly.
 FUZZY_WORD_LENGTHS = (4, 63)
-MAX_USES_OF_RARE_WORD = 8
 STEM_LENGTH = 4
 MIN_ABBREVIATION_LENGTH = 3
 ABBREVIATION_SIMILARITY = 0.9
@@ -48,21 +48,32 @@ def vocabulary(names: DataFrame) -> DataFrame:
     )
 
 
-def _stem(word: Column) -> Column:
-    return F.left(word, F.lit(STEM_LENGTH))
+def _abbreviations(word: Column) -> Column:
+    """Hash the beginnings of a word that may stand for it."""
+    longest = F.least(F.greatest(F.length(word), F.lit(MIN_ABBREVIATION_LENGTH)), F.lit(FUZZY_WORD_LENGTHS[1]))
+    return F.transform(F.sequence(F.lit(MIN_ABBREVIATION_LENGTH), longest), lambda size: F.xxhash64(F.left(word, size)))
+
+
+def _stems(word: Column) -> Column:
+    """Give a word a few coarse keys: the spellings of its beginning."""
+    return _spellings(F.left(word, F.lit(STEM_LENGTH)))
+
+
+def _no_stem() -> Column:
+    return F.array(F.lit(0).cast("bigint"))
 
 
 def _file_names(names: DataFrame, words: DataFrame) -> DataFrame:
-    """File each name under the spellings of its rarest words, with a second word's `stem` or an empty one."""
+    """File each name under each `spelling` of its rarest words, with each `stem` of a second word if it has one."""
     uses = lookup_join(names.select("name", F.explode(_words("name")).alias("word")), words, ["word"])
     rarest = F.filter("by_rarity", lambda word: word.uses == F.col("by_rarity")[0].uses)
-    next_rarest = F.get(F.array_remove("by_rarity.word", F.col("word")), 0)
-    stem = F.coalesce(F.when(F.col("uses") > MAX_USES_OF_RARE_WORD, _stem(next_rarest)), F.lit(""))
+    word, second = F.col("word"), F.get(F.array_remove("by_rarity.word", F.col("word")), 0)
     return (
         uses.groupBy("name")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "word"))).alias("by_rarity"))
         .select("name", "by_rarity", F.inline(rarest))
-        .select("name", stem.alias("stem"), F.explode(_spellings(F.col("word"))).alias("spelling"))
+        .withColumn("stem", F.explode(F.nvl2(second, _stems(second), _no_stem())))
+        .select("name", "stem", F.explode(F.array_union(_spellings(word), _abbreviations(word))).alias("spelling"))
     )
 
 
@@ -75,7 +86,7 @@ def candidate_pairs(titles: DataFrame, names: DataFrame, words: DataFrame) -> Da
         .select("title", F.explode(_words("title")).alias("word"))
         .select("title", F.explode(_spellings(F.col("word"))).alias("spelling"))
     )
-    stems = F.array_union(F.transform(_words("title"), _stem), F.lit([""]))
+    stems = F.array_union(F.flatten(F.transform(_words("title"), _stems)), _no_stem())
     sought = restrict(spellings, filed.select("spelling").distinct(), ["spelling"]).withColumn("stem", F.explode(stems))
     return lookup_join(sought, filed, ["spelling", "stem"]).select("title", "name").distinct()
 

@@ -1,9 +1,14 @@
 """Comparing source and published rows by business key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.distributed.filters import restrict_roughly
 from tablesync.distributed.joins import lookup_join
+from tablesync.distributed.sizing import fits_broadcast
+from tablesync.functions.content import value_token
 from tablesync.functions.json_values import same_json_value
 from tablesync.functions.text import all_labels, first_label
 from tablesync.model import ATTRIBUTES, DATASET, RECORD
@@ -43,27 +48,28 @@ def changed_keys(sides: DataFrame) -> DataFrame:
     return _classify_keys(count_copies(with_digest(sides.where(has_key())), [*RECORD, "digest"]))
 
 
-def changed_records(sides: DataFrame) -> DataFrame:
-    """Like `changed_keys`, with the `new` and `old` content of an update and the columns that `changed`.
+def updated_records(sides: DataFrame, keys: DataFrame | None = None, verbatim: Sequence[str] = ()) -> DataFrame:
+    """Give each update among the materialized `changed_keys` its `new` and `old` values, and those that `changed`.
 
-    The rows are shuffled in full once. From there on, only contents that one side lacks are carried along.
+    Only the rows of updated keys are shuffled, and their values as tokens of at most 32 bytes, which are equal or
+    null just if the values are. The `verbatim` columns keep their values instead.
     """
-    content = F.struct(*ATTRIBUTES)
-    new, old = (F.any_value(F.when(F.col(count) == 0, content), True) for count in ("viewer_count", "source_count"))
+    updates = (materialize(changed_keys(sides)) if keys is None else keys).where(F.col("change_kind") == "update")
+    tokens = {name: value_token(F.col(name), sides.schema[name].dataType) for name in set(ATTRIBUTES) - set(verbatim)}
+    likely = restrict_roughly(sides.where(has_key()), updates, RECORD).withColumns(tokens)
+    new, old = (F.any_value(on_side(F.struct(*ATTRIBUTES)), True) for on_side in (on_source, on_viewer))
     changed = all_labels({name: ~F.equal_null(f"new.{name}", f"old.{name}") for name in ATTRIBUTES})
-    contents = count_copies(sides.where(has_key()), [*RECORD, *ATTRIBUTES])
-    return _classify_keys(contents, new.alias("new"), old.alias("old")).withColumn("changed", changed)
-
-
-def updated_records(sides: DataFrame) -> DataFrame:
-    """Keep the updates among the `changed_records`."""
-    return changed_records(sides).where(F.col("change_kind") == "update")
+    paired = likely.groupBy(*RECORD).agg(new.alias("new"), old.alias("old"))
+    return paired.join(updates, RECORD, "semi").withColumn("changed", changed)
 
 
 def change_feed(sides: DataFrame) -> DataFrame:
     """List all changed keys, naming in table order the `changed_columns` of the updates."""
-    names = F.when(F.col("change_kind") == "update", F.array_join("changed", ","))
-    return changed_records(sides).select(*RECORD, "change_kind", names.alias("changed_columns"))
+    keys = materialize(changed_keys(sides))
+    updates = updated_records(sides, keys).select(
+        *RECORD, F.lit("update").alias("change_kind"), F.array_join("changed", ",").alias("changed_columns")
+    )
+    return updates.unionByName(keys.where(F.col("change_kind") != "update"), allowMissingColumns=True)
 
 
 def changes_by_column(updates: DataFrame) -> DataFrame:
@@ -84,7 +90,7 @@ def changes_by_column(updates: DataFrame) -> DataFrame:
 
 
 def json_changes(updates: DataFrame, column: str = "attrs") -> DataFrame:
-    """Tell for each update of a JSON `column` whether its value changed or only its spelling."""
+    """Tell for each update of a verbatim JSON `column` whether its value changed or only its spelling."""
     new, old = F.col(f"new.{column}"), F.col(f"old.{column}")
     same = F.col("same_value")
     kind = first_label(
@@ -151,6 +157,9 @@ def published_index(published: DataFrame) -> DataFrame:
 def unpublished_rows(source: DataFrame, index: DataFrame) -> DataFrame:
     """Keep the source rows whose content is not in a `published_index`, as `keyless`, `edited` or `new`."""
     digested = with_digest(source).select(*RECORD, "xmin", "objectid", "digest")
+    if not fits_broadcast(index):
+        # The join then reads its input twice, and digests are dearer to make again than to store.
+        digested = materialize(digested)
     unmatched = materialize(lookup_join(digested, index, [*RECORD, "digest"], "anti"))
     known_keys = index.where(has_key()).select(*RECORD, F.lit(True).alias("known")).distinct()
     kind = first_label({"keyless": ~has_key(), "edited": F.col("known")}, otherwise="new")

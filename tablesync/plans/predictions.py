@@ -1,4 +1,7 @@
-"""Jobs that train a model, apply it to data that it has not seen, and write a report of how well it did."""
+"""Jobs that train a model, apply it to data that it has not seen, and write a report of how well it did.
+
+A report also says whether the model could be `fitted`, and on how many `training_rows`.
+"""
 
 from datetime import UTC, datetime
 
@@ -33,6 +36,11 @@ def _saved(fleet: Fleet, name: str, model: LogisticModel) -> LogisticModel:
     return LogisticModel.load(fleet.spark, folder)
 
 
+def _save_report(fleet: Fleet, name: str, figures: DataFrame, training_rows: int) -> None:
+    training = {"fitted": F.lit(training_rows > 0), "training_rows": F.lit(training_rows).cast("bigint")}
+    fleet.save(name, figures.withColumns(training))
+
+
 def _accuracy(results: DataFrame, truth: str, prediction: str) -> DataFrame:
     counts = results.agg(F.count(truth).alias("tested"), F.count_if(F.col(truth) == F.col(prediction)).alias("correct"))
     return counts.withColumn("accuracy", F.try_divide("correct", "tested"))
@@ -48,7 +56,7 @@ def change_prediction(spark: SparkSession, data_dir: str, options: Options = DEF
     training, held_out = runs.where(_is_training_run(options)), runs.where(~_is_training_run(options))
     model = _saved(fleet, "changes", changes.fit(training))
     predictions = held_out.select(*RUN, "different", model.probability().alias("probability"))
-    fleet.save("change_prediction_report", changes.errors(predictions, training))
+    _save_report(fleet, "change_prediction_report", changes.errors(predictions, training), model.training_rows)
     return predictions
 
 
@@ -61,7 +69,7 @@ def row_count_forecast(spark: SparkSession, data_dir: str, options: Options = DE
     runs = materialize(row_counts.describe_runs(complete_runs(fleet.logged_facts())))
     model = fleet.save("models/row_counts", row_counts.fit(runs.where(_is_training_run(options))))
     forecasts = row_counts.forecast(runs.where(~_is_training_run(options)), model)
-    fleet.save("row_count_forecast_report", row_counts.coverage(forecasts))
+    _save_report(fleet, "row_count_forecast_report", row_counts.coverage(forecasts), row_counts.pooled(model)[0])
     return forecasts
 
 
@@ -88,7 +96,8 @@ def portal_title_matcher(spark: SparkSession, data_dir: str, options: Options =
     model = _saved(fleet, "titles", titles.fit(linked.where(trains), candidates, words))
     predicted = lookup_join(linked.where(~trains), titles.best_names(candidates, model), ["title"], "left")
     predictions = materialize(predicted.select("item_id", "known_name", "predicted_name", "score"))
-    fleet.save("title_matcher_report", _accuracy(predictions, "known_name", "predicted_name"))
+    accuracy = _accuracy(predictions, "known_name", "predicted_name")
+    _save_report(fleet, "title_matcher_report", accuracy, model.training_rows)
     return predictions
 
 
@@ -100,8 +109,8 @@ def keyless_row_relink(spark: SparkSession, data_dir: str, options: Options = DE
     """
     fleet = Fleet(spark, data_dir, options)
     pairs = materialize(relink.describe_pairs(updated_records(fleet.sides()), known=F.col("record_id") % 2 == 0))
-    candidates = materialize(relink.candidate_pairs(pairs, relink.learn_patterns(pairs)))
+    candidates = materialize(relink.candidate_pairs(pairs))
     model = _saved(fleet, "relink", relink.fit(candidates, pairs))
     matches = materialize(relink.best_matches(candidates, pairs, model))
-    fleet.save("row_relink_report", _accuracy(matches, "record_id", "matched_record_id"))
+    _save_report(fleet, "row_relink_report", _accuracy(matches, "record_id", "matched_record_id"), model.training_rows)
     return matches

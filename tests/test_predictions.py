@@ -1,6 +1,7 @@
 """The models are accurate on held-out data, and do not see what they are asked to predict."""
 
 from decimal import Decimal
+from itertools import product
 from random import Random
 from statistics import mean, median
 
@@ -163,3 +164,45 @@ def test_relink_follows_the_content_even_against_the_ids(spark, tmp_path):
     source = [{"record_id": key, "amount": Decimal(origin[key]), "status": "closed"} for key in ids]
     result = predictions.keyless_row_relink(spark, FleetBuilder().dataset("trees", source, viewer).write(tmp_path))
     assert dict(values(result, "record_id", "matched_record_id")) == origin
+
+
+@pytest.mark.parametrize("size", [8, 12])
+def test_titles_match_alike_however_many_names_share_their_words(spark, tmp_path, options, size):
+    things = "hydrant bridge school garden signal tunnel market library harbor clinic museum station".split()
+    topics = "inspections permits repairs budgets surveys outages licenses hearings closures audits fees plans".split()
+    builder, titles = FleetBuilder(), ["Hydrant Ins", "Hydarnt Inpsections", "nspections of Hyd."]
+    for thing, topic in product(things[:size], topics[:size]):
+        builder.config(f"{thing}_{topic}")
+    for number, title in enumerate(titles):
+        builder.portal_item(str(number), title=title, created_at=CUTOFF)
+    result = predictions.portal_title_matcher(spark, builder.write(tmp_path), options)
+    assert values(result, "predicted_name") == [("hydrant_inspections",)] * len(titles)
+    reported = report(spark, tmp_path, options, "title_matcher_report")
+    assert (reported.fitted, reported.training_rows) == (False, 0)
+
+
+def test_relink_finds_rows_that_no_single_column_tells_apart_under_an_unseen_edit(spark, tmp_path, options):
+    viewer, source = [], []
+    for key, digits in enumerate(Random(2).sample(list(product(range(4), repeat=6)), 200)):
+        texts = dict(zip(["address", "category", "status"], map(str, digits), strict=False))
+        row = {"record_id": key, **texts, "amount": Decimal(digits[3]), "reading": digits[4], "shape": bytes(digits[5])}
+        viewer.append({**row, "notes": "old", "attrs": "{}", "is_active": True})
+        source.append({**viewer[-1], "notes": "new", **({"attrs": "[]", "is_active": False} if key % 2 else {})})
+    data_dir = FleetBuilder().dataset("trees", source, viewer).write(tmp_path)
+    predictions.keyless_row_relink(spark, data_dir, options)
+    reported = report(spark, data_dir, options, "row_relink_report")
+    assert (reported.tested, reported.correct) == (100, 100)
+    assert 0 < reported.training_rows < 100 * 100 / 3
+
+
+def test_models_are_fitted_on_a_handful_of_runs(spark, tmp_path, options):
+    builder = FleetBuilder()
+    for number, day in enumerate(["10-29", "10-30", "10-31", "11-01", "11-02", "11-05"]):
+        facts = {"TABLE_DIFFERENT": str(number % 2 == 0).lower(), "XMIN": "7", "ROW_COUNT": "100"}
+        builder.run("trees", f"run{number}", f"2024-{day}", **facts)
+    data_dir = builder.write(tmp_path)
+    forecasts = predictions.row_count_forecast(spark, data_dir, options)
+    assert values(forecasts, "lower_bound", "upper_bound") == [(100, 100)]
+    predictions.change_prediction(spark, data_dir, options)
+    reports = [report(spark, data_dir, options, f"{job}_report") for job in ("row_count_forecast", "change_prediction")]
+    assert [(row.fitted, row.training_rows) for row in reports] == [(True, 2), (True, 5)]

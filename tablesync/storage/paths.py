@@ -1,5 +1,8 @@
 """Paths on any file system that the session's Hadoop configuration knows."""
 
+import hashlib
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -19,3 +22,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def qualified(spark: SparkSession, path: str) -> str:
     """Spell a path out with its file system, so that it means the same to every later application."""
     return file_system(spark, path).makeQualified(hadoop_path(spark, path)).toString()
+
+
+def folder_name(title: str, *details: object) -> str:
+    """Name a folder readably after `title`, and uniquely after all arguments, whatever characters they hold."""
+    readable = re.sub(r"[^A-Za-z0-9]+", "-", title)[:80]
+    return f"{readable}-{hashlib.sha256(repr((title, *details)).encode()).hexdigest()[:16]}"

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -43,6 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """Materialize DataFrames of one schema in turn, and read them back in a single scan. There must be one at least."""
+    folders = []
+    for part in parts:
+        folders.append(scratch_folder(part.sparkSession, "step"))
+        part.write.parquet(folders[-1])
+    if not folders:
+        raise ValueError("There is nothing to work on.")
+    return part.sparkSession.read.schema(part.schema).parquet(*folders)
+
+
 def materialize_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize `rows`, and count in the same pass all of them or those that meet `condition`."""
     observation = Observation()

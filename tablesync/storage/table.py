@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablesync.distributed.filters import restrict_in_place
 from tablesync.distributed.joins import lookup_join
-from tablesync.distributed.sizing import estimated_bytes
+from tablesync.distributed.sizing import estimated_bytes, fits_broadcast
 from tablesync.session import concurrently
 from tablesync.storage.ledger import Ledger
 from tablesync.storage.paths import qualified
+from tablesync.storage.scratch import materialize
 
 # Layers are merged once there are this many, or once a reader would scan this many times the largest.
 MAX_LAYERS = 16
@@ -37,8 +39,18 @@ class Layer:
     hides: str | None = None
 
 
-def _first_layer_to_merge(sizes: list[int]) -> int | None:
-    if sum(sizes) > MAX_SCAN_FACTOR * max(sizes):
+def _layers(state: dict) -> list[Layer]:
+    return [Layer(**layer) for layer in state.get("layers", [])]
+
+
+def _not_hidden(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    joined = lookup_join(rows, latest, latest.columns[:-1], "left")
+    return joined.where(F.col("_layer") >= F.coalesce("_hidden_below", F.lit(0))).drop("_hidden_below")
+
+
+def _first_layer_to_merge(sizes: list[int], newest_hides: bool) -> int | None:
+    # After a change that rewrites most of a table, moving the few other rows is cheaper than one read past the old.
+    if (newest_hides and 2 * sizes[-1] > sum(sizes[:-1])) or sum(sizes) > MAX_SCAN_FACTOR * max(sizes):
         return 0
     if len(sizes) <= MAX_LAYERS:
         return None
@@ -62,12 +74,16 @@ class StoredTable:
         return self.version() > 0
 
     def version(self) -> int:
-        """Count the changes made so far, merges of layers included."""
+        """Count the changes made so far."""
         return self._ledger.version()
 
+    def label(self) -> str | None:
+        """Return the label of the latest change."""
+        return self._ledger.read().get("label")
+
     def has_applied(self, label: str) -> bool:
         """Tell whether the latest change carried this label."""
-        return self._ledger.read().get("label") == label
+        return self.label() == label
 
     def start_from(self, parquet_path: str, schema: StructType) -> "StoredTable":
         """Let a new table begin with existing Parquet data, which is neither copied nor touched."""
@@ -80,15 +96,32 @@ class StoredTable:
 
         A condition given as `where` is sure to reach the Parquet scans, before the layers are combined.
         """
-        state = self._ledger.read(version)
-        if not state:
+        layers = _layers(self._ledger.read(version))
+        if not layers:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self._visible_rows([Layer(**layer) for layer in state["layers"]], where)
-
-    def overwrite(self, rows: DataFrame) -> DataFrame:
+        return self._visible_rows(layers, where)
+
+    def touched_since(self, version: int, columns: Sequence[str]) -> DataFrame | None:
+        """List the values of `columns` that later changes added or replaced, or return None if it could be any."""
+        earlier, layers = _layers(self._ledger.read(version)), _layers(self._ledger.read())
+        added = layers[len(earlier) :]
+        if layers[: len(earlier)] != earlier or any(layer.key and not {*columns} <= {*layer.key} for layer in added):
+            return None
+        schema = StructType([StructType.fromJson(layers[-1].schema)[name] for name in columns])
+        folders = {folder for layer in added for folder in (layer.rows, layer.hides) if folder}
+        return self.spark.read.schema(schema).parquet(*folders).distinct()
+
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """List the folders that this table wrote and that none of its last `keep_versions` versions needs."""
+        versions = [_layers(self._ledger.read(number)) for number in range(self.version(), 0, -1)]
+        folders = [{layer.rows.rpartition("/")[0] for layer in layers} for layers in versions]
+        expired = set().union(*folders).difference(*folders[: max(1, keep_versions)])
+        return sorted(folder for folder in expired if folder.rpartition("/")[0] == qualified(self.spark, self.path))
+
+    def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
         layer = self.stage(rows)
-        self._ledger.update(lambda _: {"layers": [asdict(layer)]})
+        self._ledger.update(lambda _: {"layers": [asdict(layer)], "label": label})
         return self.rows_of(layer)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
@@ -126,40 +159,36 @@ class StoredTable:
         return self._visible_rows([layer])
 
     def commit(self, layer: Layer, label: str | None = None) -> None:
-        """Show a staged change to readers."""
+        """Show a staged change to readers, merging older layers in the same step if reading them has got costly."""
+        before = _layers(self._ledger.read())
+        if label is not None and self.has_applied(label):
+            return
+        merged = self._merged([*before, layer])
 
         def add(state: dict) -> dict:
             if label is not None and state.get("label") == label:
                 return state
-            return {"layers": [*state.get("layers", []), asdict(layer)], "label": label}
+            # If another change got in first, the merge is out of date and is left to a later one.
+            layers = merged if _layers(state) == before else [*_layers(state), layer]
+            return {"layers": list(map(asdict, layers)), "label": label}
 
-        self._merge_if_due([Layer(**stored) for stored in self._ledger.update(add)["layers"]])
+        self._ledger.update(add)
 
-    def _merge_if_due(self, layers: list[Layer]) -> None:
-        """Merge older layers so that reads stay cheap. The newest stays, as do changes that arrive meanwhile."""
-        if len(layers) < 3:
-            return
-        start = _first_layer_to_merge([estimated_bytes(self.rows_of(layer)) for layer in layers])
+    def _merged(self, layers: list[Layer]) -> list[Layer]:
+        """Where it is due, stage in place of the layers before the newest what is left of them and what they hide."""
+        if len(layers) < 2:
+            return layers
+        start = _first_layer_to_merge([estimated_bytes(self.rows_of(layer)) for layer in layers], bool(layers[-1].key))
         if start is None:
-            return
-        before = list(map(asdict, layers))
-        after = list(map(asdict, [*layers[:start], *self._rewrite(layers, start), layers[-1]]))
-
-        def swap(state: dict) -> dict:
-            if state["layers"][: len(before)] != before:
-                return state
-            return {**state, "layers": after + state["layers"][len(before) :]}
-
-        self._ledger.update(swap)
-
-    def _rewrite(self, layers: list[Layer], start: int) -> list[Layer]:
-        """Stage what is left of the layers from `start` to the last but one, and what they hide below."""
+            return layers
         *older, newest = layers[start:]
         survivors = self._surviving_rows([*older, newest], len(older))
-        hidden = self._hidden_keys(dict(enumerate(older)), survivors.schema) if start else []
-        keys = [latest.drop("_hidden_below") for latest in hidden] or [None]
-        nothing = survivors.where(F.lit(False))
-        return [*(self.stage(nothing, listed) for listed in keys[:-1]), self.stage(survivors, keys[-1])]
+        if start == 0:
+            return [self.stage(survivors), Layer(newest.rows, newest.schema)]
+        hidden = self._hidden_keys(dict(enumerate(older)), survivors.schema)
+        *keys, last_keys = [latest.drop("_hidden_below") for latest in hidden] or [None]
+        hiding = [self.stage(survivors.where(F.lit(False)), listed) for listed in keys]
+        return [*layers[:start], *hiding, self.stage(survivors, last_keys), newest]
 
     def _visible_rows(self, layers: list[Layer], where: Column | None = None) -> DataFrame:
         # Nothing can hide a row of the last layer that hides any, or of those after it.
@@ -177,11 +206,11 @@ class StoredTable:
         if where is not None:
             rows = rows.where(where)
         for latest in self._hidden_keys(dict(enumerate(layers[1:], start=1)), schema):
-            rows = (
-                lookup_join(rows, latest, latest.columns[:-1], "left")
-                .where(F.col("_layer") >= F.coalesce("_hidden_below", F.lit(0)))
-                .drop("_hidden_below")
-            )
+            if fits_broadcast(latest):
+                rows = _not_hidden(rows, latest)
+            else:
+                place = [*latest.columns[:-1], "_layer"]
+                rows = restrict_in_place(rows, materialize(_not_hidden(rows.select(*place).distinct(), latest)), place)
         return rows.drop("_layer")
 
     def _hidden_keys(self, layers: Mapping[int, Layer], schema: StructType) -> list[DataFrame]:

@@ -94,6 +94,16 @@ def test_repeated_full_copies_do_not_pile_up(table, frame):
     assert {label for _, label in content(table)} == {"old", "fifth"}
 
 
+def test_only_own_folders_that_no_kept_version_needs_are_expired(spark, tmp_path, frame):
+    given = frame((1, "given"))
+    given.write.parquet(str(tmp_path / "input" / "rows"))
+    table = StoredTable(spark, str(tmp_path / "table")).start_from(str(tmp_path / "input" / "rows"), given.schema)
+    files = [table.overwrite(frame((1, label)).coalesce(1)).inputFiles()[0] for label in ("old", "previous", "new")]
+    (expired,) = table.expired_folders(keep_versions=2)
+    assert expired.rpartition("/")[2] in files[0]
+    assert len(table.expired_folders(keep_versions=0)) == 2
+
+
 def test_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()

@@ -21,6 +21,7 @@ ABANDON = "abandon_run"
 FAILURES = {
     "prepublish_checks": "error IS NOT NULL",
     "publication_run": "startswith(state, 'failed')",
+    "catalog_publication_run": "startswith(state, 'failed')",
     "single_dataset_run": "state = 'failed'",
 }
 
@@ -48,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--gdb-version", default=DEFAULTS.gdb_version, help="version of the geodatabase (default: %(default)s)")
     add("--dataset", type=_dataset, metavar="OWNER.TABLE", help="work on this dataset only")
     add("--use-index-fields", action="store_true", help="sort every full copy by its dataset's index fields")
+    add("--stamp-catalog", action="store_true", help="let a run also stamp the catalogue records of changed datasets")
     add("--dry-run", action="store_true", help="put no stamps in the outboxes")
     add("--retries", type=int, default=DEFAULTS.retries, help="further tries of a failed step (default: %(default)s)")
     add("--result", metavar="FOLDER", help="write the whole result there as Parquet instead of showing its start")

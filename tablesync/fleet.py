@@ -1,7 +1,5 @@
 """What every job is given: the input tables, a folder for its own tables, and the options of the run."""
 
-import hashlib
-import re
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial
@@ -9,13 +7,14 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.distributed.filters import restrict_in_place
 from tablesync.model import DEFAULT_GDB_VERSION, DEFAULT_NOW, manual_run_id
 from tablesync.operators.checks import Catalogs
 from tablesync.operators.configs import configured_table, parse_configs, work_list
 from tablesync.operators.sides import both_sides
 from tablesync.session import concurrently
 from tablesync.sources.config_folder import read_config_folder
-from tablesync.sources.warehouse import Warehouse
+from tablesync.sources.warehouse import SOURCE_FILE, Warehouse, source_file
 from tablesync.storage import paths
 from tablesync.storage.scratch import materialize, scratch_folder
 from tablesync.storage.table import StoredTable
@@ -39,6 +38,7 @@ class Options:
         gdb_version: The geodatabase's version, or its description of it.
         dataset: Owner and table name, to narrow the work list and the rows of a batch job to that dataset.
         use_index_fields: Sort every full copy by its dataset's index fields, at the price of a shuffle.
+        stamp_catalog: Let a publication run also stamp the catalogue records of the datasets that changed.
         dry_run: Prepare the stamps for outside catalogues, but put nothing in their outboxes.
         retries: How often a failed step of a publication run is tried again.
     """
@@ -50,6 +50,7 @@ class Options:
     gdb_version: str = DEFAULT_GDB_VERSION
     dataset: tuple[str, str] | None = None
     use_index_fields: bool = False
+    stamp_catalog: bool = False
     dry_run: bool = False
     retries: int = 1
 
@@ -65,11 +66,17 @@ class Fleet:
         self.warehouse = Warehouse(spark, str(data_dir).rstrip("/"))
         self.options = options
         self.run_id = options.run_id or manual_run_id(options.now)
+        self._pinned_files: DataFrame | None = None
 
     def with_options(self, **changes: object) -> "Fleet":
-        """View the same run, input and output under other options."""
-        options = replace(self.options, output_dir=self.output_dir, run_id=self.run_id, **changes)
-        return Fleet(self.spark, self.warehouse.folder, options)
+        """View the same run and output under other options, looking at the input anew."""
+        return self._reopened(replace(self.options, output_dir=self.output_dir, run_id=self.run_id, **changes))
+
+    def pinned_to(self, files: DataFrame) -> "Fleet":
+        """View the same run with only those source rows that lie in these `source_files`."""
+        pinned = self.with_options()
+        pinned._pinned_files = files
+        return pinned
 
     def read(self, name: str) -> DataFrame:
         """Read an input table."""
@@ -101,7 +108,11 @@ class Fleet:
         return Catalogs(*map(self.read, ["table_catalog", "column_catalog", "geo_registry", "geo_items"]))
 
     def source_rows(self) -> DataFrame:
-        return self.narrowed(self.read("source_rows"))
+        return self.narrowed(self._in_pinned_files(self.read("source_rows")))
+
+    def source_files(self) -> DataFrame:
+        """List the files that hold source rows, each as a `source_file`: its path, size and time of writing."""
+        return self.narrowed(self.read("source_rows")).select(source_file()).distinct()
 
     def published_rows(self) -> DataFrame:
         """Read the published store, or `viewer_rows` if nothing has been published to the output yet."""
@@ -129,9 +140,7 @@ class Fleet:
     @cached_property
     def run_folder(self) -> str:
         """The run's own folder within the output. Runs of single datasets may share a run id."""
-        identity = (self.run_id, *(self.options.dataset or ()))
-        readable = re.sub(r"[^A-Za-z0-9]+", "-", self.run_id)[:80]
-        return f"runs/{readable}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
+        return f"runs/{paths.folder_name(self.run_id, *self._scope())}"
 
     def table(self, name: str, starting_from: str | None = None) -> StoredTable:
         """Open a table of the output. A new one can start as an input table, without a copy."""
@@ -160,15 +169,28 @@ class Fleet:
         has_past = paths.exists(self.spark, self.warehouse.path("run_facts"))
         return self.table("fact_log", starting_from="run_facts" if has_past else None)
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace a table of results, and return its rows as written."""
-        return self._result_table(name).overwrite(rows)
+        return self._result_table(name).overwrite(rows, label)
 
     def save_all(self, **contents: DataFrame) -> list[DataFrame]:
         """Save independent tables side by side."""
         writes = [partial(self._result_table(name).overwrite, rows) for name, rows in contents.items()]
         return concurrently(self.spark, *writes)
 
+    def _reopened(self, options: Options) -> "Fleet":
+        return Fleet(self.spark, self.warehouse.folder, options)
+
+    def _scope(self) -> tuple:
+        """Name what tells this run from others with the same id."""
+        return self.options.dataset or ()
+
+    def _in_pinned_files(self, scanned: DataFrame) -> DataFrame:
+        if self._pinned_files is None:
+            return scanned
+        located = scanned.select("*", source_file())
+        return restrict_in_place(located, self._pinned_files, [SOURCE_FILE]).drop(SOURCE_FILE)
+
     def _result_table(self, name: str) -> StoredTable:
         """Results for a single dataset stay with their run, so that they do not replace the whole fleet's."""
         return self.run_table(name) if self.options.dataset else self.table(name)

@@ -1,6 +1,6 @@
 """The checks before publication: as one job, and each by itself."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.distributed.joins import restrict
@@ -8,7 +8,7 @@ from tablesync.fleet import DEFAULTS, Fleet, Options
 from tablesync.model import DATASET, RUN
 from tablesync.operators import schemas
 from tablesync.operators.checks import check_facts, list_findings, screen
-from tablesync.operators.counts import is_self_compared, row_versions, with_counts, with_drift_verdict
+from tablesync.operators.counts import is_self_compared, row_versions, with_counts, with_drift_verdict, with_row_count
 from tablesync.operators.diffs import with_change_verdict
 from tablesync.operators.facts import as_log_rows
 from tablesync.operators.registration import field_drift, is_registered, with_registration
@@ -18,6 +18,8 @@ from tablesync.storage.scratch import materialize
 # The geodatabase versions that an upgrade is planned across.
 GDB_VERSIONS = ("10.9 base", "10.9.0.2.8 current", "10.10.0 planned")
 
+SOURCE_CHANGED = "source_changed"
+
 
 def screen_fleet(fleet: Fleet, datasets: DataFrame, sides: DataFrame) -> DataFrame:
     """Run all checks on `datasets` with the fleet's catalogues."""
@@ -31,29 +33,59 @@ def find_check_facts(fleet: Fleet, datasets: DataFrame) -> DataFrame:
 
 
 def save_check_facts(fleet: Fleet, datasets: DataFrame) -> DataFrame:
-    """Check `datasets`, and save the run's `check_facts` and `failed_checks` in place of an earlier try's.
-
-    The facts also go to the fleet's fact log, where the tracker job and the history reports find them.
-    """
-    table = fleet.run_table("check_facts")
-    facts = table.overwrite(find_check_facts(fleet, datasets).withColumn("run_id", F.lit(fleet.run_id)))
-    failures = facts.where(F.isnotnull("error")).select(*DATASET, "error", "message")
-    concurrently(
+    """Check `datasets`, and save the run's `check_facts`, `failed_checks` and `checked_files` over an earlier try's."""
+    facts, _ = concurrently(
         fleet.spark,
-        lambda: fleet.fact_log.upsert(as_log_rows(facts, table.version(), fleet.options.now), RUN),
-        lambda: fleet.run_table("failed_checks").overwrite(failures),
+        lambda: _store_facts(fleet, find_check_facts(fleet, datasets).withColumn("run_id", F.lit(fleet.run_id))),
+        lambda: fleet.run_table("checked_files").overwrite(fleet.source_files()),
     )
     return facts
 
 
+def _store_facts(fleet: Fleet, facts: DataFrame) -> DataFrame:
+    facts = fleet.run_table("check_facts").overwrite(facts)
+    fleet.run_table("failed_checks").overwrite(facts.where(F.isnotnull("error")).select(*DATASET, "error", "message"))
+    return facts
+
+
+def as_checked(fleet: Fleet) -> Fleet:
+    """View the source as the run's saved checks saw it, so that no unchecked row can be published.
+
+    Files that have arrived since are left out. A dataset that had rows in a file that has since gone or changed
+    gets the error `source_changed` in the saved facts, and loses its row count, so that it cannot be forced.
+    """
+    checked, present = fleet.run_table("checked_files").read(), materialize(fleet.source_files())
+    if checked.subtract(present).isEmpty():
+        return fleet if present.subtract(checked).isEmpty() else fleet.pinned_to(checked)
+    fleet = fleet.pinned_to(checked)
+    facts = with_row_count(fleet.run_table("check_facts").read(), fleet.source_rows(), "rows_left")
+    lost = {"error": SOURCE_CHANGED, "message": "The source's files changed after it was checked.", "row_count": None}
+    has_lost = F.col("rows_left") != F.col("row_count")
+    refused = {name: F.when(has_lost, value).otherwise(F.col(name)) for name, value in lost.items()}
+    _store_facts(fleet, facts.withColumns(refused).drop("rows_left"))
+    return fleet
+
+
+def log_facts(fleet: Fleet, facts: DataFrame, cleared: Column) -> None:
+    """Enter the `cleared` ones of a run's facts in the fleet's fact log, and withdraw what it has of the others.
+
+    The tracker and stamp jobs take whatever is in the log for published, so failed datasets must stay out of it.
+    """
+    tries = max(1, fleet.run_table("check_facts").version())
+    fleet.fact_log.replace(facts.select(*RUN), as_log_rows(facts.where(cleared), tries, fleet.options.now))
+
+
 def prepublish_checks(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Check every dataset and give its first error, whether it changed, its row count and newest row version.
 
     The facts are saved under the run id first, failed or not, so that an operator can still force a
-    publication. The run's `failed_checks` then explains each failure in words.
+    publication. The run's `failed_checks` then explains each failure in words. Only the facts of datasets
+    that pass go to the fact log.
     """
     fleet = Fleet(spark, data_dir, options)
-    return save_check_facts(fleet, fleet.datasets).select(*DATASET, "error", "different", "row_count", "xmin_num")
+    facts = save_check_facts(fleet, fleet.datasets)
+    log_facts(fleet, facts, F.isnull("error"))
+    return facts.select(*DATASET, "error", "different", "row_count", "xmin_num")
 
 
 def check_findings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

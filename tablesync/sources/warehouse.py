@@ -1,6 +1,7 @@
 """The input tables, each stored as `<folder>/<name>.parquet`, which may be a file or a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.model import CONTENT_TYPES
@@ -42,6 +43,14 @@ SCHEMAS = {
 # A stream works off a larger backlog in several batches, so that a stop loses little work.
 BYTES_PER_BATCH = 256 * 1024**3
 
+SOURCE_FILE = "_source_file"
+
+
+def source_file() -> Column:
+    """Name the file that a scanned row comes from, such that the name changes if the file is written again."""
+    written = F.unix_micros("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", written).alias(SOURCE_FILE)
+
 
 class Warehouse:
     """Reads the input tables with their declared schemas, which spares a job to infer them."""

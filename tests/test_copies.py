@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from tablesync.plans.table_pairs import TablePair, publish_table_pairs
 from tablesync.storage.table import StoredTable
 from tests.builders import FleetBuilder, values
 from tests.compare import assert_same_rows
+from tests.shuffles import shuffled_bytes
 
 
 def test_snapshot_twice_gives_the_same_rows_and_leaves_the_input_alone(spark, odd_fleet, options):
@@ -120,3 +122,13 @@ def test_tables_of_any_schema_are_checked_and_only_passing_ones_replaced(spark,
         ("new", "first_run", None, 4),
         ("retyped", "schema_mismatch", None, 1),
     ]
+
+
+def test_a_fleet_copy_shuffles_no_rows_and_is_read_without_a_join(spark, tmp_path, options, as_if_large):
+    rows = [{"record_id": key, "notes": Random(key).randbytes(5000).hex()} for key in range(100)]
+    builder = FleetBuilder().dataset("trees", rows, rows[:90]).dataset("off", rows, rows[:5], status="disabled")
+    data_dir = builder.write(tmp_path)
+    assert shuffled_bytes(spark, lambda: copies.publish_snapshot(spark, data_dir, options)) < 5000
+    published = Fleet(spark, data_dir, options).published_rows()
+    assert "Join" not in published._jdf.queryExecution().toString()
+    assert values(published.groupBy("table_name").count(), "table_name", "count") == [("off", 5), ("trees", 100)]

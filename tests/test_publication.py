@@ -11,9 +11,11 @@ from tablesync.model import DEFAULT_NOW as NOW
 from tablesync.plans import publication
 from tablesync.plans.checks import prepublish_checks
 from tablesync.plans.configs import dataset_settings
-from tablesync.plans.copies import forced_publication
+from tablesync.plans.copies import forced_publication, incremental_publish, publish_snapshot
+from tablesync.plans.metadata import catalog_stamp, portal_stamp
 from tablesync.plans.publication import COPY_STAGED, PlannedStop, PublicationRun, single_dataset_run, stop_at
 from tablesync.plans.run_control import Journal, RunInProgressError
+from tablesync.plans.tracking import tracker_upsert
 from tests.builders import FleetBuilder, add_file, values
 
 TOMORROW = NOW + timedelta(days=1)
@@ -55,6 +57,7 @@ def test_run_stores_the_result_of_every_step_and_the_next_run_builds_on_it(spark
     assert published_ids(fleet, "changed") == [1, 2, 3]
     assert published_ids(fleet, "doubled") == list(range(60))
     assert values(fleet.run_table("portal_backups").read(), "item_id", "xml_before") == [("item1", "<metadata/>")]
+    assert not fleet.run_table("catalog_outbox").exists()
     assert "<reviseDate>2024-11-11T07:00:00<" in fleet.run_table("portal_outbox").read().first().xml_after
     assert values(fleet.tracker_rows(), "table_name", "data_last_updated") == [("changed", NOW), ("same", None)]
 
@@ -109,6 +112,73 @@ def test_rows_that_arrive_after_the_checks_are_not_published_unchecked(spark, tm
     assert published_ids(fleet, "trees") == [1, 2]
 
 
+def load(folder, name: str, record_ids: range) -> None:
+    add_file(folder, "source_rows", FleetBuilder().rows("source_rows", name, record_ids).tables["source_rows"])
+
+
+def test_resumed_and_forced_runs_publish_only_the_rows_that_were_checked(spark, tmp_path, options):
+    builder = FleetBuilder().dataset("trees", range(100), range(99)).dataset("grown", range(90), range(60))
+    data_dir = builder.write(tmp_path)
+    with pytest.raises(PlannedStop):
+        PublicationRun(Fleet(spark, data_dir, options), stop_at(COPY_STAGED)).execute()
+    load(tmp_path, "trees", range(100))
+    load(tmp_path, "grown", range(90))
+
+    for job in (publish_snapshot, incremental_publish):
+        with pytest.raises(RunInProgressError):
+            job(spark, data_dir, replace(options, run_id="other"))
+    publication.publication_run(spark, data_dir, options)
+    assert values(forced_publication(spark, data_dir, options), "table_name", "rows_after") == [("grown", 90)]
+    fleet = Fleet(spark, data_dir, options)
+    assert published_ids(fleet, "trees") == list(range(100))
+    assert values(fleet.tracker_rows(), "table_name", "row_count") == [("grown", 90), ("trees", 100)]
+
+
+def test_a_dataset_whose_checked_files_were_rewritten_is_refused(spark, tmp_path, options):
+    data_dir = FleetBuilder().dataset("trees", [1, 2], [1]).dataset("ponds", [], [1]).write(tmp_path)
+    (file_of_trees,) = (tmp_path / "source_rows.parquet").iterdir()
+    load(tmp_path, "ponds", range(2))
+    with pytest.raises(PlannedStop):
+        PublicationRun(Fleet(spark, data_dir, options), stop_at("copy")).execute()
+    file_of_trees.write_bytes(file_of_trees.read_bytes())
+
+    result = publication.publication_run(spark, data_dir, options)
+    assert values(result, "table_name", "state", "error", "published_rows") == [
+        ("ponds", "finished", None, 2),
+        ("trees", "failed_checks", "source_changed", 1),
+    ]
+    assert values(forced_publication(spark, data_dir, options), "outcome", "rows_after") == [("no_facts", 1)]
+
+
+def test_a_refused_dataset_is_neither_stamped_nor_tracked_until_it_is_forced(spark, tmp_path, options):
+    builder = FleetBuilder().dataset("doubled", list(range(60)) * 2, range(60), upload_to_ago=True)
+    data_dir = builder.dataset("bare", [1, 2], [1], skip_optional_tasks=True).write(tmp_path)
+    publication.publication_run(spark, data_dir, options)
+    later = replace(options, run_id="later", now=TOMORROW)
+    assert all(job(spark, data_dir, later).isEmpty() for job in (catalog_stamp, portal_stamp, tracker_upsert))
+
+    forced_publication(spark, data_dir, options)
+    assert values(tracker_upsert(spark, data_dir, later), "table_name", "row_count") == [("doubled", 120)]
+
+
+def test_the_catalogue_step_stamps_each_changed_dataset_once_and_none_in_a_dry_run(spark, tmp_path, options):
+    builder = FleetBuilder().dataset("unlisted", [1, 2], [1])
+    for name, source in {"changed": [1, 2], "same": [1], "failed": range(9)}.items():
+        builder.dataset(name, source, [1]).add("catalog_records", catalog_id=name, source_path=f"viewer_parks.{name}")
+    data_dir = builder.write(tmp_path / "data")
+    fleet = Fleet(spark, data_dir, replace(options, stamp_catalog=True))
+    with pytest.raises(PlannedStop):
+        PublicationRun(fleet, stop_at("portal")).execute()
+    outcomes = [("changed", "stamped"), ("failed", "not_reached"), ("same", "unchanged"), ("unlisted", "no_record")]
+    assert values(publication.catalog_publication_run(spark, data_dir, options), "table_name", "outcome") == outcomes
+    payload = '{"field_202":"2024-11-11T07:00:00Z"}'
+    assert values(fleet.run_table("catalog_outbox").read(), "catalog_id", "payload") == [("changed", payload)]
+
+    dry = replace(options, output_dir=str(tmp_path / "dry"), dry_run=True)
+    assert values(publication.catalog_publication_run(spark, data_dir, dry), "table_name", "outcome") == outcomes
+    assert not Fleet(spark, data_dir, dry).run_table("catalog_outbox").exists()
+
+
 def test_unknown_dataset_is_refused(spark, data_dir, options):
     with pytest.raises(UnknownDatasetError, match="Parks.same"):
         single_dataset_run(spark, data_dir, replace(options, dataset=("Parks", "same")))

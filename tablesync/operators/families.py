@@ -9,13 +9,17 @@ leave only the doubtful pairs to be compared:
   copies are counted rather than paired.
 * A dataset looks for partners only through its rarer blocks: those without which the rest is too little
   for a link. So a stock row that sits in a great many tables brings up no pairs.
+
+Even those pairs are never listed. Leaders are compared a tile against a tile, and only link counts and spanning
+edges come out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.distributed.graph import connected_components
-from tablesync.distributed.joins import lookup_join, restrict
+from tablesync.distributed.joins import lookup_join
+from tablesync.distributed.tiles import link_summaries
 from tablesync.functions.content import multiset_digest
 from tablesync.model import DATASET
 from tablesync.operators.records import has_key
@@ -23,6 +27,7 @@ from tablesync.operators.sides import with_digest
 from tablesync.storage.scratch import materialize
 
 MIN_SHARED_CONTENTS = 5
+TILE_SIZE = 512
 
 _TWINS = ["blocks_digest", "size"]
 
@@ -44,11 +49,13 @@ def find_families(source: DataFrame) -> DataFrame:
     members = materialize(_describe_members(holdings, blocks))
     leaders = materialize(
         _with_hubs(members, blocks)
-        .groupBy(*_TWINS, "shared", "hub")
+        .groupBy(*_TWINS, "shared", "first_block", "hub")
         .agg(F.min("dataset").alias("dataset"), F.count("*").alias("twins"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    held = materialize(lookup_join(blocks, leaders.select("dataset", "size", "twins", "hub"), ["dataset"]))
-    families = materialize(_families_of(leaders, materialize(_verified_links(held))))
+    leaders = materialize(_with_tiles(leaders))
+    held = materialize(lookup_join(blocks, leaders.select("dataset", "size", "hub", "tile", "node"), ["dataset"]))
+    families = materialize(_families_of(leaders, materialize(_link_summaries(leaders, held))))
 
     sizes = families.groupBy("family").agg(F.sum("twins").alias("family_size"), F.min("dataset").alias("smallest"))
     return lookup_join(lookup_join(members, families.drop("dataset"), _TWINS), sizes, ["family"]).select(
@@ -78,12 +85,14 @@ def _describe_members(holdings: DataFrame, blocks: DataFrame) -> DataFrame:
     """Describe the datasets that have enough `shared` contents for any link.
 
     `typicality` is highest for one that has all of the widely held contents around it, and little else.
+    `first_block` is a min-hash, which datasets with much in common tend to share.
     """
     sizes = holdings.groupBy("dataset").agg(F.count("*").alias("size"))
     return (
         blocks.groupBy("dataset")
         .agg(
             multiset_digest(F.col("block")).alias("blocks_digest"),
+            F.min(F.xxhash64("block")).alias("first_block"),
             F.sum("weight").alias("shared"),
             (F.sum(F.col("weight") * F.col("holders")) / F.sqrt(F.sum("weight"))).alias("typicality"),
         )
@@ -130,43 +139,44 @@ def _rarer_blocks(held: DataFrame) -> DataFrame:
     return lookup_join(held, cutoffs, ["dataset"]).where(F.col("holders") <= F.col("max_holders"))
 
 
-def _verified_links(held: DataFrame) -> DataFrame:
-    """List once each linked pair of leaders without a common hub, as `dataset` and `partner`."""
-    leader = ["dataset", "size", "twins", "hub"]
-    partners = held.select("block", F.col("hub").alias("partner_hub"), F.struct(*leader).alias("partner"))
-    # A block leads to the hubs of its holders first, and only other hubs are opened up into their members.
-    other_hubs = lookup_join(_rarer_blocks(held), partners.drop("partner").distinct(), ["block"]).where(
-        F.isnull("hub") | ~F.equal_null("hub", "partner_hub")
-    )
-    candidates = (
-        lookup_join(other_hubs, partners, ["block", "partner_hub"])
-        .where(F.struct("size", "dataset") < F.struct("partner.size", "partner.dataset"))
-        .select(*leader, "partner")
-        .distinct()
+def _with_tiles(leaders: DataFrame) -> DataFrame:
+    """Deal the leaders of a hub, or of a first block, into tiles of bounded size. `anchor` is one node of the hub."""
+    kin = F.xxhash64("hub", F.when(F.isnull("hub"), F.col("first_block")))
+    leaders = leaders.withColumn("kin", kin)
+    kinds = leaders.groupBy("kin").agg(F.ceil(F.count("*") / TILE_SIZE).alias("tiles"), F.min("node").alias("anchor"))
+    return lookup_join(leaders, kinds, ["kin"]).withColumns(
+        {
+            "tile": F.xxhash64("kin", F.pmod(F.xxhash64("dataset"), "tiles")),
+            "anchor": F.when(F.isnotnull("hub"), F.col("anchor")),
+        }
     )
-    own_blocks = lookup_join(materialize(candidates), held.select("dataset", "block", "weight"), ["dataset"])
-    return (
-        restrict(own_blocks, partners, ["partner", "block"])
-        .groupBy(*leader, "partner")
-        .agg(F.sum("weight").alias("overlap"))
-        .where(F.col("overlap") >= _needed_overlap())
+
+
+def _link_summaries(leaders: DataFrame, held: DataFrame) -> DataFrame:
+    """Compare the tiles that a rarer block connects, except those of one hub."""
+    partners = materialize(held.select("block", "hub", "tile").distinct().toDF("block", "other_hub", "other"))
+    sought = materialize(_rarer_blocks(held).select("block", "hub", "tile").distinct())
+    # A block leads to the hubs of its holders first, and only other hubs are opened up into their tiles.
+    other_hubs = lookup_join(sought, partners.drop("other").distinct(), ["block"]).where(
+        F.isnull("hub") | ~F.equal_null("hub", "other_hub")
     )
+    tile_pairs = lookup_join(other_hubs, partners, ["block", "other_hub"]).select("tile", "other")
+    members = leaders.select("tile", "node", F.col("twins").alias("copies"), _needed_overlap().alias("needed"))
+    return link_summaries(members, held.select("tile", "node", "block", "weight"), tile_pairs)
 
 
-def _families_of(leaders: DataFrame, links: DataFrame) -> DataFrame:
+def _families_of(leaders: DataFrame, summaries: DataFrame) -> DataFrame:
     """Give each leader that has any link a label for its `family`, and the number of `links` of each twin."""
     around_hubs = leaders.where(F.isnotnull("hub")).groupBy("hub").agg((F.sum("twins") - 1).alias("hub_links"))
     twin_links = F.when(F.col("shared") >= _needed_overlap(), F.col("twins") - 1)
-    ends = links.select("dataset", "partner.twins").union(links.select("partner.dataset", "twins"))
-    verified = ends.groupBy("dataset").agg(F.sum("twins").alias("verified_links"))
+    verified = summaries.groupBy("node").agg(F.sum("links").alias("verified_links"))
     total = F.coalesce("hub_links", twin_links, F.lit(0)) + F.coalesce("verified_links", F.lit(0))
 
-    # A dataset is linked to its hub, so in the graph the hub can take its place.
-    node, partner_node = F.coalesce("hub", "dataset"), F.coalesce("partner.hub", "partner.dataset")
-    components = connected_components(links.select(node.alias("left"), partner_node.alias("right")))
+    edges = summaries.select("node", "label").union(leaders.select("node", "anchor")).toDF("left", "right")
     return (
-        lookup_join(lookup_join(leaders, around_hubs, ["hub"], "left"), components, {"node": node}, "left")
-        .join(verified, "dataset", "left")
-        .select(*_TWINS, "dataset", "twins", F.coalesce("component", node).alias("family"), total.alias("links"))
+        lookup_join(leaders, around_hubs, ["hub"], "left")
+        .join(connected_components(edges), "node", "left")
+        .join(verified, "node", "left")
+        .select(*_TWINS, "dataset", "twins", F.coalesce("component", "node").alias("family"), total.alias("links"))
         .where(F.col("links") > 0)
     )

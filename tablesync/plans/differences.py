@@ -1,8 +1,11 @@
 """Jobs that show exactly how sources and their published copies differ, configured or not."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablesync.distributed.filters import restrict_in_place
 from tablesync.fleet import DEFAULTS, Fleet, Options
+from tablesync.model import DATASET
 from tablesync.operators import diffs, key_ranges, records
 from tablesync.operators.families import find_families
 from tablesync.operators.profiles import column_profiles
@@ -41,7 +44,7 @@ def column_change_counts(spark: SparkSession, data_dir: str, options: Options =
 
 def json_format_changes(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Tell true changes of the JSON column from reformatting, which text comparison reports as well."""
-    return records.json_changes(records.updated_records(Fleet(spark, data_dir, options).sides()))
+    return records.json_changes(records.updated_records(Fleet(spark, data_dir, options).sides(), verbatim=["attrs"]))
 
 
 def review_sample(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
@@ -66,24 +69,38 @@ def diff_range_narrowing(spark: SparkSession, data_dir: str, options: Options =
     return key_ranges.differing_ranges(Fleet(spark, data_dir, options).sides())
 
 
+def _published_version(fleet: Fleet) -> int:
+    """A store that does not exist yet has the same rows as at its first version: those of `viewer_rows`."""
+    return max(1, fleet.table("published").version())
+
+
 def table_fingerprints(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
     """Write `fingerprints` of both sides, so that `fingerprint_changes` later needs only the sources."""
     fleet = Fleet(spark, data_dir, options)
-    return diffs.compare_fingerprints(fleet.save("fingerprints", diffs.fingerprints(fleet.sides())))
+    version = _published_version(fleet)
+    return diffs.compare_fingerprints(fleet.save("fingerprints", diffs.fingerprints(fleet.sides()), str(version)))
 
 
 def fingerprint_changes(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """Tell which sources differ from their copies as `table_fingerprints` last saw them, reading no copy.
+    """Tell which sources differ from their published copies, by the stored `fingerprints` of those.
 
-    Only if the output has no `fingerprints` yet are the copies read, to store theirs.
+    The fingerprints carry the version of the store that they describe. Only the copies that have been
+    published since are read, to refresh theirs.
     """
     fleet = Fleet(spark, data_dir, options)
-    table = fleet.table("fingerprints")
-    if table.exists():
-        stored = table.read()
+    table, version = fleet.table("fingerprints"), _published_version(fleet)
+    if table.has_applied(str(version)):
+        return diffs.changes_since(fleet.narrowed(table.read()), fleet.source_rows())
+
+    copies = fleet.published_rows().withColumn("in_source", F.lit(False))
+    touched = fleet.table("published").touched_since(int(table.label()), DATASET) if table.label() else None
+    if touched is None:
+        current = diffs.fingerprints(copies)
     else:
-        stored = fleet.save("fingerprints", diffs.fingerprints(fleet.sides().where("NOT in_source")))
-    return diffs.changes_since(fleet.narrowed(stored), fleet.source_rows())
+        touched = materialize(touched)
+        untouched = fleet.narrowed(table.read()).join(touched, DATASET, "anti")
+        current = diffs.fingerprints(restrict_in_place(copies, touched, DATASET)).unionByName(untouched)
+    return diffs.changes_since(fleet.save("fingerprints", current, str(version)), fleet.source_rows())
 
 
 def column_profile_drift(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:

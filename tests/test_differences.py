@@ -2,16 +2,20 @@
 
 import json
 from collections import Counter, defaultdict
+from dataclasses import replace
 from random import Random
 
 import pytest
 
 from tablesync.fleet import Fleet
 from tablesync.model import CONTENT
+from tablesync.operators import families as families_module
 from tablesync.plans import differences
+from tablesync.plans.copies import publish_snapshot
 from tablesync.sql_files import statement
 from tests.builders import FleetBuilder, read_table, rows_of, values
 from tests.compare import assert_matches_sql, assert_same_rows, comparable, select
+from tests.shuffles import shuffled_bytes
 
 
 def test_fingerprints_are_equal_exactly_for_equal_tables(spark, any_fleet):
@@ -129,3 +133,40 @@ def test_thousands_of_copies_are_linked_without_being_paired(spark, tmp_path, ed
     families = differences.copy_families(spark, builder.write(tmp_path))
     summary = families.groupBy("family_table", "family_size", "links").count()
     assert values(summary, *summary.columns) == [("copy0", copies, copies - 1, copies)]
+
+
+@pytest.mark.parametrize("tile_size", [7, families_module.TILE_SIZE])
+def test_partial_extracts_are_counted_exactly_tile_by_tile(spark, tmp_path, monkeypatch, tile_size):
+    monkeypatch.setattr(families_module, "TILE_SIZE", tile_size)
+    random, builder = Random(4), FleetBuilder()
+    for number in range(100):
+        builder.rows("source_rows", f"dense{number}", random.sample(range(40), 24))
+        builder.rows("source_rows", f"sparse{number}", random.sample(range(100, 180), random.randint(8, 12)))
+    data_dir = builder.write(tmp_path)
+    assert_matches_sql(differences.copy_families(spark, data_dir), data_dir, statement("copy_families"))
+
+
+@pytest.mark.parametrize("dataset", [None, ("parks", "trees")])
+def test_stored_fingerprints_follow_every_publication(spark, tmp_path, options, dataset):
+    def fleet_with(trees: list[int]) -> str:
+        builder = FleetBuilder().dataset("trees", trees, [1, 2]).dataset("lamps", range(9000), range(9000))
+        return builder.write(tmp_path / str(len(trees)))
+
+    def status(data_dir: str) -> list[tuple]:
+        return values(differences.fingerprint_changes(spark, data_dir, options), "table_name", "status")
+
+    grown, reverted = fleet_with([1, 2, 3]), fleet_with([1, 2])
+    assert status(grown) == [("lamps", "same"), ("trees", "changed")]
+    publish_snapshot(spark, grown, replace(options, dataset=dataset))
+    assert status(grown) == [("lamps", "same"), ("trees", "same")]
+    assert status(reverted) == [("lamps", "same"), ("trees", "changed")]
+
+
+def test_naming_changed_columns_does_not_shuffle_long_values(spark, tmp_path):
+    def shuffle_with(note_bytes: int) -> int:
+        random = Random(3)
+        sides = ([{"record_id": key, "notes": random.randbytes(note_bytes).hex()} for key in range(50)] for _ in "sv")
+        data_dir = FleetBuilder().dataset("trees", *sides).write(tmp_path / str(note_bytes))
+        return shuffled_bytes(spark, lambda: differences.keyed_changes(spark, data_dir))
+
+    assert 0 < shuffle_with(20_000) < 1.2 * shuffle_with(20)

@@ -1,12 +1,13 @@
 """Checking and publishing tables that each have a schema of their own, found out at run time.
 
-Counts and content digests look the same whatever the schema, so all tables are judged in one plan, by the
-rules that the fleet's rows are judged by.
+Counts and content digests look the same whatever the schema, so a batch of tables is judged in one plan, by
+the rules that the fleet's rows are judged by. This needs no configs or catalogues; `own_schemas` has the whole run.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,13 @@ from tablesync.operators.counts import with_drift_verdict
 from tablesync.operators.diffs import content_differences
 from tablesync.operators.sides import both_sides, with_digest
 from tablesync.session import concurrently
-from tablesync.storage.scratch import materialize
+from tablesync.storage.scratch import materialize, materialize_all
 
 PASSING_VERDICTS = ("first_run", "equal", "within")
 
+# Every table is a branch of its batch's plan, and planning slows down with the number of branches.
+TABLES_PER_PLAN = 50
+
 
 class Target(Protocol):
     """A table that can be replaced all at once, such as a `StoredTable`."""
@@ -57,6 +61,10 @@ def publish_table_pairs(spark: SparkSession, pairs: Sequence[TablePair]) -> Data
     The result has both counts, the `verdict`, for equal counts the distinct source rows that the target
     lacked as `diff_rows`, and `rows_after` as read back.
     """
+    return materialize_all(_publish_batch(spark, batch) for batch in batched(pairs, TABLES_PER_PLAN))
+
+
+def _publish_batch(spark: SparkSession, pairs: Sequence[TablePair]) -> DataFrame:
     judged = materialize(_judge(pairs))
     verdicts = {(row.table_owner, row.table_name): row.verdict for row in judged.take(len(pairs))}
 

@@ -13,6 +13,7 @@ from tablesync.plans import (
     differences,
     estimates,
     metadata,
+    open_data,
     overview,
     predictions,
     privileges,
@@ -31,6 +32,7 @@ _MODULES = (
     privileges,
     tracking,
     metadata,
+    open_data,
     overview,
     differences,
     estimates,

@@ -72,14 +72,17 @@ def idle_streaks(runs: DataFrame) -> DataFrame:
 
 
 def idle_copying(runs: DataFrame) -> DataFrame:
-    """Sum up by owner and local week, from Monday, how many rows were copied although nothing had changed."""
+    """Sum up by owner and local week, from Monday, how many rows were copied although nothing had changed.
+
+    A sum that is too large for a bigint is shown as null. The share and the worst table still follow from it.
+    """
     day = wall_time(F.col("checked_at")).cast("date")
-    idle = ~F.col("different")
+    idle, rows = ~F.col("different"), F.col("row_count").cast("decimal(38,0)")
     figures = {
         "runs": F.count("*"),
-        "rows_copied": F.sum("row_count"),
+        "rows_copied": F.sum(rows),
         "idle_runs": F.count_if(idle),
-        "idle_rows": F.sum(F.when(idle, F.col("row_count")).otherwise(0)),
+        "idle_rows": F.sum(F.when(idle, rows).otherwise(0)),
     }
     most_idle_first = F.when(F.col("idle_runs") > 0, F.struct(-F.col("idle_rows"), "table_name"))
     return (
@@ -87,8 +90,8 @@ def idle_copying(runs: DataFrame) -> DataFrame:
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .groupBy("table_owner", "week_start")
         .agg(
-            *(F.sum(name).alias(name) for name in figures),
-            (F.sum("idle_rows") / F.sum("rows_copied")).alias("idle_share"),
+            *(F.sum(name).try_cast("bigint").alias(name) for name in figures),
+            (F.sum("idle_rows").cast("double") / F.sum("rows_copied")).alias("idle_share"),
             F.min_by("table_name", most_idle_first).alias("worst_table"),
         )
     )

@@ -17,6 +17,8 @@ from tablesync.llm.arrays import equal_runs, stable_order
 
 PARCELS = "place int, parcel binary"
 
+# What a row is reckoned to take besides its text. It bounds the rows of a block of short texts.
+_ROW_BYTES = 64
 _MIN_BLOCK_BYTES = 128 * 1024
 _MAX_BLOCKS_PER_TASK = 32
 
@@ -33,8 +35,8 @@ class Layout:
     def places(self) -> int:
         return self.fan_out**self.hops
 
-    def place_of(self, *columns: Column | str) -> Column:
-        return F.pmod(F.xxhash64(*columns), F.lit(self.places)).cast("int").alias("place")
+    def place_of(self, lot: str) -> Column:
+        return F.pmod(F.xxhash64(lot), F.lit(self.places)).cast("int").alias("place")
 
     def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
         """Choose a place by the upper half of each hash, which leaves the lower half to tell them apart there."""
@@ -77,7 +79,8 @@ class Blocking:
     block_bytes: int = 4 * 1024**2
     max_fan_out: int = 1024
 
-    def layout(self, spark: SparkSession, total_bytes: int) -> Layout:
+    def layout(self, spark: SparkSession, text_bytes: int, documents: int) -> Layout:
+        total_bytes = text_bytes + documents * _ROW_BYTES
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         blocks = max(1, math.ceil(total_bytes / self.block_bytes), min(partitions, total_bytes // _MIN_BLOCK_BYTES))
         hops = max(1, math.ceil(math.log(blocks, self.max_fan_out)))

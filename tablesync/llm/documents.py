@@ -28,10 +28,6 @@ def text_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
 
 
-def total_text_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(text_bytes())).first()[0] or 0
-
-
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Cut a batch into runs of whole texts that hold about `chunk_bytes`."""
     return (texts[part] for part in batches(pc.binary_length(texts).to_numpy(), chunk_bytes))

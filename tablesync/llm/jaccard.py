@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tablesync.distributed.graph import connected_components
 from tablesync.distributed.joins import lookup_join
 from tablesync.llm.blocks import Blocking
-from tablesync.llm.documents import Columns, text_bytes
+from tablesync.llm.documents import Columns
+from tablesync.llm.lots import Lots, draw_lots
 from tablesync.llm.shingles import shared_sets, text_digest
 from tablesync.llm.token_groups import (
     GROUP_MEMBERS,
@@ -92,20 +93,24 @@ class JaccardJoin:
         ids = F.array_sort(F.array("left_id", "right_id"))
         return links.select(ids[0].alias("left"), ids[1].alias("right"), "n_shared", "n_united")
 
+    @cached_property
+    def _lots(self) -> Lots:
+        return draw_lots(self.docs.select("doc_id", "text"))
+
     @cached_property
     def _rows(self) -> DataFrame:
-        return materialize(self.docs.select("doc_id", text_digest().alias("digest"), text_bytes().alias("bytes")))
+        return materialize(self._lots.rows.select("lot", "row.*").withColumn("digest", text_digest()).drop("text"))
 
     @cached_property
     def _texts(self) -> DataFrame:
-        distinct = self._rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+        distinct = self._rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.min("lot").alias("lot"))
         return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     @cached_property
     def _sets(self) -> DataFrame:
-        layout = self.blocking.layout(self.docs.sparkSession, self._rows.agg(F.sum("bytes")).first()[0] or 0)
-        sets = shared_sets(self.docs, self._texts, layout, self.shingle_words, self.percent, self.group_members)
-        return materialize(sets)
+        rows, documents, text_bytes = self._lots
+        layout = self.blocking.layout(rows.sparkSession, text_bytes, documents)
+        return materialize(shared_sets(rows, self._texts, layout, self.shingle_words, self.percent, self.group_members))
 
     @property
     def _candidates(self) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tablesync.llm.arrays import as_bytes, from_bytes, offsets_of, owners, ranges
 from tablesync.llm.blocks import Blocking
 from tablesync.llm.documents import as_records, valid_text
+from tablesync.llm.lots import draw_lots
 from tablesync.llm.round_robin import RoundRobin
 from tablesync.llm.tokens import Vocabulary
 from tablesync.storage.scratch import materialize
@@ -62,14 +63,11 @@ def pack(
     spark = docs.sparkSession
     vocabulary = Vocabulary(spark, tokenizer_path)
     sources = [*(_largest_sources(docs, max_queues) if weights is None else sorted(weights.keys() - {None})), None]
+    lots = draw_lots(docs.select("doc_id", "source", "text"), seed)
     queued = materialize(
-        docs.select(
-            "doc_id",
-            "source",
-            _queue_of(sources).alias("queue"),
-            F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("lot"),
-            vocabulary.encode(valid_text(), end_id).alias("encoded"),
-        ).select("doc_id", "source", "queue", "lot", "encoded.*")
+        lots.rows.select("lot", "row.*")
+        .withColumn("encoded", vocabulary.encode(valid_text(), end_id))
+        .select("doc_id", "source", _queue_of(sources).alias("queue"), "lot", "encoded.*")
     )
 
     counted = dict(queued.groupBy("queue").agg(F.sum("tokens")).collect())
@@ -80,7 +78,7 @@ def pack(
 
     # A queue runs through all blocks, so a large source is spread evenly. Each block learns what lies ahead of it.
     id_type = vocabulary.id_type
-    layout = blocking.layout(spark, sum(totals) * id_type.itemsize)
+    layout = blocking.layout(spark, sum(totals) * id_type.itemsize, lots.documents)
     placed = queued.withColumn("place", layout.place_of("lot"))
     running = F.sum(F.sum("tokens")).over(Window.partitionBy("queue").orderBy("place"))
     # The two sides of a cogroup must not share columns of one lineage, so these are named afresh.
@@ -121,7 +119,7 @@ def _shares(sources: list[str | None], totals: list[int], weights: Mapping[str |
 
 
 def _cut(block: pa.Table, carried: pa.Table, schedule: RoundRobin, window: int, id_type: np.dtype) -> pa.Table:
-    block = block.sort_by([("queue", "ascending"), ("lot", "ascending"), ("doc_id", "ascending")])
+    block = block.sort_by([(name, "ascending") for name in ("queue", "lot", "doc_id", "source")])
     queues, tokens = block["queue"].to_numpy(), block["tokens"].to_numpy()
     ahead, in_block = np.zeros_like(schedule.totals), offsets_of(tokens)[:-1]
     ahead[carried["queue"].to_numpy()] = carried["ahead"].to_numpy()

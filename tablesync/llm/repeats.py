@@ -26,7 +26,8 @@ from pyspark.sql.types import StructType
 from tablesync.llm import census
 from tablesync.llm.arrays import batches, covered, equal_runs, owners, ranges, run_sums, stable_order
 from tablesync.llm.blocks import PARCELS, Blocking, Layout, unpack
-from tablesync.llm.documents import Columns, as_records, total_text_bytes, with_fields
+from tablesync.llm.documents import Columns, as_records, with_fields
+from tablesync.llm.lots import draw_lots
 from tablesync.llm.minimisers import Units, cut_at_minimisers
 
 HOT_MINIMISER = 4096
@@ -88,12 +89,13 @@ def cut_repeats(docs: DataFrame, method: Method, blocking: Blocking) -> DataFram
     """Add to every document the columns that `method` makes of its text and its repeated windows."""
     if method.window < 1:
         raise ValueError("A window must be at least one unit long.")
-    layout = blocking.layout(docs.sparkSession, total_text_bytes(docs))
-    placed = docs.select(
-        layout.place_of("doc_id", "text"),
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc_id"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.struct("*").withField("text", F.lit("")).alias("row"),
+    lots = draw_lots(docs)
+    layout = blocking.layout(docs.sparkSession, lots.text_bytes, lots.documents)
+    placed = lots.rows.select(
+        layout.place_of("lot"),
+        F.coalesce(F.col("row.doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc_id"),
+        F.coalesce("row.text", F.lit("")).alias("text"),
+        F.col("row").withField("text", F.lit("")).alias("row"),
     )
     result_type = StructType([placed.schema["row"]]).add("result", StructType.fromDDL(method.fields))
     result_schema = to_arrow_schema(result_type)

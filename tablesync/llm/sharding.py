@@ -5,7 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.llm.documents import text_bytes, with_fields
+from tablesync.llm.documents import with_fields
+from tablesync.llm.lots import draw_lots
 from tablesync.storage.scratch import materialize
 
 # What a row is reckoned to take in memory besides its text. It bounds the rows of a bucket of short texts.
@@ -19,21 +20,19 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     each bucket by a Fisher-Yates shuffle. The buckets, end to end, are cut into shards whose row counts are at
     most one apart. The texts are shuffled once, and the result does not depend on the order of the input.
 
-    The hash is of `doc_id` and `text`, so copies of a text scatter like any other rows. Rows that agree in both,
-    null or not, share a bucket and get a slot each. An empty table gives no rows, and input columns named `shard`
-    or `slot` are replaced.
+    Copies of a text scatter like any other rows, and every row gets a slot, even if it is repeated or has nulls.
+    An empty table gives no rows, and input columns named `shard` or `slot` are replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    rows, total_bytes = docs.agg(F.count("*"), F.sum(text_bytes() + _ROW_BYTES)).first()
+    lots, rows, text_bytes = draw_lots(docs, seed)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, math.ceil((total_bytes or 0) / bucket_bytes))
-    scattered = docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("hash"), F.struct("*").alias("row"))
-    scattered = scattered.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
+    buckets = max(partitions, math.ceil((text_bytes + rows * _ROW_BYTES) / bucket_bytes))
+    scattered = lots.withColumn("bucket", F.pmod("lot", F.lit(buckets)))
 
     sizes = materialize(scattered.groupBy("bucket").agg(F.count("*").alias("size")))
     plans = _with_rows_before(sizes, buckets).join(fisher_yates(sizes, seed), "bucket")
-    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("row.doc_id", "hash"))
+    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("row.doc_id", "lot"))
     numbered = scattered.withColumn("arrival", arrival).join(plans.hint("merge"), "bucket")
 
     position = F.col("rows_before") + F.element_at("positions", F.col("arrival"))

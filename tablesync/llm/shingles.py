@@ -51,8 +51,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.uint64), *sets]), offsets_of(np.array([len(found) for found in sets], int))
 
 
-def shared_sets(docs: DataFrame, texts: DataFrame, layout: Layout, width: int, percent: int, crowd: int) -> DataFrame:
-    """Give each of the distinct `texts` (`node`, `digest`, `first_id`) the `size` of its shingle set.
+def shared_sets(lots: DataFrame, texts: DataFrame, layout: Layout, width: int, percent: int, crowd: int) -> DataFrame:
+    """Give each of the distinct `texts` (`node`, `digest`, the `lot` of one copy) the `size` of its shingle set.
 
     A census tells which shingles occur in several texts. Only a text with `percent` of such shingles can be
     similar to another, and only these get the remaining columns:
@@ -77,9 +77,9 @@ def shared_sets(docs: DataFrame, texts: DataFrame, layout: Layout, width: int, p
             rows[index] |= _shared_part(tokens[own], counts[own], prefix_lengths[index], crowd)
         return pa.Table.from_pylist(rows, _SETS)
 
-    blocks = docs.select("doc_id", text_digest().alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = layout.grouped(blocks.select(layout.place_of("doc_id", "digest"), "digest", "text"))
-    wanted = texts.select(layout.place_of("first_id", "digest"), "digest", "node")
+    blocks = lots.select(layout.place_of("lot"), F.coalesce("row.text", F.lit("")).alias("text"))
+    blocks = layout.grouped(blocks.withColumn("digest", text_digest()))
+    wanted = texts.select(layout.place_of("lot"), "digest", "node")
     replies = census.replies(layout, blocks.cogroup(layout.grouped(wanted)).applyInArrow(report, PARCELS))
     notes = wanted.unionByName(replies, allowMissingColumns=True)
     return blocks.cogroup(layout.grouped(notes)).applyInArrow(describe, from_arrow_schema(_SETS))

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tablesync.llm.lots import MAX_SHARING
+
 Doc = tuple[int | None, str | None]
 
 _SYLLABLES = ["ka", "lo", "mi", "né", "tu", "Ra", "sö", "語", "ven", "ix"]
@@ -47,6 +49,7 @@ def odd_corpus(seed: int = 0) -> list[Doc]:
         *enumerate(texts, start=-5),
         *[(7, unshared), (7, unshared), (7, f"{unshared} more"), (2**40, passage)],
         *[(None, template), (None, None), (None, unshared), (None, prose(generator, 20))],
+        *[(11, f"{passage} Over and over.")] * (MAX_SHARING + 1),
     ]
 
 

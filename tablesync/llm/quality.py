@@ -126,7 +126,9 @@ def _failures(
     separators = pc.count_substring_regex(lines, MENU_SEPARATOR).to_numpy()
     is_menu = (separators > 0) & (line_words - separators <= rules.words_per_menu_entry * (separators + 1))
     exclaims = _is_one_of(words.data, b"!?")
-    noise = symbols + 2 * run_counts(exclaims[1:] & exclaims[:-1], first_byte)
+    doubled = np.append(False, exclaims) & np.append(exclaims, False)
+    doubled[first_byte] = False
+    noise = symbols + 2 * run_counts(doubled, first_byte)
     ends_sentence = as_mask(pc.match_substring_regex(lines, _SENTENCE_END))
     capitals = run_counts((words.data >= ord("A")) & (words.data <= ord("Z")), first_byte)
     return {

@@ -49,6 +49,11 @@ def test_each_rule_removes_its_lines_and_too_much_loss_rejects(spark):
     assert not severe.kept and not severe.base_failed and severe.lost_share > QualityRules().max_lost_share
 
 
+def test_a_line_is_judged_without_its_neighbours(spark):
+    texts = ["Wait!\n! Really?", "? Yes."]
+    assert [row.text for row in clean_lines(as_docs(spark, enumerate(texts)).coalesce(1)).collect()] == texts
+
+
 def test_verdicts_agree_with_the_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     is_good = {row["doc_id"]: row["quality"] == 1 for row in sample_table("labels", folder)}

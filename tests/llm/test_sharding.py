@@ -44,11 +44,11 @@ def test_odd_rows_are_written_once_each_in_an_order_that_only_the_seed_decides(s
     assert set(shuffle_into_shards(docs, 5, seed=1, bucket_bytes=50_000).collect()) != set(rows)
 
 
-def test_few_rows_and_none_need_no_python(spark):
+def test_few_rows_and_none_need_no_python(spark, tmp_path):
     shuffled = shuffle_into_shards(as_docs(spark, [(1, "a"), (2, "b")]), 8)
     assert_even_and_gapless(shuffled.collect(), 8)
     assert not any(word in shuffled._jdf.queryExecution().toString() for word in ("Python", "Arrow", "Pandas"))
-    assert shuffle_into_shards(as_docs(spark, []), 8).collect() == []
+    assert write_shards(shuffle_into_shards(as_docs(spark, []), 8), str(tmp_path / "shards")).collect() == []
 
 
 def test_report_deals_the_sample_out_of_order(spark):

@@ -26,8 +26,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
-            # Task metrics are added up at once, so that tests can measure shuffles.
-            "spark.ui.liveUpdate.period": "0",
             # No result may depend on the session's zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
         },

@@ -1,17 +1,31 @@
-"""Measuring how much a piece of work shuffles."""
+"""Measuring how much a piece of work shuffles, from Spark's event log."""
 
+import json
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tablesync.storage.scratch import scratch_folder
 
-def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
-    context = spark.sparkContext._jsc.sc()
 
-    def written() -> int:
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run `action` with an event log of its own, which would slow the other tests if the session kept one."""
+    jvm, context, folder = spark._jvm, spark._jsc.sc(), Path(scratch_folder(spark, "events"))
+    folder.mkdir(parents=True)
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
         context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-    before = written()
-    action()
-    return written() - before
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "log").read_bytes().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)

@@ -40,7 +40,7 @@ def test_change_prediction_beats_the_constant_guess(spark, sample_fleet, options
     constant_error = mean((share - different) ** 2 for *_, different, _ in rows)
     assert error <= 0.85 * constant_error
     reported = report(spark, sample_fleet, options, "change_prediction_report")
-    assert tuple(reported) == pytest.approx((len(rows), error, constant_error))
+    assert tuple(reported) == pytest.approx((len(rows), error, constant_error, True, len(runs) - len(rows)))
 
 
 def test_forecast_band_is_narrow_and_covers_most_runs(spark, sample_fleet, options):

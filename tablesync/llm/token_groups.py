@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,8 +24,9 @@ NO_CLUSTER = -1
 # A member with more tokens than this takes the room of several.
 _TOKENS_PER_MEMBER = 512
 _ROWS_AT_A_TIME = 256
+_LEADERS_PER_GROUP = 2
 
-_ENTRY = pa.struct({"token": pa.int64(), "smallest": pa.int64(), "reach": pa.int64(), "indexed": pa.bool_()})
+_ENTRY = pa.struct({"token": pa.int64(), "smallest": pa.int64(), "reach": pa.int64(), "indexed": pa.int64()})
 _GROUPS = pa.schema(
     {"group": pa.int64(), "cluster": pa.int64(), "matrix": pa.list_(pa.binary()), "entries": pa.list_(_ENTRY)}
 )
@@ -63,7 +64,7 @@ def build_groups(sets: DataFrame, percent: int, group_members: int) -> DataFrame
 
     A group has its `matrix`, and `entries` for the tokens of its members' prefixes. An entry gives the size of
     the `smallest` member with that token, and their `reach`: the size of the largest set that could be similar
-    to one of them, were this the first token they share. It is `indexed` if a member can reach its own size.
+    to one of them, were this the first token they share. `indexed` counts those that reach their own size.
     """
     family = F.when(F.col("cluster") == NO_CLUSTER, F.col("family")).otherwise(F.col("cluster"))
     sets = sets.withColumn("family", family)
@@ -105,7 +106,7 @@ def _stored(members: list[dict], percent: int) -> tuple[list[bytes], list[np.nda
     reach = (100 + percent) * remaining // percent - size
     firsts = equal_runs(prefixes[order])[:-1]
     extremes = [np.minimum.reduceat(size, firsts), np.maximum.reduceat(reach, firsts)]
-    return matrix, [prefixes[order[firsts]], *extremes, np.logical_or.reduceat(reach >= size, firsts)]
+    return matrix, [prefixes[order[firsts]], *extremes, np.add.reduceat(reach >= size, firsts, dtype=np.int64)]
 
 
 def _entries(groups: DataFrame) -> DataFrame:
@@ -118,10 +119,17 @@ def _as_pairs(rows: DataFrame, other: str) -> DataFrame:
 
 
 def pairs_with_leaders(groups: DataFrame) -> DataFrame:
-    """Pair each group with the furthest-reaching group of each of its entries: few pairs, and the likeliest."""
+    """Pair each group with the leaders of most of its entries: a few likely pairs to try ahead of `candidate_pairs`.
+
+    A token's leader is among the groups in which most members index it, and tends to be the same for a whole crowd.
+    """
     entries = _entries(groups)
-    leaders = entries.groupBy("token").agg(F.max_by("group", F.struct("reach", "group")).alias("leader"))
-    return _as_pairs(lookup_join(entries, materialize(leaders), ["token"]), "leader")
+    fullest = F.max(F.struct(F.floor(F.log2("indexed")), "group"))["group"]
+    leaders = materialize(entries.where("indexed > 0").groupBy("token").agg(fullest.alias("leader")))
+    led = lookup_join(entries, leaders, ["token"]).where(F.col("group") != F.col("leader"))
+    by_votes = Window.partitionBy("group").orderBy(F.sum(F.col("indexed") + 1).desc(), "leader")
+    ranked = led.groupBy("group", "leader").agg(F.row_number().over(by_votes).alias("rank"))
+    return _as_pairs(ranked.where(F.col("rank") <= _LEADERS_PER_GROUP), "leader")
 
 
 def candidate_pairs(groups: DataFrame) -> DataFrame:
@@ -130,7 +138,7 @@ def candidate_pairs(groups: DataFrame) -> DataFrame:
     Entries first meet one summary per token and cluster. Only those that it admits meet the cluster's groups.
     """
     entries = _entries(groups)
-    index = entries.where("indexed").select(
+    index = entries.where("indexed > 0").select(
         "token", *(F.col(name).alias(f"their_{name}") for name in ("cluster", "group", "smallest", "reach"))
     )
     summaries = index.groupBy("token", "their_cluster").agg(

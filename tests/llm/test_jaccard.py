@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablesync.llm import queries
 from tablesync.llm.blocks import Blocking
 from tablesync.llm.jaccard import JaccardJoin
-from tablesync.llm.token_groups import NO_CLUSTER, Group, build_groups, candidate_pairs, compare
+from tablesync.llm.token_groups import NO_CLUSTER, Group, build_groups, candidate_pairs, compare, pairs_with_leaders
 from tests.llm.corpora import Doc, as_docs, edited, odd_corpus, prose, rank, sample_corpus, sample_dir, words_of
 
 
@@ -116,3 +116,4 @@ def test_the_groups_of_a_cluster_meet_outsiders_but_not_each_other(spark):
     )
     groups = build_groups(sets, 75, group_members=10)
     assert [pair.queries for pair in candidate_pairs(groups).collect()] == [200] * 20
+    assert 20 <= pairs_with_leaders(groups).count() <= 2 * 21

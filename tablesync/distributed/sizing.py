@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 # Stored bytes that are worth a task of their own when every value goes through a Python parser.
-PARSED_BYTES_PER_TASK = 48 * 1024
+PARSED_BYTES_PER_TASK = 16 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -1,6 +1,7 @@
 """Turning texts into token ids with a tokenizer of the `tokenizers` library."""
 
 import os
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -13,7 +14,8 @@ from tablesync.llm.arrays import as_bytes, as_mask, as_text, factorize, from_byt
 from tablesync.llm.documents import Columns, chunks, per_text
 from tablesync.llm.words import is_space
 
-_CHUNK_BYTES = 3 * 1024**2
+ENCODED_CHUNK_BYTES = 3 * 1024**2
+
 _BYTES_PER_CALL = 32 * 1024
 _CACHE_BYTES = 48 * 1024**2
 
@@ -106,6 +108,10 @@ class Vocabulary:
 
     def encode(self, text: Column, end_id: int) -> Column:
         """Make a struct of a text's `ids` with `end_id` after them, packed as `id_type`, and their count `tokens`."""
+        return per_text(self.chunk_encoder(end_id), "ids binary, tokens bigint", text, ENCODED_CHUNK_BYTES)
+
+    def chunk_encoder(self, end_id: int) -> Callable[[pa.Array], Columns]:
+        """Return the function behind `encode`, for tasks that already run in Python."""
         shared, id_type = self._shared, self.id_type
 
         def encode_chunk(texts: pa.Array) -> Columns:
@@ -118,4 +124,4 @@ class Vocabulary:
             tokens = np.diff(offsets) + 1
             return {"ids": from_bytes(ended.view(np.uint8), offsets_of(tokens) * id_type.itemsize), "tokens": tokens}
 
-        return per_text(encode_chunk, "ids binary, tokens bigint", text, _CHUNK_BYTES)
+        return encode_chunk

@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
 
+from pyspark.sql import SparkSession
+
 from tablesync.fleet import DEFAULTS, Fleet, Options, UnknownDatasetError
 from tablesync.jobs import JOBS
 from tablesync.plans.run_control import RunInProgressError, release_datasets
 from tablesync.session import build_session
+from tablesync.storage.scratch import temporary_steps
 
 EXIT_DATASET_FAILED = 1
 EXIT_REFUSED = 2
@@ -73,7 +76,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.command == ABANDON:
         release_datasets(Fleet(spark, arguments.data_dir, options))
         return 0
+    with temporary_steps(spark):
+        return _run_job(spark, arguments, options)
+
 
+def _run_job(spark: SparkSession, arguments: argparse.Namespace, options: Options) -> int:
     try:
         result = JOBS[arguments.command](spark, arguments.data_dir, options)
     except (RunInProgressError, UnknownDatasetError) as refusal:

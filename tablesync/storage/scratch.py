@@ -1,13 +1,18 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.session import is_local
+from tablesync.storage import paths
+
+# A Spark property of the thread, which the threads of its concurrent actions and streams inherit.
+_STEPS_FOLDER = "tablesync.stepsFolder"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,23 +37,50 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tablesync-{application}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Give what a block materializes a new folder, and remove that folder when the block ends, even by an error.
+
+    DataFrames from the block cannot be read afterwards, so it has to write out what is to last. Stored tables,
+    other `scratch_folder`s and the steps of jobs in other threads are left alone.
+    """
+    context, folder = spark.sparkContext, scratch_folder(spark, "steps")
+    file_system, path = paths.file_system(spark, folder), paths.hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    outer = context.getLocalProperty(_STEPS_FOLDER)
+    context.setLocalProperty(_STEPS_FOLDER, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_STEPS_FOLDER, outer)
+        file_system.delete(path, True)
+
+
+def _step_folder(spark: SparkSession) -> str:
+    temporary = spark.sparkContext.getLocalProperty(_STEPS_FOLDER)
+    return f"{temporary}/step-{uuid4().hex}" if temporary else scratch_folder(spark, "step")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from the written files.
 
     The result survives the loss of any executor, starts a fresh lineage, and has a known size, which
     is what later joins need to choose between broadcasting and shuffling it.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    return write_and_read(rows, _step_folder(rows.sparkSession))
+
+
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` as Parquet to a `folder` that does not exist yet, and return them as written."""
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Materialize DataFrames of one schema in turn, and read them back in a single scan. There must be one at least."""
     folders = []
     for part in parts:
-        folders.append(scratch_folder(part.sparkSession, "step"))
+        folders.append(_step_folder(part.sparkSession))
         part.write.parquet(folders[-1])
     if not folders:
         raise ValueError("There is nothing to work on.")

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -250,6 +251,16 @@ def test_command_line_reports_failures_and_refusals_in_its_exit_status(spark, da
     assert "too_many" in printed.out and "parks.nothing" in printed.err
 
 
+def test_command_line_leaves_its_tables_but_no_intermediate_files(spark, data_dir, options, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    assert cli.main(["publish_snapshot", data_dir, "--output", options.output_dir]) == 0
+    assert set(shared.glob("*/*")) == before
+    fleet = Fleet(spark, data_dir, replace(options, dataset=("parks", "doubled")))
+    assert fleet.published_rows().count() == fleet.source_rows().count() > 0
+
+
 def test_abandoned_run_frees_its_datasets(spark, data_dir, options, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     for run_id in ("first", "second"):

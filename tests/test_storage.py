@@ -1,5 +1,6 @@
 """Stored tables change all at once, and intermediate results go to the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from random import Random
 from urllib.parse import unquote
@@ -8,9 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tablesync.session import concurrently, temporary_settings
+from tablesync.storage import paths
 from tablesync.storage import table as table_module
 from tablesync.storage.ledger import Ledger
-from tablesync.storage.scratch import materialize
+from tablesync.storage.scratch import materialize, temporary_steps
 from tablesync.storage.table import StoredTable
 from tests.builders import values
 
@@ -123,6 +125,24 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_block_removes_its_own_steps_and_nothing_else(spark, tmp_path):
+    def step() -> str:
+        return materialize(spark.range(3).coalesce(1)).inputFiles()[0]
+
+    table, before = StoredTable(spark, str(tmp_path)), step()
+    with temporary_steps(spark), ThreadPoolExecutor(1) as other_job:
+        own, foreign = [step(), *concurrently(spark, step)], other_job.submit(step).result()
+        with pytest.raises(RuntimeError), temporary_steps(spark):
+            inner = step()
+            raise RuntimeError
+        assert [paths.exists(spark, file) for file in (inner, *own)] == [False, True, True]
+        own.append(step())
+        table.overwrite(materialize(spark.range(3)))
+    assert not any(paths.exists(spark, file) for file in own)
+    assert all(paths.exists(spark, file) for file in (before, foreign, step()))
+    assert table.read().count() == 3
+
+
 def test_temporary_settings_are_undone(spark):
     changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "5"}
     before = {key: spark.conf.get(key, None) for key in changed}

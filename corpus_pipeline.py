@@ -12,7 +12,7 @@ from tablesync.llm.jaccard import JaccardJoin
 from tablesync.llm.quality import clean_lines
 from tablesync.llm.queries import packing_plan, read_table
 from tablesync.llm.suffix_dedup import remove_repeated_bytes
-from tablesync.storage.scratch import materialize
+from tablesync.storage.scratch import scratch_folder, temporary_steps, write_and_read
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +51,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each result is written to the shared checkpoint folder."""
+    """Apply all stages to the table `documents`.
+
+    Each result is written to the shared checkpoint folder under its stage's name. The stage's working files are
+    removed as soon as that is done.
+    """
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with temporary_steps(spark):
+            docs = write_and_read(stage(spark, docs, sf_dir), scratch_folder(spark, name))
     return docs
 
 

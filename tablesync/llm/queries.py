@@ -1,5 +1,7 @@
 """Reports that apply one operator each to a folder of tables, with digests in place of the texts."""
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def statement(report: str) -> str:
+    """State in DuckDB's SQL, by brute force, what the deduplication report of that name returns."""
+    return (files(__package__) / "sql" / f"{report}.sql").read_text("utf-8")
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of each document lies in 50-byte strings that an earlier one has, and digest the rest."""
     return remove_repeated_bytes(read_table(spark, data_dir)).select(

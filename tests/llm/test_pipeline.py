@@ -1,6 +1,7 @@
 """The corpus pipeline, on documents with one planted case for each stage."""
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -51,3 +52,13 @@ def test_every_stage_acts_on_its_case_and_leaves_the_others_alone(spark, tmp_pat
 def test_a_corpus_of_which_nothing_is_kept_gives_no_sequences(spark, tmp_path):
     write_tables(tmp_path, ["Too short.", None], "one two three four five six seven")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_run_leaves_only_the_result_of_each_stage(spark, tmp_path):
+    text = prose(random.Random(6), 90)
+    write_tables(tmp_path, [text, text], "one two three four five six seven")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0}
+    left = [folder.name.partition("-")[0] for folder in set(shared.glob("*/*")) - before]
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)

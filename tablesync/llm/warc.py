@@ -1,8 +1,8 @@
 """Reading and parsing the records of web archives in the WARC format."""
 
 import io
-from collections.abc import Iterator
-from itertools import batched
+import zlib
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -12,28 +12,37 @@ from pyspark.sql import functions as F
 from tablesync.llm.files import list_files, open_file
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FORMAT = zlib.MAX_WBITS | 16
 _BLANK_LINE = "\r\n\r\n"
-_RECORDS_AT_A_TIME = 256
+_PIECE_BYTES = 64 * 1024
+_BATCH_BYTES = 16 * 1024**2
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Stream the archives in a folder or matching a pattern, plain or gzipped, into rows of `path` and `record`."""
+    """Stream the archives in a folder or matching a pattern, plain or gzipped, into rows of `path` and `record`.
+
+    A file that is cut off gives its records up to the cut, and an empty one gives none. Damaged gzip data fails the
+    job with the file's name, because the records behind the damage would otherwise be lost unnoticed.
+    """
     schema = pa.schema({"path": pa.string(), "record": pa.binary()})
 
     def read(listed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in listed for uri in batch["path"].to_pylist()):
             with open_file(uri) as file:
-                is_gzipped = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-                file.seek(0)
-                stream = io.BufferedReader(pa.CompressedInputStream(file, "gzip") if is_gzipped else file)
-                for records in batched(split_records(stream), _RECORDS_AT_A_TIME):
-                    yield pa.record_batch([[uri] * len(records), list(records)], schema)
+                try:
+                    for records in _in_batches(split_records(file)):
+                        yield pa.record_batch([[uri] * len(records), records], schema)
+                except zlib.error as error:
+                    raise OSError(f"The archive {uri} is damaged: {error}") from error
 
     return list_files(spark, path).mapInArrow(read, "path string, record binary")
 
 
-def split_records(stream: BinaryIO) -> Iterator[bytes]:
+def split_records(file: BinaryIO) -> Iterator[bytes]:
     """Cut an archive by the lengths that its records state. Stray lines are skipped, and a cut-off record is kept."""
+    is_gzipped = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    file.seek(0)
+    stream = io.BufferedReader(_Unzipped(file) if is_gzipped else file, _PIECE_BYTES)
     for version in stream:
         if version.startswith(b"WARC/"):
             head, length = [version], 0
@@ -44,7 +53,49 @@ def split_records(stream: BinaryIO) -> Iterator[bytes]:
                     length = int(value)
                 if not line.strip():
                     break
-            yield b"".join(head) + stream.read(length)
+            yield b"".join([*head, *_pieces(stream, length)])
+
+
+def _pieces(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    """Read up to `length` bytes without reserving them first, as a record may state far more than it has."""
+    while piece := stream.read(min(length, _PIECE_BYTES)):
+        length -= len(piece)
+        yield piece
+
+
+def _in_batches(records: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Gather records by their bytes, so that a run of large ones does not fill a task's memory."""
+    batch, size = [], 0
+    for record in records:
+        batch.append(record)
+        size += len(record)
+        if size >= _BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+class _Unzipped(io.RawIOBase):
+    """The content of a file of gzip members. Where the file is cut off, it ends instead of raising."""
+
+    def __init__(self, file: BinaryIO):
+        self._file = file
+        self._member = zlib.decompressobj(_GZIP_FORMAT)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            left_over = self._member.unconsumed_tail
+            if self._member.eof:
+                left_over, self._member = self._member.unused_data, zlib.decompressobj(_GZIP_FORMAT)
+            packed = left_over or self._file.read(_PIECE_BYTES)
+            plain = self._member.decompress(packed, len(buffer))
+            if plain or not packed:
+                buffer[: len(plain)] = plain
+                return len(plain)
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -60,8 +111,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         return header(F.col("head"), name)
 
-    rows = rows.withColumn("stated", field("Content-Length").try_cast("int"))
-    rows = rows.withColumn("block", F.coalesce(F.substring("block", 1, F.col("stated")), "block"))
+    rows = rows.withColumn("stated", field("Content-Length").try_cast("bigint"))
+    rows = rows.withColumn("block", F.coalesce(F.substring("block", 1, F.col("stated").try_cast("int")), "block"))
     rows = rows.withColumn("http_head", F.when(F.substring("block", 1, 5) == F.lit(b"HTTP/"), _head(F.col("block"))))
     http_head = F.make_valid_utf8("http_head")
     return rows.select(

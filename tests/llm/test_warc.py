@@ -1,14 +1,17 @@
 """Web archives: reading files, canonical URLs, and revisits. All records here are made up."""
 
 import gzip
+import io
 import random
 
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm.revisits import resolve_revisits
 from tablesync.llm.urls import canonical_url
-from tablesync.llm.warc import parse_records, read_warc
+from tablesync.llm.warc import parse_records, read_warc, split_records
 
 
 def record(name: str, kind: str, url: str | None, second: int | None, message: bytes, *fields: str) -> bytes:
@@ -45,6 +48,41 @@ def test_files_come_back_record_by_record(spark, tmp_path):
     assert sorted((row.payload, row.truncated) for row in rows) == sorted(expected)
 
 
+def test_a_gzipped_archive_cut_at_any_byte_gives_the_records_before_the_cut():
+    records = [response(f"r{at}", "http://a.example/", at) for at in range(3)]
+    members = [gzip.compress(raw + b"\r\n\r\n") for raw in records]
+    for whole, member in enumerate(members):
+        for cut in range(len(member) + 1):
+            found = list(split_records(io.BytesIO(b"".join(members[:whole]) + member[:cut])))
+            assert found[:whole] == records[:whole]
+            assert records[whole].startswith(b"".join(found[whole:]))
+    assert found == records
+
+
+def test_large_records_survive_any_gzip_framing(spark, tmp_path):
+    bodies = [random.Random(at).randbytes(200_000) + bytes(9 * 1024**2) for at in range(3)]
+    records = [record(f"r{at}", "resource", None, at, body) for at, body in enumerate(bodies)]
+    (tmp_path / "as one.warc.gz").write_bytes(gzip.compress(b"\r\n\r\n".join(records)))
+    (tmp_path / "each.warc.gz").write_bytes(gzip.compress(b"").join(map(gzip.compress, records)))
+    assert sorted(read_warc(spark, str(tmp_path)).toArrow()["record"].to_pylist()) == sorted(records * 2)
+
+
+def test_a_record_that_states_more_than_it_has_is_truncated(spark, tmp_path):
+    message = http(200, body=random.Random(1).randbytes(5000))
+    raw = record("r", "response", "http://a.example/", 1, message)
+    (tmp_path / "overstated.warc").write_bytes(raw.replace(b"Length: %d" % len(message), b"Length: %d" % 10**14))
+    (tmp_path / "cut off.warc.gz").write_bytes(gzip.compress(raw)[:-1000])
+    rows = parse_records(read_warc(spark, str(tmp_path))).collect()
+    assert [(row.status, row.truncated) for row in rows] == [(200, True)] * 2
+
+
+def test_a_damaged_archive_is_named(spark, tmp_path):
+    member = gzip.compress(response("r", "http://a.example/", 1))
+    (tmp_path / "broken.warc.gz").write_bytes(member + b"not gzip" + member)
+    with pytest.raises(PythonException, match="broken.warc.gz is damaged"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
 def test_spellings_of_one_page_share_a_canonical_url(spark):
     cases = {
         "HTTPS://user:x@WWW.Example.org:443/Path/?b=2&utm_source=x&a=1#top": "example.org/Path?a=1&b=2",

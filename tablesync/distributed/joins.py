@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.distributed.sizing import fits_broadcast
+from tablesync.functions.content import content_hash
 
 MAX_HOT_KEYS = 1000
 
@@ -43,15 +44,24 @@ def salt_hot_keys(
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row_key = F.xxhash64(*(key.cast(lookup.schema[name].dataType.simpleString()) for name, key in keys.items()))
 
-    # One pass over the key columns finds the keys that would fill half a shuffle partition by themselves.
-    most_frequent = F.call_function("approx_top_k", row_key, F.lit(min(2 * salts, MAX_HOT_KEYS)))
-    total, frequent = rows.agg(F.count("*"), most_frequent).first()
+    # One pass over the key columns finds the keys that would fill half a shuffle partition by themselves, and the
+    # most rows that any key has in one input partition.
+    located = rows.select(row_key.alias("key"), F.spark_partition_id().alias("partition"))
+    total, frequent, bunches = located.agg(
+        F.count("*"),
+        _most_frequent(F.col("key"), min(2 * salts, MAX_HOT_KEYS)),
+        _most_frequent(F.xxhash64("key", "partition"), 1),
+    ).first()
     hot = [key for key, count in frequent if count * 2 * salts > total]
     if not hot:
         return rows, lookup, keys
 
     # The input partition makes a salt that separates even identical rows and is the same on a retry.
-    row_salt = F.when(row_key.isin(hot), F.spark_partition_id() % salts).otherwise(0)
+    salt = F.spark_partition_id()
+    if any(count * salts > total for _, count in bunches):
+        # Input that is clustered by the key needs the rows' values too, at the price of reading all columns.
+        salt += F.pmod(content_hash(rows.schema, rows.columns), F.lit(salts))
+    row_salt = F.when(row_key.isin(hot), (salt % salts).cast("int")).otherwise(0)
     last_salt = F.when(F.xxhash64(*keys).isin(hot), salts - 1).otherwise(0)
     return (
         rows.withColumn("_salt", row_salt),
@@ -60,6 +70,10 @@ def salt_hot_keys(
     )
 
 
+def _most_frequent(value: Column, count: int) -> Column:
+    return F.call_function("approx_top_k", value, F.lit(count))
+
+
 def restrict(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the rows whose `key` occurs in `wanted`."""
     return lookup_join(rows, wanted.select(*key), key, "semi")

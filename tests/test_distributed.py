@@ -36,6 +36,13 @@ def test_salted_join_spreads_identical_rows_over_tasks(spark, as_if_large):
     assert largest < joined.count() / 3
 
 
+def test_salted_join_splits_a_key_that_lies_in_one_input_partition(spark, as_if_large):
+    clustered = skewed_rows(spark).withColumn("a.map", F.create_map("id", "key")).repartition(8, "key")
+    joined = lookup_join(clustered, spark.range(101).toDF("key"), ["key"], "left")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 4000 / 3
+
+
 def test_small_lookup_spares_the_shuffle(spark):
     joined = lookup_join(skewed_rows(spark), materialize(spark.range(10).toDF("key")), ["key"])
     plan = joined._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,9 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync import __version__
 from tablesync.distributed.filters import restrict_in_place
+from tablesync.functions.content import content_digest, multiset_digest
 from tablesync.model import DEFAULT_GDB_VERSION, DEFAULT_NOW, manual_run_id
 from tablesync.operators.checks import Catalogs
 from tablesync.operators.configs import configured_table, parse_configs, work_list
@@ -58,6 +60,12 @@ class Options:
 DEFAULTS = Options()
 
 
+def _config_label(files: DataFrame) -> str:
+    """Identify config files by their paths and bodies, and by the release whose rules interpret them."""
+    digest = files.agg(F.hex(multiset_digest(content_digest(files.schema, files.columns)))).first()[0]
+    return f"{__version__} {digest}"
+
+
 class Fleet:
     """A job's view of the fleet."""
 
@@ -84,17 +92,27 @@ class Fleet:
 
     def configs(self) -> DataFrame:
         """Parse the config files; for a single dataset, only those with its table's name."""
-        folder, dataset = self.options.config_dir, self.options.dataset
-        files = read_config_folder(self.spark, folder) if folder else self.read("config_files")
+        files, dataset = self._config_files(), self.options.dataset
         return parse_configs(files.where(configured_table(F.col("file_path")) == dataset[1]) if dataset else files)
 
     def work_list(self, configs: DataFrame | None = None) -> DataFrame:
-        """Derive the settings of the datasets that this job is to work on, for a plan that reads them once."""
-        datasets = self.narrowed(work_list(self.configs() if configs is None else configs))
+        """Derive the settings of the datasets that this job is to work on, for a plan that reads them once.
+
+        The output's `work_list` is read instead if it was made from exactly the present config files.
+        """
+        datasets = self.narrowed(self._present_work_list() if configs is None else work_list(configs))
         if self.options.dataset and datasets.isEmpty():
             raise UnknownDatasetError("No enabled config names the dataset " + ".".join(self.options.dataset))
         return datasets
 
+    def save_work_list(self) -> DataFrame:
+        """Write `work_list`. Where later jobs can find it, it is labelled with the config files that it came from."""
+        if self.options.dataset or not self.options.output_dir:
+            return self.save("work_list", self.work_list())
+        # The label and the list must see the same files, even if someone is editing them.
+        files = materialize(self._config_files())
+        return self.save("work_list", work_list(parse_configs(files)), _config_label(files))
+
     @cached_property
     def datasets(self) -> DataFrame:
         """The work list, stored, for a job that reads it more than once or looks rows up in it."""
@@ -178,6 +196,17 @@ class Fleet:
         writes = [partial(self._result_table(name).overwrite, rows) for name, rows in contents.items()]
         return concurrently(self.spark, *writes)
 
+    def _config_files(self) -> DataFrame:
+        folder = self.options.config_dir
+        return read_config_folder(self.spark, folder) if folder else self.read("config_files")
+
+    def _present_work_list(self) -> DataFrame:
+        stored = self.table("work_list")
+        version = stored.version()
+        if version and stored.label(version) == _config_label(self._config_files()):
+            return stored.read(version)
+        return work_list(self.configs())
+
     def _reopened(self, options: Options) -> "Fleet":
         return Fleet(self.spark, self.warehouse.folder, options)
 

@@ -21,9 +21,12 @@ def config_load(spark: SparkSession, data_dir: str, options: Options = DEFAULTS)
 
 
 def dataset_settings(spark: SparkSession, data_dir: str, options: Options = DEFAULTS) -> DataFrame:
-    """Derive each enabled dataset's job name, schemas, shares, limits and switches, and write `work_list`."""
+    """Derive each enabled dataset's job name, schemas, shares, limits and switches, and write `work_list`.
+
+    Later jobs on the same output read that table instead of parsing the configs, until one of those changes.
+    """
     fleet = Fleet(spark, data_dir, options)
-    return fleet.save("work_list", fleet.work_list()).select(
+    return fleet.save_work_list().select(
         *DATASET,
         "file_path",
         "job_id",

@@ -77,9 +77,9 @@ class StoredTable:
         """Count the changes made so far."""
         return self._ledger.version()
 
-    def label(self) -> str | None:
-        """Return the label of the latest change."""
-        return self._ledger.read().get("label")
+    def label(self, version: int | None = None) -> str | None:
+        """Return the label of the latest change, or of the one that made `version`."""
+        return self._ledger.read(version).get("label")
 
     def has_applied(self, label: str) -> bool:
         """Tell whether the latest change carried this label."""

@@ -1,5 +1,6 @@
 """Reading, validating and interpreting config files."""
 
+from dataclasses import replace
 from pathlib import Path
 
 from tablesync.fleet import Fleet, Options
@@ -108,6 +109,24 @@ def test_a_comment_never_changes_an_outcome(spark, tmp_path):
     assert outcomes == ["enabled", "enabled", "invalid", "invalid"]
 
 
+def test_the_stored_work_list_serves_until_a_config_changes(spark, tmp_path, options):
+    config = tmp_path / "parks" / "trees.yml"
+    config.parent.mkdir()
+    config.write_text(ENABLED + "share_privileges: water")
+    options = replace(options, config_dir=str(tmp_path))
+
+    def shares_and_origin() -> tuple[list, bool]:
+        datasets = Fleet(spark, str(tmp_path), options).work_list()
+        return values(datasets, "shares"), any("/work_list/" in file for file in datasets.inputFiles())
+
+    dataset_settings(spark, str(tmp_path), options)
+    assert shares_and_origin() == ([("water",)], True)
+    config.write_text(ENABLED + "share_privileges: roads")
+    assert shares_and_origin() == ([("roads",)], False)
+    dataset_settings(spark, str(tmp_path), options)
+    assert shares_and_origin() == ([("roads",)], True)
+
+
 def test_a_fractional_run_limit_is_rounded_up(spark, tmp_path):
     fleet, limits = FleetBuilder(), [(90.5, 91), ("0.5", 1), (60.0, 60), (float("inf"), None), ("soon", None)]
     for number, (limit, _) in enumerate(limits):

@@ -4,12 +4,14 @@ A name is filed under pairs of keys: one of its rarest word, since that tells it
 next rarest. A word's keys are such that it shares one with any abbreviation of it, and with any spelling that has
 one typing error. A title looks up the keys of all its words, and only the pairs found this way are scored. The
 rule is the same however many names there are.
+
+A name or title has dozens of keys, far more than Spark's size estimates show, so no join here broadcasts.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.distributed.joins import last_per_key, lookup_join, restrict
+from tablesync.distributed.joins import last_per_key, lookup_join
 from tablesync.learning.logistic import LogisticModel
 from tablesync.storage.scratch import materialize
 
@@ -65,7 +67,7 @@ def _no_stem() -> Column:
 
 def _file_names(names: DataFrame, words: DataFrame) -> DataFrame:
     """File each name under each `spelling` of its rarest words, with each `stem` of a second word if it has one."""
-    uses = lookup_join(names.select("name", F.explode(_words("name")).alias("word")), words, ["word"])
+    uses = lookup_join(names.select("name", F.explode(_words("name")).alias("word")), words, ["word"], broadcast=False)
     rarest = F.filter("by_rarity", lambda word: word.uses == F.col("by_rarity")[0].uses)
     word, second = F.col("word"), F.get(F.array_remove("by_rarity.word", F.col("word")), 0)
     return (
@@ -77,18 +79,21 @@ def _file_names(names: DataFrame, words: DataFrame) -> DataFrame:
     )
 
 
+def _keys_in_use(titles: DataFrame, keys: Column, filed: DataFrame, kind: str) -> DataFrame:
+    """List those of each title's `keys` that occur in the column `kind` of the filed names."""
+    listed = titles.select("title", F.explode(F.array_distinct(keys)).alias(kind))
+    return materialize(lookup_join(listed, filed.select(kind).distinct(), [kind], "semi", broadcast=False))
+
+
 def candidate_pairs(titles: DataFrame, names: DataFrame, words: DataFrame) -> DataFrame:
     """Pair each distinct title with the names that are filed under its words, give or take a letter."""
     filed = materialize(_file_names(names, words))
-    spellings = (
-        titles.select("title")
-        .distinct()
-        .select("title", F.explode(_words("title")).alias("word"))
-        .select("title", F.explode(_spellings(F.col("word"))).alias("spelling"))
+    distinct = materialize(titles.select("title").distinct())
+    spellings, stems = (F.flatten(F.transform(_words("title"), keys)) for keys in (_spellings, _stems))
+    sought = _keys_in_use(distinct, spellings, filed, "spelling").join(
+        _keys_in_use(distinct, F.concat(stems, _no_stem()), filed, "stem").hint("merge"), "title"
     )
-    stems = F.array_union(F.flatten(F.transform(_words("title"), _stems)), _no_stem())
-    sought = restrict(spellings, filed.select("spelling").distinct(), ["spelling"]).withColumn("stem", F.explode(stems))
-    return lookup_join(sought, filed, ["spelling", "stem"]).select("title", "name").distinct()
+    return lookup_join(sought, filed, ["spelling", "stem"], broadcast=False).select("title", "name").distinct()
 
 
 def _similarity(title_word: Column, name_word: Column) -> Column:
@@ -127,13 +132,14 @@ def fit(training: DataFrame, candidates: DataFrame, words: DataFrame) -> Logisti
 
     The others are the title's wrong candidates, and for each of its words two names that use it too.
     """
-    known = training.select("title", "known_name").distinct()
-    look_alikes = lookup_join(known.withColumn("word", F.explode(_words("title"))), words, ["word"]).select(
+    known = materialize(training.select("title", "known_name").distinct())
+    known_words = known.withColumn("word", F.explode(_words("title")))
+    look_alikes = lookup_join(known_words, words, ["word"], broadcast=False).select(
         "title", "known_name", F.explode(F.array("first_name", "last_name")).alias("name")
     )
     examples = (
         known.withColumn("name", F.col("known_name"))
-        .unionByName(known.join(candidates, "title"))
+        .unionByName(known.join(candidates.hint("merge"), "title"))
         .unionByName(look_alikes)
         .distinct()
     )

@@ -4,10 +4,16 @@ Rows start on one shelf per dataset. A crowded shelf is split by the values of t
 and a source row whose value no published row there has passes that column over. Once its shelf is small, a source
 row is scored against all published rows on it by a logistic model. An edit could lead it onto the wrong shelf,
 so the descent is made twelve times, starting once from each column.
+
+Only shelves that are too large for one task are split by joins, a column per pass. All others are shuffled once,
+and their task makes the remaining splits.
 """
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +24,15 @@ from tablesync.storage.scratch import materialize, materialize_and_count
 
 # A shelf with more distinct published rows than this is split.
 SMALL_SHELF = 8
+# A shelf with up to this many contents is split within a task, which takes about as many at a time.
+TASK_CONTENTS = 10_000
 PENALTY = 0.001
 
 # Rows are matched within their dataset, and known pairs are kept apart from those to be matched.
 _POOL = [*DATASET, "known"]
 _SIDES = ("new", "old")
 _CONTENT = [*_POOL, "is_new", "id", "values"]
+_SHELVED = [*_POOL, "is_new", "id", "blanks", "shelf", "rivals"]
 
 _PRIOR = LogisticModel(
     0.0,
@@ -57,33 +66,81 @@ def _split_shelves(rows: DataFrame, depth: int) -> DataFrame:
     rows = rows.withColumn("narrower", F.xxhash64("shelf", value))
     sought = materialize(
         rows.groupBy("shelf", "narrower")
-        .agg(F.count_if(~is_new).alias("agreeing"), F.bool_or(is_new).alias("is_sought"))
-        .where("is_sought")
+        .agg(F.count_if(~is_new).alias("agreeing"), F.count_if(is_new).alias("seeking"))
+        .where("seeking > 0")
     )
-    passed_over = sought.where("agreeing = 0").select("shelf", F.lit(True).alias("passed_over")).distinct()
-    rows = lookup_join(rows, sought.select("narrower", "agreeing"), ["narrower"], "left")
-    rows = lookup_join(rows, passed_over, ["shelf"], "left")
+    passed_over = sought.where("agreeing = 0").groupBy("shelf").agg(F.sum("seeking").alias("passing"))
+    rows = lookup_join(rows, sought.drop("shelf"), ["narrower"], "left")
+    rows = lookup_join(rows, materialize(passed_over), ["shelf"], "left")
+
+    def place(shelf: Column, published: Column, sources: str) -> Column:
+        return F.struct(shelf.alias("shelf"), published.alias("rivals"), (published + F.col(sources)).alias("size"))
 
     agrees = F.col("agreeing") > 0
-    by_value = F.when(agrees, F.struct(F.col("narrower").alias("shelf"), F.col("agreeing").alias("rivals")))
-    passing = F.when(F.col("passed_over") & ~(is_new & agrees), F.struct(F.xxhash64("shelf").alias("shelf"), rivals))
-    moved = rows.select(*_CONTENT, "first_column", F.inline(F.array(by_value, passing)))
+    by_value = F.when(agrees, place(F.col("narrower"), F.col("agreeing"), "seeking"))
+    passing = F.when(F.isnotnull("passing") & ~(is_new & agrees), place(F.xxhash64("shelf"), rivals, "passing"))
+    moved = rows.select(*_CONTENT, "blanks", "first_column", F.inline(F.array(by_value, passing)))
     return moved.where(F.isnotnull("shelf"))
 
 
+def _split_in_tasks(rows: DataFrame) -> DataFrame:
+    """Repeat `_split_shelves` to the end on shelves that fit a task, from `depth` on, for each of `first_columns`."""
+    width = len(ATTRIBUTES)
+    carried = [name for name in _SHELVED if name != "rivals"]
+
+    def count_in(groups: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        return np.bincount(groups, counted).astype(np.int64)[groups]
+
+    def descend(contents: pa.Table) -> pa.Table:
+        values = pd.factorize(contents["values"].combine_chunks().flatten().to_numpy())[0].reshape(-1, width)
+        is_new, depth = contents["is_new"].to_numpy(), contents["depth"].to_numpy()
+        starts = contents["first_columns"].combine_chunks()
+        row, first = starts.value_parent_indices().to_numpy(), starts.flatten().to_numpy()
+        shelf, settled = pd.factorize(contents["shelf"].to_numpy())[0][row] * width + first, []
+        for step in range(width + 1):
+            rivals = count_in(shelf, ~is_new[row])
+            crowded = (rivals > SMALL_SHELF) & (depth[row] + step < width)
+            settled.append(np.stack([row, shelf * (width + 1) + step, rivals])[:, ~crowded])
+            row, first, shelf = row[crowded], first[crowded], shelf[crowded]
+            narrower = pd.factorize(shelf * values.size + values[row, (first + depth[row] + step) % width])[0]
+            new = is_new[row]
+            agrees = (count_in(narrower, new) > 0) & (count_in(narrower, ~new) > 0)
+            passes = (count_in(shelf, new & ~agrees) > 0) & ~(new & agrees)
+            row, first = (np.concatenate([column[agrees], column[passes]]) for column in (row, first))
+            shelf = pd.factorize(np.concatenate([2 * narrower[agrees], 2 * shelf[passes] + 1]))[0]
+        row, number, rivals = map(pa.array, np.concatenate(settled, axis=1))
+        return contents.select(carried).take(row).append_column("number", number).append_column("rivals", rivals)
+
+    schema = rows.select(*carried, *(F.lit(0).cast("bigint").alias(name) for name in ("number", "rivals"))).schema
+    batches = rows.withColumn("batch", F.pmod("shelf", F.lit(rows.count() // TASK_CONTENTS + 1))).groupBy("batch")
+    return batches.applyInArrow(descend, schema).withColumn("shelf", F.xxhash64("shelf", "number"))
+
+
 def _final_shelves(contents: DataFrame) -> DataFrame:
-    """Split shelves until each is small or has no column left. `rivals` counts the published contents on one."""
-    sizes = materialize(contents.groupBy(*_POOL).agg(F.count_if(~F.col("is_new")).alias("rivals")))
-    is_crowded = F.col("rivals") > SMALL_SHELF
+    """Split shelves until each is small or has no column left.
+
+    `rivals` counts the published contents on a shelf, and `blanks` identifies the columns that a content leaves blank.
+    """
+    contents = materialize(contents.withColumn("blanks", F.xxhash64(F.transform("values", lambda value: value == 0))))
+    sizes = contents.groupBy(*_POOL).agg(F.count_if(~F.col("is_new")).alias("rivals"), F.count("*").alias("size"))
+    is_crowded, fits_task = F.col("rivals") > SMALL_SHELF, F.col("size") <= TASK_CONTENTS
+    needs_join = is_crowded & ~fits_task
     starts = F.sequence(F.lit(0), F.when(is_crowded, len(ATTRIBUTES) - 1).otherwise(0))
-    rows = lookup_join(contents, sizes, _POOL).withColumn("first_column", F.explode(starts))
-    rows, crowded = materialize_and_count(rows.withColumn("shelf", F.xxhash64(*_POOL, "first_column")), is_crowded)
+    pools = lookup_join(contents, materialize(sizes), _POOL).withColumn("shelf", F.xxhash64(*_POOL))
+    for_tasks = [pools.where(fits_task).withColumns({"first_columns": starts, "depth": F.lit(0)})]
+
+    rows = pools.where(~fits_task).withColumn("first_column", F.explode(starts))
+    rows, pending = materialize_and_count(rows.withColumn("shelf", F.xxhash64("shelf", "first_column")), needs_join)
     settled = []
-    while crowded and len(settled) < len(ATTRIBUTES):
+    while pending and len(settled) < len(ATTRIBUTES):
         narrower = _split_shelves(rows.where(is_crowded), depth=len(settled))
         settled.append(rows.where(~is_crowded))
-        rows, crowded = materialize_and_count(narrower, is_crowded)
-    return reduce(DataFrame.unionByName, [*settled, rows])
+        moved, pending = materialize_and_count(narrower, needs_join)
+        progress = {"first_columns": F.array("first_column"), "depth": F.lit(len(settled))}
+        for_tasks.append(moved.where(is_crowded & fits_task).withColumns(progress).drop("first_column"))
+        rows = moved.where(~(is_crowded & fits_task))
+    in_tasks = materialize(_split_in_tasks(reduce(DataFrame.unionByName, for_tasks)).select(*_SHELVED))
+    return reduce(DataFrame.union, (part.select(*_SHELVED) for part in (in_tasks, *settled, rows)))
 
 
 def candidate_pairs(pairs: DataFrame) -> DataFrame:
@@ -102,11 +159,11 @@ def candidate_pairs(pairs: DataFrame) -> DataFrame:
     )
     shelved = _final_shelves(reduce(DataFrame.union, sides))
 
-    blanks = F.xxhash64(F.transform("values", lambda value: value == 0))
-    kind = F.when(F.col("rivals") > SMALL_SHELF, blanks).otherwise(F.col("id"))
-    shelves = shelved.where("NOT is_new").groupBy("shelf", kind).agg(F.min("id").alias("old_id"))
+    published, is_crowded = shelved.where("NOT is_new").withColumnRenamed("id", "old_id"), F.col("rivals") > SMALL_SHELF
+    stand_ins = published.where(is_crowded).groupBy("shelf", "blanks").agg(F.min("old_id").alias("old_id"))
+    shelves = published.where(~is_crowded).select("shelf", "old_id").union(stand_ins.drop("blanks"))
     met = materialize(
-        lookup_join(shelved.where("is_new"), materialize(shelves.select("shelf", "old_id")), ["shelf"])
+        lookup_join(shelved.where("is_new"), materialize(shelves), ["shelf"])
         .groupBy(*_POOL, F.col("id").alias("new_id"), "old_id")
         .agg(F.ceil(F.log2(F.min("rivals"))).cast("double").alias("log_rivals"))
     )

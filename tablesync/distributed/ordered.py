@@ -5,8 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.distributed.sizing import bounded_tasks
 from tablesync.storage.scratch import materialize
 
+# A task sorts about this many rows at most, however large the input is.
+ROWS_PER_SLICE = 250_000
+
 
 def with_earlier(
     rows: DataFrame,
@@ -23,11 +27,21 @@ def with_earlier(
     that starts with the `order` columns is the previous row. `order` must be unique within a key.
 
     A window over `key` would sort a large key in one task. Here the rows are range-partitioned into
-    slices of even size, each slice is scanned by itself, and one total per slice carries over.
+    slices of bounded size, each slice is scanned by itself, and one total per slice carries over.
     """
-    counts, maxima = counts or {}, maxima or {}
+    return _scan_slices(rows, key, order, counts or {}, maxima or {}).drop("_slice")
+
+
+def _scan_slices(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    counts: Mapping[str, Column],
+    maxima: Mapping[str, Column],
+) -> DataFrame:
+    tasks = bounded_tasks(rows, ROWS_PER_SLICE)
     # Range bounds come from a sample, so the slices are fixed in files before they are read twice.
-    sliced = materialize(rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(rows.repartitionByRange(*tasks, *key, *order).withColumn("_slice", F.spark_partition_id()))
 
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_slices = before.partitionBy(*key).orderBy("_slice")
@@ -39,15 +53,19 @@ def with_earlier(
             *(F.max(F.max(value)).over(earlier_slices).alias(name) for name, value in maxima.items()),
         ).alias("_carried")
     )
-    running_counts = [
-        (F.count_if(test).over(earlier_in_slice) + F.coalesce(F.col("_carried")[name], F.lit(0))).alias(name)
-        for name, test in counts.items()
-    ]
-    running_maxima = [
-        F.greatest(F.max(value).over(earlier_in_slice), F.col("_carried")[name]).alias(name)
-        for name, value in maxima.items()
-    ]
-    return sliced.join(carried, [*key, "_slice"]).select(*rows.columns, *running_counts, *running_maxima)
+    # Scanning before the join leaves the rows in the order that the join needs, so they are sorted only once.
+    scanned = sliced.repartition(*tasks, *key, "_slice").withColumn(
+        "_own",
+        F.struct(
+            *(F.count_if(test).over(earlier_in_slice).alias(name) for name, test in counts.items()),
+            *(F.max(value).over(earlier_in_slice).alias(name) for name, value in maxima.items()),
+        ),
+    )
+    own, earlier = F.col("_own"), F.col("_carried")
+    running_counts = [(own[name] + F.coalesce(earlier[name], F.lit(0))).alias(name) for name in counts]
+    running_maxima = [F.greatest(own[name], earlier[name]).alias(name) for name in maxima]
+    joined = scanned.join(carried.hint("merge"), [*key, "_slice"])
+    return joined.select(*rows.columns, "_slice", *running_counts, *running_maxima)
 
 
 def stretches(
@@ -58,7 +76,13 @@ def stretches(
     `aggregates` see the rows of the stretch. The result also has its `length`, and `at_end`, which is
     true if no row of the key follows it.
     """
-    numbered = with_earlier(rows, key, order, counts={"_stretch": ~member})
+    # Each row between stretches would make a group of its own, so those that cannot end one are dropped.
+    previous = F.lag(member).over(Window.partitionBy(*key, "_slice").orderBy(*order))
+    numbered = (
+        _scan_slices(rows, key, order, {"_stretch": ~member}, {})
+        .withColumn("_between", (member | previous).eqNullSafe(False))
+        .where("NOT _between")
+    )
     # The row that ends a stretch gets its number too. It stays, blanked, to show that something follows.
     blanked = [F.when(member, F.col(name)).alias(name) for name in rows.columns if name not in key]
     return (

@@ -18,7 +18,7 @@ MAX_RANGE_ROWS = 32
 
 def lost_stretches(sides: DataFrame) -> DataFrame:
     """Find each longest stretch of published ids, in ascending order, that the source no longer has."""
-    published_ids = (
+    published_ids = materialize(
         sides.where(has_key())
         .groupBy(*RECORD)
         .agg(F.bool_and("in_source").alias("unpublished"), (~F.bool_or("in_source")).alias("lost"))

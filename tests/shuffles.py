@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tablesync.storage.scratch import scratch_folder
 
 
-def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+def _task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
     """Run `action` with an event log of its own, which would slow the other tests if the session kept one."""
     jvm, context, folder = spark._jvm, spark._jsc.sc(), Path(scratch_folder(spark, "events"))
     folder.mkdir(parents=True)
@@ -27,5 +27,14 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "log").read_bytes().splitlines())
-    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Sum up what the tasks of `action` write to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in _task_metrics(spark, action))
+
+
+def most_rows_in_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Give the most rows that one task of `action` reads from a shuffle."""
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in _task_metrics(spark, action))

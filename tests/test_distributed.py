@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablesync.distributed import filters
+from tablesync.distributed import filters, ordered
 from tablesync.distributed.graph import connected_components, distances_from_root
 from tablesync.distributed.joins import lookup_join
 from tablesync.distributed.ordered import with_earlier
@@ -15,6 +15,7 @@ from tablesync.distributed.similarity import within_edits
 from tablesync.storage.scratch import materialize
 from tests.builders import values
 from tests.compare import assert_same_rows
+from tests.shuffles import most_rows_in_a_task
 
 
 def skewed_rows(spark):
@@ -60,6 +61,19 @@ def test_sliced_scan_equals_window(spark, as_if_large):
     assert_same_rows(*(result.select("id", "positives", "previous.value").toArrow() for result in (sliced, plain)))
 
 
+def test_stretches_of_a_large_key_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 500, raising=False)
+    rows, found = spark.range(20_000).withColumn("key", F.lit(1)), []
+
+    def find() -> None:
+        member = F.expr("id = 7 OR id BETWEEN 900 AND 12000 OR id >= 19000")
+        result = ordered.stretches(rows, ["key"], ["id"], member, [F.min("id").alias("first")])
+        found.extend(values(result, "first", "length", "at_end"))
+
+    assert most_rows_in_a_task(spark, find) < 4000
+    assert found == [(7, 1, False), (900, 11_101, False), (19_000, 1000, True)]
+
+
 def breadth_first(edges, start) -> dict:
     heads, distances, queue = defaultdict(list), {start: 0}, deque([start])
     for tail, head in edges:

@@ -132,3 +132,13 @@ def test_a_fleet_copy_shuffles_no_rows_and_is_read_without_a_join(spark, tmp_pat
     published = Fleet(spark, data_dir, options).published_rows()
     assert "Join" not in published._jdf.queryExecution().toString()
     assert values(published.groupBy("table_name").count(), "table_name", "count") == [("off", 5), ("trees", 100)]
+
+
+def test_an_incremental_merge_shuffles_keys_and_digests_but_no_rows(spark, tmp_path, options, as_if_large):
+    rows = [{"record_id": key or None, "notes": Random(key).randbytes(5000).hex(), "xmin": key} for key in range(100)]
+    builder = FleetBuilder().dataset("trees", rows[5:], rows[:90])
+    data_dir = builder.add("change_tracker", table_owner="parks", table_name="trees", xmin_num=69).write(tmp_path)
+    found = []
+    moved = shuffled_bytes(spark, lambda: found.extend(copies.incremental_publish(spark, data_dir, options).collect()))
+    assert moved < 100_000
+    assert found == [("parks", "trees", 10, 20, 5, 95, True)]

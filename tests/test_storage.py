@@ -15,6 +15,7 @@ from tablesync.storage.ledger import Ledger
 from tablesync.storage.scratch import materialize, temporary_steps
 from tablesync.storage.table import StoredTable
 from tests.builders import values
+from tests.shuffles import shuffled_bytes
 
 
 @pytest.fixture
@@ -88,6 +89,15 @@ def test_random_changes_equal_a_plain_list_while_layers_are_merged(spark, tmp_pa
     assert large_file in files and len({path.rsplit("/", 2)[0] for path in files}) <= 4
 
 
+def test_reading_past_a_small_change_does_not_shuffle_every_key(spark, tmp_path, as_if_large):
+    table = StoredTable(spark, str(tmp_path))
+    table.overwrite(spark.range(50_000).selectExpr("nullif(id, 1) AS key", "'old' AS label"))
+    table.upsert(spark.range(3).selectExpr("nullif(id, 1) AS key", "'new' AS label"), ["key"])
+    counts = {}
+    assert shuffled_bytes(spark, lambda: counts.update(table.read().groupBy("label").count().collect())) < 20_000
+    assert counts == {"old": 49_997, "new": 3}
+
+
 def test_repeated_full_copies_do_not_pile_up(table, frame):
     for label in ("second", "third", "fourth", "fifth"):
         table.upsert(frame(*((key, label) for key in range(2, 5000))), ["key"])

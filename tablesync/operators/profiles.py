@@ -5,20 +5,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.distributed.joins import lookup_join
+from tablesync.distributed.sizing import bounded_tasks
 from tablesync.functions.content import value_token
 from tablesync.model import CONTENT, DATASET
-from tablesync.operators.sides import count_sides, on_source, on_viewer, sum_sides
+from tablesync.operators.sides import count_copies, on_source, on_viewer, sum_sides
+from tablesync.storage.scratch import materialize_and_count
 
 # A column has drifted if its share of nulls moves by more than one in this many rows.
 NULL_DRIFT_ONE_IN = 10
 
+# A task counts the values of about this many rows at most. A dataset that would fill much of one is cut into parts.
+ROWS_PER_TASK = 128_000
+PARTS_PER_TASK = 4
+
 # An estimated percentile is off by at most one in this many values.
 QUANTILE_ACCURACY = 1000
 
 
+def _count_values(sides: DataFrame) -> DataFrame:
+    """Count how often each side of a dataset has each value, named by its column's `position` and its `token`.
+
+    Rows are dealt out before their values are counted, so what a task holds does not depend on the size of a scan.
+    """
+    tokens = F.array(*(value_token(F.col(name), sides.schema[name].dataType) for name in CONTENT)).alias("tokens")
+    tasks, value = bounded_tasks(sides, ROWS_PER_TASK), ["position", "token"]
+
+    def counted(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        # For a plain explode, Spark would make the tokens again only to test that the array is not empty.
+        cells = F.posexplode_outer("tokens").alias(*value)
+        return count_copies(rows.repartition(*tasks, *group).select(*group, "in_source", cells), [*group, *value])
+
+    sizes = sides.groupBy(*DATASET).agg(F.ceil(F.count("*") * PARTS_PER_TASK / ROWS_PER_TASK).alias("parts"))
+    large, any_large = materialize_and_count(sizes.where(F.col("parts") > 1))
+    small = lookup_join(sides, large, DATASET, "anti") if any_large else sides
+    of_small = counted(small.select(*DATASET, "in_source", tokens), DATASET)
+    if not any_large:
+        return of_small
+
+    # The input partition separates even identical rows, and is the same on a retry.
+    part = F.pmod(F.xxhash64("tokens", F.spark_partition_id()), "parts")
+    parted = lookup_join(sides, large, DATASET).select(*DATASET, "in_source", "parts", tokens).withColumn("part", part)
+    of_parts = counted(parted, [*DATASET, "part"]).repartition(*tasks, *DATASET, *value)
+    return of_small.unionByName(of_parts.groupBy(*DATASET, *value).agg(*sum_sides()))
+
+
 def column_profiles(sides: DataFrame) -> DataFrame:
     """Count exactly the nulls and distinct values of every column, for datasets with rows on both sides."""
-    tokens = F.array(*(value_token(F.col(name), sides.schema[name].dataType) for name in CONTENT))
     is_null = F.col("token").isNull()
 
     def figures(side: str) -> tuple[Column, Column]:
@@ -34,9 +67,7 @@ def column_profiles(sides: DataFrame) -> DataFrame:
     # The shares are compared over their common denominator, which keeps the arithmetic exact.
     gap = F.abs(product("source_nulls", "viewer_count") - product("viewer_nulls", "source_count"))
     return (
-        sides.select(*DATASET, "in_source", F.posexplode(tokens).alias("position", "token"))
-        .groupBy(*DATASET, "position", "token")
-        .agg(*count_sides())
+        _count_values(sides)
         .groupBy(*DATASET, "position")
         .agg(*sum_sides(), *figures("source"), *figures("viewer"))
         .where(F.least("source_count", "viewer_count") > 0)

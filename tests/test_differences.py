@@ -10,12 +10,14 @@ import pytest
 from tablesync.fleet import Fleet
 from tablesync.model import CONTENT
 from tablesync.operators import families as families_module
+from tablesync.operators import profiles
 from tablesync.plans import differences
 from tablesync.plans.copies import publish_snapshot
 from tablesync.sql_files import statement
+from tablesync.storage.scratch import materialize
 from tests.builders import FleetBuilder, read_table, rows_of, values
 from tests.compare import assert_matches_sql, assert_same_rows, comparable, select
-from tests.shuffles import shuffled_bytes
+from tests.shuffles import most_rows_in_a_task, shuffled_bytes
 
 
 def test_fingerprints_are_equal_exactly_for_equal_tables(spark, any_fleet):
@@ -170,3 +172,18 @@ def test_naming_changed_columns_does_not_shuffle_long_values(spark, tmp_path):
         return shuffled_bytes(spark, lambda: differences.keyed_changes(spark, data_dir))
 
     assert 0 < shuffle_with(20_000) < 1.2 * shuffle_with(20)
+
+
+def test_column_profiles_are_counted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(profiles, "ROWS_PER_TASK", 200, raising=False)
+    rows = [{"record_id": key, "address": f"{key % 700} Elm St", "reading": key % 9 or None} for key in range(1500)]
+    builder = FleetBuilder().dataset("large", rows + rows[:300], rows[200:])
+    for number in range(60):
+        builder.dataset(f"small_{number}", rows[number : number + 20], rows[:15])
+    data_dir, found = builder.write(tmp_path), []
+
+    def profile() -> None:
+        found.append(materialize(differences.column_profile_drift(spark, data_dir)))
+
+    assert most_rows_in_a_task(spark, profile) < 2000
+    assert_matches_sql(found[0], data_dir, statement("column_profile_drift"))

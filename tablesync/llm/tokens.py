@@ -88,6 +88,8 @@ class Encoder:
 def _token_borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Return places that no token spans: before the space that leads a word, and between a letter and a stop."""
     begins_word = (data > ord(" ")) & ~np.logical_or.reduce([data == byte for byte in _UNSAFE_WORD_STARTS])
+    # A space that ends one text does not lead the first word of the next.
+    begins_word[text_offsets[text_offsets < len(data)]] = False
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     is_stop = np.logical_or.reduce([data == byte for byte in b".,!?"])
     is_border = np.zeros(len(data) + 1, bool)

@@ -58,6 +58,13 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(name, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_spaces_that_end_a_text_are_encoded_without_regard_to_the_next():
+    name, texts = "byte_bpe_50k.json", ["\n\n", "a", ""]
+    ids, offsets = encoder(name).encode(pa.array(texts))
+    expected = [tokenizer(name).encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_a_tokenizer_that_looks_beyond_words_gets_whole_texts():
     marking = Tokenizer.from_str(tokenizer().to_str())
     marking.normalizer = normalizers.Prepend("x")

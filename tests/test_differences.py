@@ -7,10 +7,12 @@ from random import Random
 
 import pytest
 
+from tablesync.distributed import filters
 from tablesync.fleet import Fleet
-from tablesync.model import CONTENT
+from tablesync.model import CONTENT, DATASET
 from tablesync.operators import families as families_module
 from tablesync.operators import profiles
+from tablesync.operators.sides import count_copies
 from tablesync.plans import differences
 from tablesync.plans.copies import publish_snapshot
 from tablesync.sql_files import statement
@@ -187,3 +189,60 @@ def test_column_profiles_are_counted_in_tasks_of_bounded_size(spark, tmp_path, m
 
     assert most_rows_in_a_task(spark, profile) < 2000
     assert_matches_sql(found[0], data_dir, statement("column_profile_drift"))
+
+
+def test_rows_that_both_sides_have_are_not_shuffled_whole(spark, tmp_path):
+    def shuffle_with(note_bytes: int) -> int:
+        random = Random(3)
+        shared = [{"record_id": key, "notes": random.randbytes(note_bytes).hex()} for key in range(200)]
+        data_dir = FleetBuilder().dataset("trees", [*shared, -1], [*shared, -2]).write(tmp_path / str(note_bytes))
+        return shuffled_bytes(spark, lambda: differences.changed_rows(spark, data_dir).collect())
+
+    assert 0 < shuffle_with(5_000) < 1.2 * shuffle_with(20)
+
+
+@pytest.mark.parametrize("filter_words", [1, filters.FILTER_WORDS])
+def test_odd_contents_are_compared_exactly_however_full_the_filter_is(spark, tmp_path, monkeypatch, filter_words):
+    monkeypatch.setattr(filters, "FILTER_WORDS", filter_words)
+    nan = float("nan")
+    equal = [({}, {}), ({"reading": -0.0}, {"reading": 0.0}), ({"reading": nan}, {"reading": -nan})]
+    unequal = [
+        ({"notes": ""}, {}),
+        ({"notes": "a"}, {"address": "a"}),
+        ({"keywords": []}, {}),
+        ({"keywords": ["a", None]}, {"keywords": [None, "a"]}),
+        ({"shape": b""}, {"shape": b"\0"}),
+        ({"attrs": "{}"}, {"attrs": "{ }"}),
+    ]
+    builder = FleetBuilder().dataset("new", range(200), []).dataset("gone", [], range(200))
+    for number, (source, viewer) in enumerate(equal):
+        builder.dataset(f"equal{number}", [source, source, viewer], [viewer])
+    for number, (source, viewer) in enumerate(unequal):
+        builder.dataset(f"unequal{number}", [source, source, 7], [viewer, 7, 7])
+    data_dir = builder.write(tmp_path)
+    result = differences.changed_rows(spark, data_dir)
+    assert result.count() == 400 + 2 * len(unequal)
+    assert_matches_sql(result, data_dir, statement("changed_rows"))
+
+
+@pytest.mark.parametrize("rows", [[], [1, 1, {}]])
+def test_empty_or_equal_sides_have_no_changed_rows(spark, tmp_path, rows):
+    assert differences.changed_rows(spark, FleetBuilder().dataset("trees", rows, rows).write(tmp_path)).isEmpty()
+
+
+def test_digests_are_not_shuffled_if_the_differences_would_overfill_the_filter(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(filters, "LARGE_INPUT_BYTES", 0)
+    monkeypatch.setattr(filters, "FULL_FILTER_KEYS", 2000)
+
+    def share_shuffled(changed: int) -> float:
+        builder, found = FleetBuilder().dataset("trees", range(10_000), range(changed, changed + 10_000)), []
+        for row in builder.tables["source_rows"] + builder.tables["viewer_rows"]:
+            row["notes"] = Random(row["record_id"]).randbytes(50).hex()
+        data_dir = builder.write(tmp_path / str(changed))
+        shuffled = shuffled_bytes(spark, lambda: found.append(materialize(differences.changed_rows(spark, data_dir))))
+        assert_matches_sql(found[0], data_dir, statement("changed_rows"))
+        all_contents = count_copies(Fleet(spark, data_dir).sides(), [*DATASET, *CONTENT])
+        return shuffled / shuffled_bytes(spark, lambda: materialize(all_contents))
+
+    assert share_shuffled(changed=10) < 0.5
+    assert share_shuffled(changed=10_000) < 1.02

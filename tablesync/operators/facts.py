retry_audit: drop smooth runs before their values are shuffled

Symptom: retry_audit shuffled three and a half times its input, though it reports fewer than one run in ten.
Evidence: On 0.019 GB, the latest, least and greatest value of every fact went through two 33 MB exchanges, of 264,461 and 259,726 rows, to return 21,243 runs.
Fix: Find the runs that were retried, lack a fact or ever pushed a bad value from three flags and a try number each, and pass only their log rows, picked by the size-capped Bloom filter, to the unchanged audit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 268 -> 227 s, shuffle 0.71 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.33 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 151 -> 52 MB; at 6 GB of input CPU 637 -> 610 s, shuffle 4.26 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 2.79 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 436 -> 268 MB; with hot keys, at 1 GB of input CPU 290 -> 305 s, shuffle 0.81 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.36 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 151 -> 156 MB.

@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.distributed.filters import prefilter
 from tablesync.distributed.joins import last_per_key
 from tablesync.functions.clock import floor_to, instant
 from tablesync.functions.content import content_digest
@@ -105,6 +106,18 @@ def bad_facts(log: DataFrame) -> DataFrame:
     return _classify(log).where(F.coalesce(*unreadable))
 
 
+def _doubtful_runs(pushes: DataFrame) -> DataFrame:
+    """List the runs that were retried, lack a fact or ever pushed a bad value. No other run can be troubled.
+
+    Which push is the latest does not matter here, so a run takes only three flags and a number through the shuffle.
+    """
+    value = F.col("fact_value")
+    readable = [F.when(F.col("kind") == kind, read(value).isNotNull()) for kind, (_, read) in FACTS.items()]
+    surely_complete = F.least(*(F.bool_and(of_kind).eqNullSafe(True) for of_kind in readable))
+    doubtful = ~surely_complete | (F.max("try_number") > 1)
+    return pushes.groupBy(*RUN).agg(doubtful.alias("doubtful")).where("doubtful")
+
+
 def troubled_runs(log: DataFrame) -> DataFrame:
     """Describe the runs that were retried or are incomplete.
 
@@ -112,8 +125,9 @@ def troubled_runs(log: DataFrame) -> DataFrame:
     that were pushed with different values, a sign that the source moved between tries.
     """
     values = {kind: F.when(F.col("kind") == kind, F.col("fact_value")) for kind in sorted(FACTS)}
+    pushes = _classify(log)
     tries = (
-        _classify(log)
+        prefilter(pushes, _doubtful_runs(pushes), RUN)
         .groupBy(*RUN, "try_number")
         .agg(
             *_latest_pushes(),

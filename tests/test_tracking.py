@@ -2,6 +2,9 @@
 
 from random import Random
 
+import pytest
+
+from tablesync.distributed import filters
 from tablesync.fleet import Fleet
 from tablesync.model import DEFAULT_NOW as NOW
 from tablesync.operators.backtest import replay_thresholds
@@ -11,6 +14,7 @@ from tablesync.plans.checks import prepublish_checks
 from tablesync.sql_files import statement
 from tests.builders import FleetBuilder, utc, values
 from tests.compare import assert_matches_sql
+from tests.shuffles import shuffled_bytes
 
 CHANGED = {"TABLE_DIFFERENT": "true", "XMIN": "7", "ROW_COUNT": "3"}
 
@@ -69,3 +73,50 @@ def test_schedule_of_every_minute(spark, tmp_path):
         builder.run("TREES", f"scheduled__2024-11-10T23:{minute}:00+00:00", "2024-11-11", NOTE="started")
     missed = tracking.missed_runs(spark, builder.write(tmp_path))
     assert values(missed, "slots", "missed", "last_missed") == [(40320, 40317, utc("2024-11-10T23:57"))]
+
+
+def test_retry_audit_does_not_shuffle_the_values_of_smooth_runs(spark, tmp_path):
+    def shuffle_with(digits: int) -> int:
+        random, builder = Random(5), FleetBuilder().run("trees", "retried", "2024-11-01", tries=2, **CHANGED)
+        for number in range(2000):
+            numbers = {kind: str(random.randrange(1, 10**digits)) for kind in ("XMIN", "ROW_COUNT")}
+            builder.run("trees", f"r{number}", "2024-11-01", **CHANGED | numbers)
+        data_dir = builder.write(tmp_path / str(digits))
+        return shuffled_bytes(spark, lambda: tracking.retry_audit(spark, data_dir).collect())
+
+    assert 0 < shuffle_with(18) < 1.1 * shuffle_with(1)
+
+
+@pytest.mark.parametrize("filter_words", [1, filters.FILTER_WORDS])
+def test_retry_audit_judges_odd_and_repeated_pushes(spark, tmp_path, monkeypatch, filter_words):
+    monkeypatch.setattr(filters, "FILTER_WORDS", filter_words)
+    before, day, after, builder = "2024-11-01", "2024-11-02", "2024-11-03", FleetBuilder()
+    further_pushes = {
+        "mended": {"at": before, "XMIN": "bad"},
+        "spoilt": {"at": after, "XMIN": "bad"},
+        "emptied": {"at": after, "XMIN": None},
+        "tie_won": {"at": day, "XMIN": "0"},
+        "tie_lost": {"at": day, "XMIN": "bad"},
+        "moved": {"at": after, "XMIN": "8"},
+        "noted": {"at": after, "owner": "PARKS", "tries": 2, "NOTE": "again"},
+    }
+    for run_id, push in further_pushes.items():
+        builder.run("trees", run_id, day, **CHANGED).run("Trees", run_id, **push)
+    builder.run("trees", "short", day, XMIN="7").run("trees", "unnumbered", day, tries=None, **CHANGED)
+    builder.add("run_facts", table_name="trees", try_number=1)
+    builder.tables["run_facts"] *= 2
+    result = tracking.retry_audit(spark, builder.write(tmp_path))
+    assert values(result, "run_id", "tries", "complete", "broken_tries", "unstable_kinds") == [
+        (None, 1, False, 1, []),
+        ("emptied", 1, False, 0, []),
+        ("noted", 2, True, 1, []),
+        ("short", 1, False, 1, []),
+        ("spoilt", 1, False, 0, ["XMIN"]),
+        ("tie_lost", 1, False, 0, ["XMIN"]),
+    ]
+
+
+@pytest.mark.parametrize("facts", [{}, CHANGED])
+def test_retry_audit_of_an_empty_or_smooth_log_is_empty(spark, tmp_path, facts):
+    data_dir = FleetBuilder().run("trees", "r1", "2024-11-01", **facts).write(tmp_path)
+    assert tracking.retry_audit(spark, data_dir).isEmpty()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.distributed.filters import restrict_roughly
+from tablesync.distributed.filters import restrict_roughly, split_roughly
 from tablesync.distributed.joins import lookup_join
 from tablesync.distributed.sizing import fits_broadcast
 from tablesync.functions.content import value_token
@@ -15,6 +15,10 @@ from tablesync.model import ATTRIBUTES, DATASET, RECORD
 from tablesync.operators.sides import count_copies, count_sides, on_source, on_viewer, with_digest
 from tablesync.storage.scratch import materialize
 
+# A task checks the ids of about this many rows. Tasks stay even only if each holds many datasets.
+ROWS_PER_TASK = 50_000
+LARGE_DATASET_ROWS = ROWS_PER_TASK // 20
+
 
 def has_key() -> Column:
     """Select the rows that have a business key."""
@@ -120,33 +124,56 @@ def sample_changes(keys: DataFrame, size: int, seed: int) -> DataFrame:
     )
 
 
+def _count_ids(sides: DataFrame, by_key: Column) -> DataFrame:
+    """Count the rows of each `id`: those of both sides by record_id where `by_key`, else the source's by objectid."""
+    is_key, objectid = F.col("is_key"), F.col("objectid")
+    can_pair = F.least(*map(F.isnotnull, RECORD))
+    new, old = (F.max(on_side(F.when(is_key, objectid))) for on_side in (on_source, on_viewer))
+    return (
+        sides.withColumn("is_key", by_key)
+        .where(F.when(is_key, can_pair).otherwise(F.col("in_source")))
+        .groupBy(*DATASET, "is_key", F.when(is_key, F.col("record_id")).otherwise(objectid).alias("id"))
+        .agg(*count_sides(), (new != old).alias("moved"))
+    )
+
+
+def _numbering_figures() -> list[Column]:
+    is_rowid, rows = ~F.col("is_key") & F.isnotnull("id"), F.col("source_count")
+    return [
+        F.sum(F.when(F.isnull("id"), rows).otherwise(0)).alias("null_ids"),
+        F.count_if(is_rowid & (rows > 1)).alias("repeated_ids"),
+        F.count_if(is_rowid).alias("ids"),
+    ]
+
+
+def _pairing_figures() -> list[Column]:
+    moved = F.when((F.col("source_count") == 1) & (F.col("viewer_count") == 1), F.col("moved"))
+    return [F.count(moved).alias("paired"), F.count_if(moved).alias("renumbered")]
+
+
 def rowid_health(sides: DataFrame) -> DataFrame:
-    """Check that each source's objectid is filled and unique, and count the rows that the copy renumbers."""
-    objectid = F.col("objectid")
-    numbering = (
-        sides.where("in_source")
-        .groupBy(*DATASET, "objectid")
-        .count()
-        .groupBy(*DATASET)
-        .agg(
-            F.sum(F.when(objectid.isNull(), F.col("count")).otherwise(0)).alias("null_ids"),
-            F.count_if(objectid.isNotNull() & (F.col("count") > 1)).alias("repeated_ids"),
-            F.count("objectid").alias("ids"),
-        )
+    """Check that each source's objectid is filled and unique, and count the rows that the copy renumbers.
+
+    A small dataset is shuffled once, to a task that makes both checks. A large one is shuffled by id for each.
+    """
+    sizes, is_large = materialize(sides.groupBy(*DATASET).count()), F.col("count") > LARGE_DATASET_ROWS
+    large, small = split_roughly(sides, sizes.where(is_large), DATASET)
+
+    small_rows = sizes.where(~is_large).agg(F.sum("count")).first()[0] or 0
+    gathered = small.repartition(small_rows // ROWS_PER_TASK + 1, *DATASET)
+    both_ways = F.explode(F.lit([False, True]))
+    of_small = _count_ids(gathered, both_ways).groupBy(*DATASET).agg(*_numbering_figures(), *_pairing_figures())
+
+    numbering = _count_ids(large, F.lit(False)).groupBy(*DATASET).agg(*_numbering_figures())
+    pairs = _count_ids(large, F.lit(True)).groupBy(*DATASET).agg(*_pairing_figures())
+    of_large = numbering.join(pairs, DATASET, "left").fillna(0, ["paired", "renumbered"])
+
+    sound = F.col("null_ids") + F.col("repeated_ids") == 0
+    return (
+        of_small.unionByName(of_large)
         .where(F.col("ids") > 0)
-        .drop("ids")
-        .withColumn("sound", F.col("null_ids") + F.col("repeated_ids") == 0)
-    )
-    moved = F.max(on_source(objectid)) != F.max(on_viewer(objectid))
-    pairs = (
-        sides.where(has_key())
-        .groupBy(*RECORD)
-        .agg(*count_sides(), moved.alias("moved"))
-        .where((F.col("source_count") == 1) & (F.col("viewer_count") == 1))
-        .groupBy(*DATASET)
-        .agg(F.count("moved").alias("paired"), F.count_if("moved").alias("renumbered"))
+        .select(*DATASET, "null_ids", "repeated_ids", sound.alias("sound"), "paired", "renumbered")
     )
-    return numbering.join(pairs, DATASET, "left").fillna(0, ["paired", "renumbered"])
 
 
 def published_index(published: DataFrame) -> DataFrame:

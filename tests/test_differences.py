@@ -11,7 +11,7 @@ from tablesync.distributed import filters
 from tablesync.fleet import Fleet
 from tablesync.model import CONTENT, DATASET
 from tablesync.operators import families as families_module
-from tablesync.operators import profiles
+from tablesync.operators import profiles, records
 from tablesync.operators.sides import count_copies
 from tablesync.plans import differences
 from tablesync.plans.copies import publish_snapshot
@@ -246,3 +246,49 @@ def test_digests_are_not_shuffled_if_the_differences_would_overfill_the_filter(s
 
     assert share_shuffled(changed=10) < 0.5
     assert share_shuffled(changed=10_000) < 1.02
+
+
+def test_row_numbers_of_small_datasets_are_shuffled_once(spark, tmp_path):
+    builder, rows = FleetBuilder(), [{"record_id": key, "objectid": key + 1} for key in range(20)]
+    for number in range(500):
+        builder.dataset(f"table_{number}", rows, rows)
+    data_dir = builder.write(tmp_path)
+    ids = Fleet(spark, data_dir).sides().select(*DATASET, "record_id", "objectid", "in_source")
+    once = shuffled_bytes(spark, lambda: materialize(ids.repartition(*DATASET)))
+    assert shuffled_bytes(spark, lambda: differences.rowid_integrity(spark, data_dir).collect()) < 1.3 * once
+
+
+@pytest.mark.parametrize("large_from", [0, 4, 100])
+def test_odd_row_numbers_count_alike_in_small_and_large_datasets(spark, tmp_path, monkeypatch, large_from):
+    monkeypatch.setattr(records, "LARGE_DATASET_ROWS", large_from, raising=False)
+
+    def numbered(*ids: tuple) -> list[dict]:
+        return [{"record_id": record_id, "objectid": objectid} for record_id, objectid in ids]
+
+    source = numbered((1, 1), (2, 2), (3, None), (4, 4), (4, 4), (5, 5), (6, 6), (None, 6), (None, None))
+    viewer = numbered((1, 1), (2, 9), (3, 3), (4, 4), (5, 5), (5, None), (6, None), (None, 6))
+    builder = FleetBuilder().dataset("odd", source, viewer).dataset("unnumbered", [1], source[:1])
+    builder.dataset("new", source[:2], []).dataset("gone", [], viewer)
+    for table in ("source_rows", "viewer_rows"):
+        builder.rows(table, "ownerless", source[:1], owner=None)
+    result = differences.rowid_integrity(spark, builder.write(tmp_path))
+    assert values(result, *result.columns[1:]) == [
+        ("new", 0, 0, True, 0, 0),
+        ("odd", 2, 2, False, 2, 1),
+        ("ownerless", 0, 0, True, 0, 0),
+    ]
+
+
+def test_a_fleet_without_rows_has_no_row_numbers_to_report(spark, tmp_path):
+    assert differences.rowid_integrity(spark, FleetBuilder().write(tmp_path)).isEmpty()
+
+
+def test_no_task_gets_all_row_numbers_of_a_large_dataset_or_frequent_id(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(records, "ROWS_PER_TASK", 400, raising=False)
+    monkeypatch.setattr(records, "LARGE_DATASET_ROWS", 100, raising=False)
+    rows = [{"record_id": key, "objectid": key} for key in range(2000)]
+    builder = FleetBuilder().dataset("large", rows, rows).dataset("stuck", rows[:1] * 3000, rows[:1])
+    for number in range(200):
+        builder.dataset(f"small_{number}", rows[:10], rows[:10])
+    data_dir = builder.write(tmp_path)
+    assert most_rows_in_a_task(spark, lambda: differences.rowid_integrity(spark, data_dir).collect()) < 1500
